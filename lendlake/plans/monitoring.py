@@ -64,14 +64,22 @@ def _grid(bounds: DataFrame, step: str) -> DataFrame:
     return bounds.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step}"))).alias("at"))
 
 
-def gateway_null_counts(lines: DataFrame, minutes: int = 5, warn: int = 5, crit: int = 10) -> DataFrame:
-    """(minute, null_count, status) over syslog lines with their own timestamps.
+def alert_partials(lines: DataFrame) -> DataFrame:
+    """Mergeable per-minute counts: (minute, null_calls, disconnects, lines) over syslog lines."""
+    return lines.groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(
+        F.count_if(F.col("line").contains("Returning NULL")).cast("bigint").alias("null_calls"),
+        F.count_if(F.col("line").contains("IS NOT CONNECTED TO THE NETWORK")).cast("bigint").alias("disconnects"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"))
+
+
+def null_counts_from(per_minute: DataFrame, minutes: int = 5, warn: int = 5, crit: int = 10) -> DataFrame:
+    """(minute, null_count, status) from per-minute counts (columns minute, null_calls).
 
     Each minute's count is spread to the `minutes + 1` windows it belongs to,
     then summed per window, so no window function has to see all rows.
     """
-    hits = lines.where(F.col("line").contains("Returning NULL"))
-    per_min = hits.groupBy(F.date_trunc("minute", "ts").alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    per_min = (per_minute.groupBy(F.col("minute").alias("m")).agg(F.sum("null_calls").alias("n"))
+               .where(F.col("n") > 0))
     spread = per_min.select(
         F.explode(F.sequence(F.col("m"), F.col("m") + F.expr(f"INTERVAL {int(minutes)} MINUTES"),
                              F.expr("INTERVAL 1 MINUTE"))).alias("minute"), "n")
@@ -83,17 +91,21 @@ def gateway_null_counts(lines: DataFrame, minutes: int = 5, warn: int = 5, crit:
     return out.select("minute", "null_count", status(F.col("null_count"), warn, crit).alias("status"))
 
 
+def gateway_null_counts(lines: DataFrame, minutes: int = 5, warn: int = 5, crit: int = 10) -> DataFrame:
+    """(minute, null_count, status) over syslog lines with their own timestamps."""
+    return null_counts_from(alert_partials(lines), minutes, warn, crit)
+
+
 def gateway_null_alerts(spark: SparkSession, location: str, minutes: int = 5, warn: int = 5,
                         crit: int = 10) -> DataFrame:
     """Sliding count of gateway calls that returned NULL, with WARN and CRIT per minute."""
     return gateway_null_counts(syslog_lines(read_tables(spark, location).service_logs), minutes, warn, crit)
 
 
-def disconnect_counts(lines: DataFrame, warn: int = 12, crit: int = 20) -> DataFrame:
+def disconnects_from(per_minute: DataFrame, warn: int = 12, crit: int = 20) -> DataFrame:
     """(hour, disconnect_count, status) for every hour between the first and last syslog line."""
-    hour = F.date_trunc("hour", "ts")
-    per_hour = lines.groupBy(hour.alias("hour")).agg(
-        F.count_if(F.col("line").contains("IS NOT CONNECTED TO THE NETWORK")).alias("n"))
+    per_hour = per_minute.groupBy(F.date_trunc("hour", "minute").alias("hour")).agg(
+        F.sum("disconnects").alias("n"))
     bounds = per_hour.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     grid = _grid(bounds, "1 HOUR").withColumnRenamed("at", "hour")
     out = grid.join(per_hour, "hour", "left").withColumn(
@@ -101,6 +113,11 @@ def disconnect_counts(lines: DataFrame, warn: int = 12, crit: int = 20) -> DataF
     return out.select("hour", "disconnect_count", status(F.col("disconnect_count"), warn, crit).alias("status"))
 
 
+def disconnect_counts(lines: DataFrame, warn: int = 12, crit: int = 20) -> DataFrame:
+    """(hour, disconnect_count, status) over syslog lines with their own timestamps."""
+    return disconnects_from(alert_partials(lines), warn, crit)
+
+
 def disconnect_alerts(spark: SparkSession, location: str, warn: int = 12, crit: int = 20) -> DataFrame:
     """Hourly count of network-disconnect reports, with WARN and CRIT status."""
     return disconnect_counts(syslog_lines(read_tables(spark, location).service_logs), warn, crit)
@@ -132,26 +149,47 @@ def stats_line_status(lines: DataFrame) -> DataFrame:
                         line_status.cast("int").alias("line_status"))
 
 
-def health_by_hour(lines: DataFrame) -> DataFrame:
-    """(host, hour, lines, max_drone_pct, status) for every stats host and every hour of the log span.
+def health_partials(lines: DataFrame) -> DataFrame:
+    """Mergeable per-(host, hour) health aggregates, plus one `host = NULL` row per hour with any line.
 
-    Hours come from the first to the last syslog line; each host with a stats
-    line gets every hour, and an hour without stats lines warns.
+    Partials from separate slices of the log merge by `merge_health` into the
+    same result as one pass over all lines.
     """
     stats = stats_line_status(lines)
     per = stats.groupBy("host", "hour").agg(F.count(F.lit(1)).alias("lines"), F.max("drone_pct").alias("max_drone_pct"),
                                             F.max("line_status").alias("worst"))
-    hours = lines.select(F.date_trunc("hour", "ts").alias("hour"))
-    bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"), F.lit(0).alias("k"))
-    hosts = stats.select("host").distinct().withColumn("k", F.lit(0))
+    hours = lines.select(F.date_trunc("hour", "ts").alias("hour")).distinct().select(
+        F.lit(None).cast("string").alias("host"), "hour", F.lit(0).cast("bigint").alias("lines"),
+        F.lit(None).cast("int").alias("max_drone_pct"), F.lit(None).cast("int").alias("worst"))
+    return per.select("host", "hour", F.col("lines").cast("bigint").alias("lines"), "max_drone_pct",
+                      "worst").unionByName(hours)
+
+
+def merge_health(partials: DataFrame) -> DataFrame:
+    """(host, hour, lines, max_drone_pct, status) for every stats host and every hour of the log span.
+
+    Hours run from the first to the last hour holding any syslog line; each
+    host with a stats line gets every hour, and an hour without stats lines
+    warns.
+    """
+    per = (partials.where(F.col("host").isNotNull()).groupBy("host", "hour")
+           .agg(F.sum("lines").alias("lines"), F.max("max_drone_pct").alias("max_drone_pct"),
+                F.max("worst").alias("worst")))
+    bounds = partials.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"), F.lit(0).alias("k"))
+    hosts = per.select("host").distinct().withColumn("k", F.lit(0))
     grid = hosts.join(F.broadcast(bounds), "k", "inner").select(
         "host", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     out = grid.join(per, ["host", "hour"], "left")
     n = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
-    return out.select("host", "hour", n.alias("lines"), "max_drone_pct",
+    return out.select("host", "hour", n.alias("lines"), F.col("max_drone_pct").cast("int").alias("max_drone_pct"),
                       F.when(n == 0, 1).otherwise(F.col("worst")).cast("int").alias("status"))
 
 
+def health_by_hour(lines: DataFrame) -> DataFrame:
+    """Service health per host and hour over syslog lines."""
+    return merge_health(health_partials(lines))
+
+
 def service_health(spark: SparkSession, location: str) -> DataFrame:
     """Per host and hour, the worst service-health status; hours without stats lines warn."""
     return health_by_hour(syslog_lines(read_tables(spark, location).service_logs))
