@@ -175,10 +175,10 @@ def merge_health(partials: DataFrame) -> DataFrame:
     per = (partials.where(F.col("host").isNotNull()).groupBy("host", "hour")
            .agg(F.sum("lines").alias("lines"), F.max("max_drone_pct").alias("max_drone_pct"),
                 F.max("worst").alias("worst")))
-    bounds = partials.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"), F.lit(0).alias("k"))
-    hosts = per.select("host").distinct().withColumn("k", F.lit(0))
-    grid = hosts.join(F.broadcast(bounds), "k", "inner").select(
-        "host", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    first = partials.select(F.min("hour")).scalar()
+    last = partials.select(F.max("hour")).scalar()
+    grid = per.select("host").distinct().select(
+        "host", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     out = grid.join(per, ["host", "hour"], "left")
     n = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     return out.select("host", "hour", n.alias("lines"), F.col("max_drone_pct").cast("int").alias("max_drone_pct"),
@@ -262,9 +262,8 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
                           .alias("term"))
     possible = taught.select("term").distinct()
     longest = (taught.where(F.col("term").rlike("^[0-9]+$"))
-               .agg(F.coalesce(F.max(F.length("term")), F.lit(0)).alias("k"), F.lit(0).alias("j")))
-    cands = lines.withColumn("j", F.lit(0)).join(F.broadcast(longest), "j", "inner")
-    cands = cands.select("file", "line_no", F.explode(_candidates(F.col("k"))).alias("term"))
+               .select(F.coalesce(F.max(F.length("term")), F.lit(0))).scalar())
+    cands = lines.withColumn("k", longest).select("file", "line_no", F.explode(_candidates(F.col("k"))).alias("term"))
     cands = cands.join(possible, "term", "left_semi").checkpoint()
     kept = lines.where(seed).select("file", "line_no").checkpoint()
     size = kept.count()
