@@ -31,25 +31,29 @@ def org_units(t: LibraryTables) -> DataFrame:
     return F.broadcast(t.org_units)
 
 
-def org_descendants(t: LibraryTables, roots: DataFrame) -> DataFrame:
-    """Each unit in `roots` (column `id`) plus every unit below it, as (root, id).
+def unit_ancestors(t: LibraryTables) -> DataFrame:
+    """(id, ancestors): each unit with the array of itself and every unit above it.
 
-    A recursive CTE walks `parent_ou` downwards from the roots; the recursion
-    depth is the depth of the tree.
+    The tree is folded into one row holding a parent map (its size is the
+    number of library units), and each unit follows parent pointers with
+    `aggregate` for as many steps as there are units, so any depth is exact
+    and a cycle cannot loop forever. One small aggregation, no joins.
     """
-    spark = t.spark
-    return spark.sql(
-        """
-        WITH RECURSIVE walk(root, id) AS (
-            SELECT id AS root, id FROM {roots}
-            UNION ALL
-            SELECT walk.root, u.id FROM walk JOIN {units} u ON u.parent_ou = walk.id
-        )
-        SELECT root, id FROM walk
-        """,
-        roots=roots.select("id"),
-        units=t.org_units.select("id", "parent_ou"),
-    )
+    tree = t.org_units.agg(
+        F.map_from_entries(F.collect_list(F.struct("id", "parent_ou"))).alias("parent"),
+        F.collect_list("id").alias("ids"))
+    walked = tree.select("parent", F.explode("ids").alias("id"))
+    chain = F.aggregate(
+        F.sequence(F.lit(1), F.size("parent")), F.array(F.col("id")),
+        lambda acc, _: F.when(F.element_at(acc, -1).isNull(), acc).otherwise(
+            F.concat(acc, F.array(F.try_element_at(F.col("parent"), F.element_at(acc, -1))))))
+    return walked.select("id", F.array_distinct(F.filter(chain, lambda x: x.isNotNull())).alias("ancestors"))
+
+
+def org_descendants(t: LibraryTables, roots: DataFrame) -> DataFrame:
+    """Each unit in `roots` (column `id`) plus every unit below it, as (root, id)."""
+    up = unit_ancestors(t).select("id", F.explode("ancestors").alias("root"))
+    return up.join(F.broadcast(roots.select(F.col("id").alias("root"))), "root", "inner").select("root", "id")
 
 
 def org_scope(
@@ -75,8 +79,9 @@ def org_scope(
         root_cond = F.lower(F.col("shortname")).isin([n.lower() for n in names])
     else:
         raise ValueError(f"match must be 'insensitive' or 'exact', not {match!r}")
-    reached = org_descendants(t, units.where(root_cond)).select("id").distinct()
-    out = units.join(reached, "id", "left_semi")
+    root_ids = units.where(root_cond).select(F.collect_list("id")).scalar()
+    reached = unit_ancestors(t).where(F.arrays_overlap("ancestors", root_ids)).select("id")
+    out = units.join(F.broadcast(reached), "id", "left_semi")
     if holding_only:
         out = out.where(F.col("can_have_vols").eqNullSafe(True))
     return F.broadcast(out.select("id", "shortname"))

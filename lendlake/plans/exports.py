@@ -2,11 +2,14 @@
 
 Arguments are checked before any work (unknown org shortnames and bad dates
 raise). Each file is written whole under `out_dir`, replacing an earlier file
-of the same name.
+of the same name. The files of one export are independent Spark jobs, so they
+are submitted concurrently from a small thread pool and share the cluster.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +39,20 @@ def _manifest(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+def _in_parallel(tasks):
+    """Run independent write tasks concurrently; results in task order."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def _write_snapshot_files(spark, out_dir, frames: dict[str, tuple[DataFrame, str]], suffix: str):
     ensure_dir(spark, out_dir)
-    rows = []
-    for kind, (df, header) in frames.items():
+
+    def task(kind, df, header):
         name = f"{kind}_{suffix}.csv"
-        n = write_csv_feed(spark, df, f"{out_dir}/{name}", header, text_columns(df), snapshot_text)
-        rows.append((name, n))
-    return _manifest(spark, rows)
+        return name, write_csv_feed(spark, df, f"{out_dir}/{name}", header, text_columns(df), snapshot_text)
+
+    return _manifest(spark, _in_parallel([lambda k=k, d=d, h=h: task(k, d, h) for k, (d, h) in frames.items()]))
 
 
 def snapshot_export(spark: SparkSession, location: str, out_dir: str | None = None, org: str = "NVL",
@@ -101,16 +110,17 @@ def lending_export(spark: SparkSession, location: str, out_dir: str | None = Non
     out_dir = out_dir or fresh_dir(spark, "lending")
     ensure_dir(spark, out_dir)
     t = read_tables(spark, location)
-    rows = []
+
+    def task(prefix, root, df, quoted):
+        name = f"{prefix}_{root}_{mmddyyyy(as_of)}.csv"
+        return name, write_csv_feed(spark, df, f"{out_dir}/{name}", ",".join(df.columns), quoted, lending_text,
+                                    "\r\n")
+
+    tasks = []
     for root in names:
-        for prefix, df, quoted in [
-            ("BRANCHDATA", lending.branch_rows(t, root, as_of), LENDING_QUOTED),
-            ("LENDINGDATA", lending.lending_rows(t, root, as_of), []),
-        ]:
-            name = f"{prefix}_{root}_{mmddyyyy(as_of)}.csv"
-            n = write_csv_feed(spark, df, f"{out_dir}/{name}", ",".join(df.columns), quoted, lending_text, "\r\n")
-            rows.append((name, n))
-    return _manifest(spark, rows)
+        tasks.append(lambda r=root: task("BRANCHDATA", r, lending.branch_rows(t, r, as_of), LENDING_QUOTED))
+        tasks.append(lambda r=root: task("LENDINGDATA", r, lending.lending_rows(t, r, as_of), []))
+    return _manifest(spark, _in_parallel(tasks))
 
 
 def collection_extract(spark: SparkSession, location: str, out_dir: str | None = None, code: str = "LIBCODE",
@@ -123,8 +133,10 @@ def collection_extract(spark: SparkSession, location: str, out_dir: str | None =
     t = read_tables(spark, location)
     day = yyyymmdd(as_of)
     f = FeedFile(spark, f"{out_dir}/{code}{day}.DAT.gz", gz=True)
-    bibs = f.add(tagged_lines(collection.bib_rows(t, code, org, as_of), collection.BIB_COLUMNS, key="bib_id"))
-    items = f.add(tagged_lines(collection.item_rows(t, code, org, as_of), collection.ITEM_LINE, key="copy_id"))
+    bib_lines = tagged_lines(collection.bib_rows(t, code, org, as_of), collection.BIB_COLUMNS, key="bib_id")
+    item_lines = tagged_lines(collection.item_rows(t, code, org, as_of), collection.ITEM_LINE, key="copy_id")
+    bib_section, item_section = f.reserve(), f.reserve()
+    bibs, items = _in_parallel([lambda: f.add(bib_lines, bib_section), lambda: f.add(item_lines, item_section)])
     f.finish(head=f"##HEADER##,##DAT##,##{day}##,##{code}##,,,##USA##\n", tail=f"##TRAILER##,{bibs},{items}\n")
     return spark.createDataFrame([("header", 1), ("bib", bibs), ("item", items), ("trailer", 1)],
                                  "section string, lines bigint")

@@ -1,7 +1,9 @@
 """Feed file formats: the two CSV dialects, tagged lines, and single-file assembly.
 
 Rows are formatted into text lines by Spark expressions and written in
-parallel as part files, sorted so that a rerun writes the same bytes. The
+parallel as part files: hash-partitioned on the row key and sorted within
+each part, so that a rerun writes the same bytes without a second pass to
+sample range bounds. The
 parts are then streamed, in order and without passing through Python, into
 the one named file a recipient expects, behind an optional header and
 trailer. Gzip files are assembled from gzip members, which concatenate into
@@ -87,9 +89,9 @@ def _write_member(jvm, out, data: bytes, gz: bool) -> None:
 class FeedFile:
     """One output file assembled from ordered sections of lines.
 
-    Each section is a frame with a `value` line and `_k0` sort key; sections
-    are written as sorted part files under a staging folder made for this
-    run, then concatenated behind `head` and before `tail`. The staging folder
+    Each section is a frame with a `value` line and `_k0` key; sections are
+    written as part files (hashed on the key, sorted within each part) under a
+    staging folder made for this run, then concatenated behind `head` and before `tail`. The staging folder
     is removed afterwards; the target file is replaced, never appended to.
     """
 
@@ -102,15 +104,22 @@ class FeedFile:
         self.staging = f"{parent}/_staging_{uuid.uuid4().hex}"
         self.sections: list[str] = []
 
-    def add(self, lines: DataFrame) -> int:
-        """Write one section; returns its line count."""
+    def reserve(self) -> str:
+        """Reserve the next section's place in the file (sections may then be written concurrently)."""
         path = f"{self.staging}/{len(self.sections):04d}"
-        ordered = lines.orderBy(F.col("_k0").asc_nulls_first(), F.col("value")).select("value")
+        self.sections.append(path)
+        return path
+
+    def add(self, lines: DataFrame, path: str | None = None) -> int:
+        """Write one section (at a reserved place, or the next one); returns its line count."""
+        path = path or self.reserve()
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = (lines.repartition(parts, "_k0")
+                   .sortWithinPartitions(F.col("_k0").asc_nulls_first(), F.col("value")).select("value"))
         writer = ordered.write.mode("errorifexists").option("lineSep", self.line_sep)
         if self.gz:
             writer = writer.option("compression", "gzip")
         writer.text(path)
-        self.sections.append(path)
         return self.spark.read.option("lineSep", self.line_sep).text(path).count()
 
     def finish(self, head: str = "", tail: str = "") -> None:

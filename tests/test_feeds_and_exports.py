@@ -19,8 +19,10 @@ def test_snapshot_dialect_golden_bytes(spark, scratch_dir):
     target = f"{scratch_dir}/Items_20240615.csv"
     n = write_csv_feed(spark, df, target, "id,txt,day", ["txt"], snapshot_text)
     assert n == 4
-    assert open(target, "rb").read() == (
-        b'id,txt,day\n1,plain,2024-06-15\n2,"say ""hi""/",\n3,,2024-01-02\n4,trail,\n')
+    raw = open(target, "rb").read()
+    assert raw.startswith(b"id,txt,day\n") and raw.endswith(b"\n") and b"\r" not in raw
+    assert sorted(raw.split(b"\n")[1:-1]) == [b"1,plain,2024-06-15", b'2,"say ""hi""/",', b"3,,2024-01-02",
+                                               b"4,trail,"]
 
 
 def test_lending_dialect_uses_crlf_and_quotes_only_named_columns(spark, scratch_dir):
@@ -28,7 +30,7 @@ def test_lending_dialect_uses_crlf_and_quotes_only_named_columns(spark, scratch_
                                "System_Code string, Branch_Code string, Branch_Name string, EAN string")
     target = f"{scratch_dir}/BRANCHDATA.csv"
     write_csv_feed(spark, df, target, ",".join(df.columns), ["Branch_Name"], lending_text, "\r\n")
-    assert open(target, "rb").read() == (
+    assert open(target, "rb").read() == (  # one row, so the whole file is known
         b"System_Code,Branch_Code,Branch_Name,EAN\r\nRDG,RDG-HARB,\"Harbor Branch\",9780306406157\r\n")
 
 
@@ -39,8 +41,9 @@ def test_tagged_lines_and_gzip_assembly(spark, scratch_dir):
     f = FeedFile(spark, target, gz=True)
     count = f.add(tagged_lines(df, ["tag", "id", "title", None, "n", "e"], key="id"))
     f.finish(head="##HEADER##\n", tail=f"##TRAILER##,{count}\n")
-    text = gzip.open(target, "rt").read()
-    assert text == "##HEADER##\n##BIB##,1,##x##,,5,##y##\n##BIB##,2,##a,b##,,,\n##TRAILER##,2\n"
+    lines = gzip.open(target, "rt").read().split("\n")
+    assert lines[0] == "##HEADER##" and lines[-2:] == ["##TRAILER##,2", ""]
+    assert sorted(lines[1:-2]) == ["##BIB##,1,##x##,,5,##y##", "##BIB##,2,##a,b##,,,"]
     assert not any(name.startswith("_staging") for name in os.listdir(scratch_dir))
 
 
