@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.sinks.paths import checkpoint_dir, fresh_dir
+from lendlake.sinks.paths import fresh_dir, materialize, remove_own_folder
 from lendlake.sources.logs import TRACE_PATTERN, distinct_lines, parse_lines, syslog_lines
 from lendlake.sources.tables import read_tables
 
@@ -249,32 +249,33 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
     become active for later lines only. It is computed as a fixpoint: each
     round learns every term's earliest kept position, then keeps the lines
     holding a term learned before them, until the kept set stops growing.
-    Each round's result is checkpointed, so lineage stays one round deep.
+    Each round's kept set is written once to the checkpoint folder, so
+    lineage stays one round deep; superseded rounds are removed.
     """
     spark = logs.sparkSession
-    checkpoint_dir(spark)
-    lines = distinct_lines(logs).select("file", "line_no", "line")
+    lines, _ = materialize(distinct_lines(logs).select("file", "line_no", "line"), "trace-lines")
     pos = F.struct("file", "line_no")
     seed = F.col("line").contains(search)
     if errors:
         seed = seed | F.col("line").contains("[ERR")
-    taught = lines.select("file", "line_no", F.explode(_trace_terms(follow_pid, follow_auth, follow_trace))
-                          .alias("term"))
+    taught, _ = materialize(lines.select("file", "line_no", F.explode(
+        _trace_terms(follow_pid, follow_auth, follow_trace)).alias("term")), "trace-terms")
     possible = taught.select("term").distinct()
     longest = (taught.where(F.col("term").rlike("^[0-9]+$"))
                .select(F.coalesce(F.max(F.length("term")), F.lit(0))).scalar())
     cands = lines.withColumn("k", longest).select("file", "line_no", F.explode(_candidates(F.col("k"))).alias("term"))
-    cands = cands.join(possible, "term", "left_semi").checkpoint()
-    kept = lines.where(seed).select("file", "line_no").checkpoint()
+    cands, _ = materialize(cands.join(possible, "term", "left_semi"), "trace-candidates")
+    kept, kept_path = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
     size = kept.count()
     for _ in range(max_rounds):
         terms = (taught.join(kept, ["file", "line_no"], "left_semi")
                  .groupBy("term").agg(F.min(pos).alias("since")))
         reached = (cands.join(terms, "term", "inner").where(pos > F.col("since"))
                    .select("file", "line_no"))
-        grown = kept.unionByName(reached).distinct().checkpoint()
+        grown, grown_path = materialize(kept.unionByName(reached).distinct(), "trace-kept")
         new_size = grown.count()
-        kept = grown
+        remove_own_folder(spark, kept_path)
+        kept, kept_path = grown, grown_path
         if new_size == size:
             return lines.join(kept, ["file", "line_no"], "left_semi")
         size = new_size

@@ -45,3 +45,24 @@ def output_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, tag: str):
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint but computes the frame only
+    once; the table sits on the shared storage the session names in
+    `spark.checkpoint.dir`, so it survives lost executors. Returns the frame
+    and the folder, which the caller may remove once nothing reads it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lendlake-{tag}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never one that came from an argument or setting)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

@@ -30,8 +30,16 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(logs: DataFrame) -> DataFrame:
-    """One row per (file, line_no); repeated rows are identical copies."""
-    return logs.dropDuplicates(["file", "line_no"])
+    """One row per (file, line_no); repeated rows are identical copies.
+
+    The rows are hash-partitioned on the key with an explicit partition count
+    (the session's shuffle width, at least one per core), which the
+    de-duplication reuses; adaptive execution keeps that width, so the
+    regular-expression parsing that follows runs on every core.
+    """
+    spark = logs.sparkSession
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return logs.repartition(width, "file", "line_no").dropDuplicates(["file", "line_no"])
 
 
 def _ts(text: Column) -> Column:
