@@ -31,23 +31,39 @@ def org_units(t: LibraryTables) -> DataFrame:
     return F.broadcast(t.org_units)
 
 
+UNIT_FIELDS = ["id", "parent_ou", "shortname", "name", "can_have_vols"]
+
+
+def _walk(parent: Column, start: Column, steps: Column) -> Column:
+    """The array of `start` and every unit above it, following the parent map for up to `steps` steps."""
+    chain = F.aggregate(
+        F.sequence(F.lit(1), steps), F.array(start),
+        lambda acc, _: F.when(F.element_at(acc, -1).isNull(), acc).otherwise(
+            F.concat(acc, F.array(F.try_element_at(parent, F.element_at(acc, -1))))))
+    return F.array_distinct(F.filter(chain, lambda x: x.isNotNull()))
+
+
+def _tree(t: LibraryTables) -> DataFrame:
+    """The whole org tree folded into one row: `units` (structs) and the `parent` map.
+
+    Its size is the number of library units in the consortium, so one row
+    holds it comfortably; every scoping question is then answered inside that
+    row, in one small aggregation with no joins.
+    """
+    tree = t.org_units.agg(F.collect_list(F.struct(*UNIT_FIELDS)).alias("units"))
+    return tree.select("units", F.map_from_entries(F.transform(
+        "units", lambda u: F.struct(u["id"], u["parent_ou"]))).alias("parent"))
+
+
 def unit_ancestors(t: LibraryTables) -> DataFrame:
     """(id, ancestors): each unit with the array of itself and every unit above it.
 
-    The tree is folded into one row holding a parent map (its size is the
-    number of library units), and each unit follows parent pointers with
-    `aggregate` for as many steps as there are units, so any depth is exact
-    and a cycle cannot loop forever. One small aggregation, no joins.
+    Each unit follows parent pointers for as many steps as there are units,
+    so any depth is exact and a cycle cannot loop forever.
     """
-    tree = t.org_units.agg(
-        F.map_from_entries(F.collect_list(F.struct("id", "parent_ou"))).alias("parent"),
-        F.collect_list("id").alias("ids"))
-    walked = tree.select("parent", F.explode("ids").alias("id"))
-    chain = F.aggregate(
-        F.sequence(F.lit(1), F.size("parent")), F.array(F.col("id")),
-        lambda acc, _: F.when(F.element_at(acc, -1).isNull(), acc).otherwise(
-            F.concat(acc, F.array(F.try_element_at(F.col("parent"), F.element_at(acc, -1))))))
-    return walked.select("id", F.array_distinct(F.filter(chain, lambda x: x.isNotNull())).alias("ancestors"))
+    walked = _tree(t).select("parent", F.explode("units").alias("u"))
+    return walked.select(F.col("u.id").alias("id"),
+                         _walk(F.col("parent"), F.col("u.id"), F.size("parent")).alias("ancestors"))
 
 
 def org_descendants(t: LibraryTables, roots: DataFrame) -> DataFrame:
@@ -56,6 +72,34 @@ def org_descendants(t: LibraryTables, roots: DataFrame) -> DataFrame:
     return up.join(F.broadcast(roots.select(F.col("id").alias("root"))), "root", "inner").select("root", "id")
 
 
+def _root_test(match: str, names: list[str]):
+    if match == "exact":
+        return lambda u: u["shortname"].isin(names)
+    if match == "insensitive":
+        lowered = [n.lower() for n in names]
+        return lambda u: F.lower(u["shortname"]).isin(lowered)
+    raise ValueError(f"match must be 'insensitive' or 'exact', not {match!r}")
+
+
+def scoped_units(
+    t: LibraryTables,
+    roots: str | Iterable[str] | None = None,
+    match: str = "insensitive",
+    holding_only: bool = False,
+) -> DataFrame:
+    """(id, shortname, name) of the units named by `roots` and everything below them."""
+    names = _names(roots)
+    test = _root_test(match, names)
+    tree = _tree(t).select(
+        "parent", F.transform(F.filter("units", test), lambda u: u["id"]).alias("roots"),
+        F.explode("units").alias("u"))
+    out = tree.where(F.arrays_overlap(_walk(F.col("parent"), F.col("u.id"), F.size("parent")), F.col("roots")))
+    if holding_only:
+        out = out.where(F.col("u.can_have_vols").eqNullSafe(True))
+    return out.select(F.col("u.id").alias("id"), F.col("u.shortname").alias("shortname"),
+                      F.col("u.name").alias("name"))
+
+
 def org_scope(
     t: LibraryTables,
     roots: str | Iterable[str] | None = None,
@@ -69,22 +113,18 @@ def org_scope(
     feed). `holding_only` keeps units whose type can hold volumes. Unknown
     names add nothing and an empty list gives no rows.
     """
-    names = _names(roots)
-    units = t.org_units
-    if not names:
-        return units.select("id", "shortname").limit(0)
-    if match == "exact":
-        root_cond = F.col("shortname").isin(names)
-    elif match == "insensitive":
-        root_cond = F.lower(F.col("shortname")).isin([n.lower() for n in names])
-    else:
-        raise ValueError(f"match must be 'insensitive' or 'exact', not {match!r}")
-    root_ids = units.where(root_cond).select(F.collect_list("id")).scalar()
-    reached = unit_ancestors(t).where(F.arrays_overlap("ancestors", root_ids)).select("id")
-    out = units.join(F.broadcast(reached), "id", "left_semi")
-    if holding_only:
-        out = out.where(F.col("can_have_vols").eqNullSafe(True))
-    return F.broadcast(out.select("id", "shortname"))
+    return F.broadcast(scoped_units(t, roots, match, holding_only).select("id", "shortname"))
+
+
+def library_units(t: LibraryTables, libraries=None) -> DataFrame:
+    """(id, shortname, name) of the known units a library parameter covers.
+
+    `None` means the default tree (NVL and below, any case); a string or list
+    of strings names roots to expand; a list of numbers is taken as unit ids.
+    """
+    if isinstance(libraries, (list, tuple)) and libraries and all(isinstance(x, int) for x in libraries):
+        return t.org_units.where(F.col("id").isin([int(x) for x in libraries])).select("id", "shortname", "name")
+    return scoped_units(t, libraries)
 
 
 def scope_ids(t: LibraryTables, libraries=None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.scope import in_scope, unit_names
+from lendlake.operators.scope import library_units
 from lendlake.sources.tables import LibraryTables
 
 DEFAULT_LABELS = ("600", "700")
@@ -28,8 +28,9 @@ WORKSTATIONS_SQL = """(SELECT w.ws.id AS workstation, w.ws.name AS workstation_n
 
 def known_unit(df: DataFrame, col: str, t: LibraryTables, libraries=None,
                name_col: str = "library", field: str = "name") -> DataFrame:
-    """Keep rows whose unit `col` is a known org unit in `libraries`; add its name."""
-    return in_scope(df, col, t, libraries).join(unit_names(t, col, name_col, field), col, "inner")
+    """Keep rows whose unit `col` is a known org unit in `libraries`; add its name (one broadcast join)."""
+    units = library_units(t, libraries).select(F.col("id").alias(col), F.col(field).alias(name_col))
+    return df.join(F.broadcast(units), col, "inner")
 
 
 def count_by(df: DataFrame, keys: list[str], name: str, weight: str | None = None) -> DataFrame:
