@@ -146,17 +146,18 @@ def bib_rows(t: LibraryTables, code=DEFAULT_CODE, org=DEFAULT_ORG, as_of=DEFAULT
     scope = _scope(t, org)
     bibs = t.bib_records.where(~F.col("deleted")).join(
         _owned_in_scope(t, scope).withColumnRenamed("bib_id", "id"), "id", "left_semi")
-    parsed = marc.parse_records(bibs.select("id", "marc"))
-    fields = marc.collection_fields(parsed).join(marc.titles(parsed), "biblio_id", "inner")
+    parsed = marc.parse_records(bibs.select("id", "marc", "isbn", "author"))
+    f = F.col("fields")
+    base = parsed.select(F.col("id").alias("biblio_id"), F.try_element_at("isbn", F.lit(1)).alias("isbn"),
+                         F.substring("author", 1, 50).alias("author"), *marc.collection_columns(f),
+                         *marc.title_columns(f))
     cn = t.call_numbers.where(~F.col("deleted")).select(F.col("id").alias("call_number"),
                                                         F.col("record").alias("biblio_id"))
     copies = t.copies.where(~F.col("deleted")).join(
         F.broadcast(scope.select(F.col("id").alias("circ_lib"))), "circ_lib", "left_semi")
     item_type = (copies.select("id", "call_number", "circ_modifier").join(cn, "call_number", "inner")
                  .groupBy("biblio_id").agg(F.min_by("circ_modifier", "id").alias("item_type")))
-    base = bibs.select(F.col("id").alias("biblio_id"), F.try_element_at("isbn", F.lit(1)).alias("isbn"),
-                       F.substring("author", 1, 50).alias("author"))
-    out = base.join(fields, "biblio_id", "left").join(item_type, "biblio_id", "left")
+    out = base.join(item_type, "biblio_id", "left")
     return out.select(
         F.lit("BIB").alias("tag"), F.col("biblio_id").alias("bib_id"), F.lit(code).alias("code"), "isbn",
         F.col("title_collection").alias("title"), "author", "edition", "year", "publisher", "price", "item_type",
@@ -179,17 +180,16 @@ def hold_rows(t: LibraryTables, org=DEFAULT_ORG) -> DataFrame:
         F.count_if(waiting).cast("bigint").alias("current_holds"), F.count(F.lit(1)).cast("bigint").alias("total_holds"))
     groups = groups.join(_owned_in_scope(t, scope), "bib_id", "left_semi")
     bibs = t.bib_records.join(groups.select(F.col("bib_id").alias("id")).distinct(), "id", "left_semi")
-    parsed = marc.parse_records(bibs.select("id", "marc"))
-    fields = (marc.collection_fields(parsed).select("biblio_id", "series", "volume")
-              .join(marc.titles(parsed).select("biblio_id", "title_collection"), "biblio_id", "inner")
-              .withColumnRenamed("biblio_id", "bib_id"))
-    details = bibs.select(F.col("id").alias("bib_id"), F.array_join("isbn", ";").alias("isbns"), "author", "pubdate")
+    parsed = marc.parse_records(bibs.select("id", "marc", "isbn", "author", "pubdate"))
+    f = F.col("fields")
+    details = parsed.select(F.col("id").alias("bib_id"), F.array_join("isbn", ";").alias("isbns"), "author",
+                            "pubdate", *[c for c in marc.collection_columns(f)][4:6], marc.title_columns(f)[1])
     cn = t.call_numbers.select(F.col("id").alias("call_number"), F.col("record").alias("bib_id"))
     copies = t.copies.join(F.broadcast(scope.select(F.col("id").alias("circ_lib"))), "circ_lib", "left_semi")
     fmt = (copies.select("id", "call_number", "circ_modifier").join(cn, "call_number", "inner")
            .groupBy("bib_id").agg(F.min_by("circ_modifier", "id").alias("format")))
     out = (groups.join(unit_names(t, "pickup_lib", "branch", "shortname"), "pickup_lib", "left")
-           .join(details, "bib_id", "left").join(fields, "bib_id", "left").join(fmt, "bib_id", "left"))
+           .join(details, "bib_id", "left").join(fmt, "bib_id", "left"))
     return out.select("bib_id", "branch", "isbns", "current_holds", "total_holds", "author",
                       F.col("title_collection").alias("title"), "pubdate", "series", "volume", "format")
 

@@ -320,11 +320,12 @@ def bib_rows(t: LibraryTables, org, exclude_mods) -> DataFrame:
     cn = t.call_numbers.select(F.col("id").alias("call_number"), F.col("record").alias("id"))
     bib_ids = copies.select("call_number").join(cn, "call_number", "inner").select("id").distinct()
     bibs = t.bib_records.join(bib_ids, "id", "left_semi")
-    parsed = marc.parse_records(bibs.select("id", "marc"))
-    fields = marc.snapshot_fields(parsed).join(marc.titles(parsed), "biblio_id", "inner")
-    base = bibs.select(F.col("id").alias("biblio_id"), F.array_join("isbn", ",").alias("eans"),
-                       F.array_join(F.sort_array("search_formats"), ",").alias("material_type"), "author")
-    return base.join(fields, "biblio_id", "left").select(
+    parsed = marc.parse_records(bibs.select("id", "marc", "isbn", "search_formats", "author"))
+    f = F.col("fields")
+    out = parsed.select(F.col("id").alias("biblio_id"), F.array_join("isbn", ",").alias("eans"),
+                        F.array_join(F.sort_array("search_formats"), ",").alias("material_type"), "author",
+                        *marc.snapshot_columns(f), *marc.title_columns(f))
+    return out.select(
         "biblio_id", "eans", "material_type", F.col("title_snapshot").alias("title"), "author", "series",
         "pub_date", "publisher_supplier", "price")
 
