@@ -150,7 +150,7 @@ def items_history(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_m
 # ---------------------------------------------------------------- transactions
 
 
-def _transactions(t: LibraryTables, org, as_of, exclude_mods) -> DataFrame:
+def _transactions(t: LibraryTables, org, as_of, exclude_mods, exact: bool = False) -> DataFrame:
     copies = eligible_copies(t, _scope(t, org), exclude_mods, as_of, keep_deleted=True)
     cn = t.call_numbers.select(F.col("id").alias("call_number"), F.col("record").alias("biblio_id"))
     c = copies.select(F.col("id").alias("copy_id"), "barcode", "call_number", "circ_lib", "deleted", "status",
@@ -171,11 +171,12 @@ def _transactions(t: LibraryTables, org, as_of, exclude_mods) -> DataFrame:
     loans = loans.join(c.select(F.col("copy_id").alias("target_copy"), "barcode", "biblio_id"), "target_copy",
                        "inner")
     loan_type = F.when(F.col("parent_circ").isNotNull(), "renewal").otherwise("circ")
+    checked_in = in_window("checkin_time") & (F.col("checkin_time").isNotNull() if exact else F.lit(True))
     events = F.array(
         F.struct(loan_type.alias("transaction_type"), F.col("xact_start").alias("transaction_date"),
                  F.col("due_date").alias("due"), in_window("xact_start").alias("keep")),
         F.struct(F.lit("checkin").alias("transaction_type"), F.col("checkin_time").alias("transaction_date"),
-                 F.lit(None).cast("timestamp_ntz").alias("due"), in_window("checkin_time").alias("keep")))
+                 F.lit(None).cast("timestamp_ntz").alias("due"), checked_in.alias("keep")))
     loan_rows = (loans.select(F.col("target_copy").alias("copy_id"), "barcode", "biblio_id",
                               F.col("circ_lib").alias("lib"), F.inline(events))
                  .where(F.col("keep")).join(branches, "lib", "left")
@@ -183,7 +184,7 @@ def _transactions(t: LibraryTables, org, as_of, exclude_mods) -> DataFrame:
                          F.col("branch").alias("transaction_branch"), F.col("due").alias("due_date")))
     copy_events = F.array(
         F.struct(F.lit("deleted").alias("transaction_type"),
-                 (F.col("deleted") if as_of is not None else F.lit(True)).alias("keep")),
+                 (F.col("deleted") if as_of is not None or exact else F.lit(True)).alias("keep")),
         F.struct(_status_label().alias("transaction_type"), _status_label().isNotNull().alias("keep")))
     edited = c if as_of is None else c.where(in_window("edit_date"))
     copy_rows = (edited.select("copy_id", "barcode", "biblio_id", F.col("circ_lib").alias("lib"),
@@ -201,9 +202,15 @@ def transactions_feed(spark: SparkSession, location: str, org=DEFAULT_ORG, as_of
     return _transactions(read_tables(spark, location), org, as_of, exclude_mods)
 
 
-def transactions_history(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_mods=None) -> DataFrame:
-    """The all-time transactions file: every live loan and check-in, plus deletion and status rows per copy."""
-    return _transactions(read_tables(spark, location), org, None, exclude_mods)
+def transactions_history(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_mods=None,
+                         exact: bool = False) -> DataFrame:
+    """The all-time transactions file: every live loan and check-in, plus deletion and status rows per copy.
+
+    As the feed has always been delivered, every loan also yields a check-in
+    row (with no date while it is out) and every copy a deletion row;
+    `exact=True` keeps only real check-ins and real deletions.
+    """
+    return _transactions(read_tables(spark, location), org, None, exclude_mods, exact)
 
 
 # ---------------------------------------------------------------- holds

@@ -36,15 +36,23 @@ def _pct(part: Column, whole: Column) -> Column:
 def cpu_rows(samples: DataFrame) -> DataFrame:
     """Per sample after a host's first: user, idle, I/O wait and steal as percentages of all ticks.
 
-    The previous sample comes from `lag` over each host's samples ordered by
-    time; a host is one partition, so the work spreads over hosts. A negative
-    difference (counter reset) or no ticks gives NULL percentages.
+    The previous sample comes from `lag` over each host's samples of one day
+    ordered by time, so no task holds more than a host-day however busy a
+    host is. A day's first sample takes the last sample of the host's
+    previous day with samples, found from a per-day summary (one row per
+    host and day). A negative difference (counter reset) or no ticks gives
+    NULL percentages.
     """
-    s = distinct_samples(samples).select("host", "ts", *CPU_COUNTERS)
-    w = Window.partitionBy("host").orderBy("ts")
-    diffs = s.select("host", "ts", F.lag("ts").over(w).alias("prev_ts"),
-                     *[(F.col(c) - F.lag(c).over(w)).alias(c) for c in CPU_COUNTERS])
-    diffs = diffs.where(F.col("prev_ts").isNotNull())
+    s = distinct_samples(samples).select("host", "ts", F.to_date("ts").alias("day"), *CPU_COUNTERS)
+    reading = F.struct("ts", *CPU_COUNTERS)
+    in_day = Window.partitionBy("host", "day").orderBy("ts")
+    s = s.withColumn("prev", F.lag(reading).over(in_day))
+    last_of_day = s.groupBy("host", "day").agg(F.max_by(reading, F.col("ts")).alias("last"))
+    days = Window.partitionBy("host").orderBy("day")
+    carry = last_of_day.select("host", "day", F.lag("last").over(days).alias("carried"))
+    s = s.join(carry, ["host", "day"], "left").withColumn("prev", F.coalesce("prev", "carried"))
+    diffs = s.where(F.col("prev").isNotNull()).select(
+        "host", "ts", *[(F.col(c) - F.col(f"prev.{c}")).alias(c) for c in CPU_COUNTERS])
     total = sum((F.col(c) for c in CPU_COUNTERS[1:]), F.col(CPU_COUNTERS[0]))
     bad = F.greatest(*[(F.col(c) < 0) for c in CPU_COUNTERS]) | (total == 0)
     out = {k: F.when(~bad, _pct(F.col(c), total)) for k, c in

@@ -1,11 +1,12 @@
 """Log jobs: request tracing against a sequential pass, ingest layouts, alert windows."""
 
+import os
 import re
 
 import duckdb
 
-from lendlake.plans import monitoring
-from lendlake.sources.logs import parse_lines
+from lendlake.plans import monitoring, snapshot
+from lendlake.sources.logs import parse_lines, read_log_files
 
 
 def _sequential_trace(rows, search, errors):
@@ -92,3 +93,27 @@ def test_health_warns_on_silent_hours(spark):
     assert out[("app005", 1)] == (0, None, 1)
     assert out[("app001", 2)] == (1, None, 2)
     assert len(out) == 6
+
+
+def test_read_log_files_numbers_lines_per_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "2024", "11", "01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "gateway.10.log"), "w") as fh:
+        fh.write("2024-11-01 10:00:00 app001 first\n2024-11-01 10:00:01 app001 second\n")
+    with open(os.path.join(folder, "gateway.11.log"), "w") as fh:
+        fh.write("2024-11-01 11:00:00 app002 only\n")
+    rows = sorted((r.file.rsplit("/", 1)[-1], r.line_no, r.line)
+                  for r in read_log_files(spark, os.path.join(scratch_dir, "2024", "*", "*", "*.log")).collect())
+    assert rows == [("gateway.10.log", 1, "2024-11-01 10:00:00 app001 first"),
+                    ("gateway.10.log", 2, "2024-11-01 10:00:01 app001 second"),
+                    ("gateway.11.log", 1, "2024-11-01 11:00:00 app002 only")]
+
+
+def test_exact_history_keeps_only_real_checkins_and_deletions(spark, data_root):
+    location = f"{data_root}/sf0.001"
+    as_delivered = snapshot.transactions_history(spark, location)
+    exact = snapshot.transactions_history(spark, location, exact=True)
+    assert exact.where("transaction_type = 'checkin' AND transaction_date IS NULL").count() == 0
+    assert exact.count() < as_delivered.count()
+    assert exact.where("transaction_type IN ('circ', 'renewal')").count() == as_delivered.where(
+        "transaction_type IN ('circ', 'renewal')").count()
