@@ -111,3 +111,15 @@ def mmddyyyy(d) -> str:
 def us_date(d) -> str:
     """`MM/DD/YYYY`, the lending feed's date style."""
     return as_date(d).strftime("%m/%d/%Y")
+
+
+def hour_start(col: str | Column) -> Column:
+    """The wall-clock hour a timestamp falls in, as `timestamp_ntz` (no time-zone conversion)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def minute_start(col: str | Column) -> Column:
+    """The wall-clock minute a timestamp falls in, as `timestamp_ntz` (no time-zone conversion)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))

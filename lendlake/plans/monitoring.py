@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.dates import hour_start, minute_start
 from lendlake.sinks.paths import fresh_dir, materialize, remove_own_folder
 from lendlake.sources.logs import TRACE_PATTERN, distinct_lines, parse_lines, syslog_lines
 from lendlake.sources.tables import read_tables
@@ -66,7 +67,7 @@ def _grid(bounds: DataFrame, step: str) -> DataFrame:
 
 def alert_partials(lines: DataFrame) -> DataFrame:
     """Mergeable per-minute counts: (minute, null_calls, disconnects, lines) over syslog lines."""
-    return lines.groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(
+    return lines.groupBy(minute_start("ts").alias("minute")).agg(
         F.count_if(F.col("line").contains("Returning NULL")).cast("bigint").alias("null_calls"),
         F.count_if(F.col("line").contains("IS NOT CONNECTED TO THE NETWORK")).cast("bigint").alias("disconnects"),
         F.count(F.lit(1)).cast("bigint").alias("lines"))
@@ -104,7 +105,7 @@ def gateway_null_alerts(spark: SparkSession, location: str, minutes: int = 5, wa
 
 def disconnects_from(per_minute: DataFrame, warn: int = 12, crit: int = 20) -> DataFrame:
     """(hour, disconnect_count, status) for every hour between the first and last syslog line."""
-    per_hour = per_minute.groupBy(F.date_trunc("hour", "minute").alias("hour")).agg(
+    per_hour = per_minute.groupBy(hour_start("minute").alias("hour")).agg(
         F.sum("disconnects").alias("n"))
     bounds = per_hour.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     grid = _grid(bounds, "1 HOUR").withColumnRenamed("at", "hour")
@@ -126,7 +127,7 @@ def disconnect_alerts(spark: SparkSession, location: str, warn: int = 12, crit:
 def top_error_host(spark: SparkSession, location: str, pattern: str = "Returning NULL") -> DataFrame:
     """Per hour, the host with the most lines containing `pattern` (ties: greatest name) and its count."""
     lines = syslog_lines(read_tables(spark, location).service_logs).where(F.col("line").contains(pattern))
-    per = lines.groupBy(F.date_trunc("hour", "ts").alias("hour"), "host").agg(F.count(F.lit(1)).alias("n"))
+    per = lines.groupBy(hour_start("ts").alias("hour"), "host").agg(F.count(F.lit(1)).alias("n"))
     best = per.groupBy("hour").agg(F.max(F.struct("n", "host")).alias("b"))
     return best.select("hour", F.col("b.host").alias("host"), F.col("b.n").cast("bigint").alias("line_count"))
 
@@ -145,7 +146,7 @@ def stats_line_status(lines: DataFrame) -> DataFrame:
     drone_status = F.when(has_drones & (d * 10 >= m * 9), 2).when(has_drones & (d * 4 >= m * 3), 1).otherwise(0)
     line_status = F.greatest(F.when(zero, 2).otherwise(0), drone_status)
     pct = F.when(has_drones, F.ceil(F.lit(100) * d / m).cast("int"))
-    return stats.select("host", F.date_trunc("hour", "ts").alias("hour"), pct.alias("drone_pct"),
+    return stats.select("host", hour_start("ts").alias("hour"), pct.alias("drone_pct"),
                         line_status.cast("int").alias("line_status"))
 
 
@@ -158,7 +159,7 @@ def health_partials(lines: DataFrame) -> DataFrame:
     stats = stats_line_status(lines)
     per = stats.groupBy("host", "hour").agg(F.count(F.lit(1)).alias("lines"), F.max("drone_pct").alias("max_drone_pct"),
                                             F.max("line_status").alias("worst"))
-    hours = lines.select(F.date_trunc("hour", "ts").alias("hour")).distinct().select(
+    hours = lines.select(hour_start("ts").alias("hour")).distinct().select(
         F.lit(None).cast("string").alias("host"), "hour", F.lit(0).cast("bigint").alias("lines"),
         F.lit(None).cast("int").alias("max_drone_pct"), F.lit(None).cast("int").alias("worst"))
     return per.select("host", "hour", F.col("lines").cast("bigint").alias("lines"), "max_drone_pct",
@@ -342,7 +343,7 @@ GATEWAY_NULL_ALERTS_SQL = f"""
 WITH pm AS (SELECT date_trunc('minute', ts) AS m, count(*) AS n FROM {SYSLOG_LINES_SQL}
             WHERE contains(line, 'Returning NULL') GROUP BY 1),
 g AS (SELECT unnest(generate_series((SELECT min(m) FROM pm), (SELECT max(m) FROM pm), INTERVAL 1 MINUTE)) AS minute)
-SELECT g.minute, coalesce(sum(pm.n), 0) AS null_count,
+SELECT g.minute, CAST(coalesce(sum(pm.n), 0) AS BIGINT) AS null_count,
        CASE WHEN coalesce(sum(pm.n), 0) >= 10 THEN 2 WHEN coalesce(sum(pm.n), 0) >= 5 THEN 1 ELSE 0 END AS status
 FROM g LEFT JOIN pm ON pm.m >= g.minute - INTERVAL 5 MINUTE AND pm.m <= g.minute
 GROUP BY g.minute
