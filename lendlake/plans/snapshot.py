@@ -377,7 +377,8 @@ def bib_feed_refresh(spark: SparkSession, location: str, previous_path: str | No
 
     The previous version is read from `previous_path` (none on a first run)
     and the new one is written to `output_path`, which must be a different
-    folder, so an interrupted run leaves the previous version intact.
+    folder, so an interrupted run leaves the previous version intact and a
+    rerun simply rewrites the new one.
     """
     from lendlake.sinks.paths import fresh_dir
 
@@ -386,7 +387,7 @@ def bib_feed_refresh(spark: SparkSession, location: str, previous_path: str | No
     if previous_path is not None and previous_path.rstrip("/") == target.rstrip("/"):
         raise ValueError("the new version must not overwrite the version being read")
     previous = spark.read.parquet(previous_path) if previous_path else None
-    refresh_bib_rows(t, previous, org, exclude_mods, now).write.mode("errorifexists").parquet(target)
+    refresh_bib_rows(t, previous, org, exclude_mods, now).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
