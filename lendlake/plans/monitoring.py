@@ -218,25 +218,32 @@ def _trace_terms(follow_pid: bool, follow_auth: bool, follow_trace: bool) -> Col
     return F.filter(F.array_distinct(F.array(*terms)), lambda x: x != "")
 
 
-def _candidates(max_digits: Column) -> Column:
-    """Every substring of the line a learned term could equal.
+def _runs() -> Column:
+    """Maximal runs of digits and runs of 32 or more 0-9a-f characters in the line, each once."""
+    c = F.col("line")
+    return F.array_distinct(F.concat(F.regexp_extract_all(c, F.lit(r"[0-9]+"), 0),
+                                     F.regexp_extract_all(c, F.lit(r"[0-9a-f]{32,}"), 0)))
+
+
+def _run_substrings(max_digits: Column) -> Column:
+    """Every substring of `run` a learned term could equal.
 
     A pid or trace term is all digits, so it can only occur inside a maximal
     run of digits; a token is 32 characters of 0-9a-f, so it can only occur
-    inside a run of such characters. Listing the digit substrings up to the
-    longest possible numeric term, and the 32-character windows of hex runs,
+    inside a run of such characters. Listing a digit run's substrings up to
+    the longest possible numeric term, and a hex run's 32-character windows,
     turns substring matching into an exact equality join.
     """
-    c = F.col("line")
-    digit_runs = F.regexp_extract_all(c, F.lit(r"[0-9]+"), 0)
-    hex_runs = F.regexp_extract_all(c, F.lit(r"[0-9a-f]{32,}"), 0)
+    r = F.col("run")
     no_ints = F.array().cast("array<int>")
-    digit_subs = F.flatten(F.transform(digit_runs, lambda r: F.flatten(F.transform(
-        F.when(F.least(F.length(r), max_digits) >= 1,
-               F.sequence(F.lit(1), F.least(F.length(r), max_digits))).otherwise(no_ints),
-        lambda n: F.transform(F.sequence(F.lit(1), F.length(r) - n + 1), lambda i: F.substring(r, i, n))))))
-    windows = F.flatten(F.transform(hex_runs, lambda r: F.transform(
-        F.sequence(F.lit(1), F.length(r) - 31), lambda i: F.substring(r, i, 32))))
+    is_digits = r.rlike("^[0-9]+$")
+    upto = F.least(F.length(r), max_digits)
+    digit_subs = F.flatten(F.transform(
+        F.when(is_digits & (upto >= 1), F.sequence(F.lit(1), upto)).otherwise(no_ints),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(r) - n + 1), lambda i: F.substring(r, i, n))))
+    windows = F.transform(
+        F.when(F.length(r) >= 32, F.sequence(F.lit(1), F.length(r) - 31)).otherwise(no_ints),
+        lambda i: F.substring(r, i, 32))
     return F.array_distinct(F.concat(digit_subs, windows))
 
 
@@ -264,8 +271,12 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
     possible = taught.select("term").distinct()
     longest = (taught.where(F.col("term").rlike("^[0-9]+$"))
                .select(F.coalesce(F.max(F.length("term")), F.lit(0))).scalar())
-    cands = lines.withColumn("k", longest).select("file", "line_no", F.explode(_candidates(F.col("k"))).alias("term"))
-    cands, _ = materialize(cands.join(possible, "term", "left_semi"), "trace-candidates")
+    runs = lines.select("file", "line_no", F.explode(_runs()).alias("run"))
+    run_terms = (runs.select("run").distinct().withColumn("k", longest)
+                 .select("run", F.explode(_run_substrings(F.col("k"))).alias("term"))
+                 .join(possible, "term", "left_semi"))
+    cands = runs.join(run_terms, "run", "inner").select("file", "line_no", "term").distinct()
+    cands, _ = materialize(cands, "trace-candidates")
     kept, kept_path = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
     size = kept.count()
     for _ in range(max_rounds):
