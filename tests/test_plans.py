@@ -35,7 +35,36 @@ def test_date_filters_and_projection_reach_the_scan(spark, data_root):
     assert scan and all("due_date" not in line for line in scan)
 
 
-def test_one_marc_parse_per_plan(spark, data_root):
-    df = snapshot.bibs_feed(spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_xml") <= 1 or plan.count("xmltostructs") <= 1
+@pytest.mark.parametrize("job", [snapshot.bibs_feed, collection.collection_bibs, collection.collection_holds,
+                                 catalogue.record_fields_snapshot, catalogue.record_titles],
+                         ids=lambda j: j.__name__)
+def test_one_marc_parse_per_plan(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml(") == 1
+
+
+def test_rank_limit_applies_before_the_shuffle(spark, data_root):
+    df = catalogue.newest_titles(spark, f"{data_root}/sf0.001", n=3, per_location=True)
+    assert "WindowGroupLimit" in _plan(df)
+    rows = df.collect()
+    per_location = {}
+    for r in rows:
+        per_location.setdefault(r.location, []).append(r.rank)
+    assert per_location and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3
+                                for v in per_location.values())
+
+
+@pytest.mark.parametrize("job", [snapshot.items_feed, snapshot.holds_feed, lending.weekly_lending,
+                                 acquisitions.hold_copy_ratio, monitoring.service_health],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, data_root, job):
+    location = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(tuple, job(spark, location).collect()), key=str)
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = sorted(map(tuple, job(spark, location).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == seven
