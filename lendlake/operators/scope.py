@@ -66,12 +66,6 @@ def unit_ancestors(t: LibraryTables) -> DataFrame:
                          _walk(F.col("parent"), F.col("u.id"), F.size("parent")).alias("ancestors"))
 
 
-def org_descendants(t: LibraryTables, roots: DataFrame) -> DataFrame:
-    """Each unit in `roots` (column `id`) plus every unit below it, as (root, id)."""
-    up = unit_ancestors(t).select("id", F.explode("ancestors").alias("root"))
-    return up.join(F.broadcast(roots.select(F.col("id").alias("root"))), "root", "inner").select("root", "id")
-
-
 def _root_test(match: str, names: list[str]):
     if match == "exact":
         return lambda u: u["shortname"].isin(names)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import hour_start, minute_start
 from lendlake.sinks.paths import fresh_dir, materialize, remove_own_folder
-from lendlake.sources.logs import TRACE_PATTERN, distinct_lines, parse_lines, syslog_lines
+from lendlake.sources.logs import distinct_lines, parse_lines, syslog_lines
 from lendlake.sources.tables import read_tables
 
 EVENT_COLUMNS = ["file", "line_no", "ts", "host", "service", "level", "pid", "trace", "message", "line"]

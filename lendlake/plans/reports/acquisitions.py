@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import DEFAULT_RANGE, on_days
 from lendlake.operators.holdings import live_loans
 from lendlake.operators.holds import hold_copy_ratio as _hold_copy_ratio
-from lendlake.plans.reports.common import DEFAULT_LABELS, LIVE_LOANS_SQL, NVL_TREE_SQL, count_by, known_unit
+from lendlake.plans.reports.common import DEFAULT_LABELS, LIVE_LOANS_SQL, NVL_TREE_SQL, known_unit
 from lendlake.sources.tables import read_tables
 
 BIB_DETAIL = ["item_lang", "author", "title", "isbn", "publisher", "pubdate"]
@@ -135,14 +135,19 @@ GROUP BY b.title, b.author, r.hold_copy_ratio
 
 
 def popular_holds_v2(spark: SparkSession, location: str, min_ratio=3) -> DataFrame:
-    """Alerted titles grouped by (title, author, ratio), counted per call number of the bib."""
+    """Alerted titles grouped by (title, author, ratio), counted per call number of the bib.
+
+    Call numbers attach through the bib row, so a bib missing from the
+    catalogue, or one without call numbers, counts once with NULL title and
+    author.
+    """
     t, r = _alerts(spark, location, min_ratio)
-    b = t.bib_records.select("id", "title", "author")
+    b = t.bib_records.select("id", "title", "author", F.lit(True).alias("known"))
     per_bib_cn = t.call_numbers.groupBy(F.col("record").alias("id")).agg(F.count(F.lit(1)).alias("n_cn"))
     out = r.join(b, "id", "left").join(per_bib_cn, "id", "left")
-    has_cn = F.col("n_cn").isNotNull()
+    has_cn = F.col("known").isNotNull() & F.col("n_cn").isNotNull()
     out = out.select(F.when(has_cn, F.col("title")).alias("title"), F.when(has_cn, F.col("author")).alias("author"),
-                     "hold_copy_ratio", F.coalesce(F.col("n_cn"), F.lit(1)).alias("n"))
+                     "hold_copy_ratio", F.when(has_cn, F.col("n_cn")).otherwise(F.lit(1)).alias("n"))
     return out.groupBy("title", "author", "hold_copy_ratio").agg(F.sum("n").cast("bigint").alias("row_count")).select(
         "title", "author", "row_count", "hold_copy_ratio")
 
