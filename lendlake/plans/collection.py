@@ -94,6 +94,29 @@ GROUP BY c.id, c.legacy_circ_count
 """
 
 
+def usage_per_copy(t: LibraryTables) -> DataFrame:
+    """(copy_id, last_use_lib, last_use_date, loan_checkouts, renewals) in one pass over the loans.
+
+    The item records need both the latest live use and the lifetime counts;
+    computing them in one aggregation reads the loans table once. Latest use
+    only considers live loans at known units, by start time then loan id.
+    """
+    flags = [F.col(c) for c in ("phone_renewal", "desk_renewal", "opac_renewal")]
+    checkout = flags[0].eqNullSafe(False) & flags[1].eqNullSafe(False) & flags[2].eqNullSafe(False)
+    renewal = flags[0].eqNullSafe(True) | flags[1].eqNullSafe(True) | flags[2].eqNullSafe(True)
+    loans = loans_any(t, None, ["target_copy", "circ_lib", "xact_start", "aged", "phone_renewal", "desk_renewal",
+                                "opac_renewal"])
+    known = F.broadcast(t.org_units.select(F.col("id").alias("circ_lib"), "shortname"))
+    loans = loans.join(known, "circ_lib", "left")
+    use = ~F.col("aged") & F.col("shortname").isNotNull()
+    per = loans.groupBy(F.col("target_copy").alias("copy_id")).agg(
+        F.count_if(checkout).alias("loan_checkouts"), F.count_if(renewal).alias("renewals"),
+        F.max_by(F.when(use, F.struct("shortname", "xact_start")),
+                 F.when(use, F.struct("xact_start", "id"))).alias("l"))
+    return per.select("copy_id", F.col("l.shortname").alias("last_use_lib"),
+                      F.to_date("l.xact_start").alias("last_use_date"), "loan_checkouts", "renewals")
+
+
 def _scope(t: LibraryTables, org) -> DataFrame:
     return org_scope(t, org, "insensitive")
 
@@ -105,7 +128,7 @@ def item_rows(t: LibraryTables, code=DEFAULT_CODE, org=DEFAULT_ORG, as_of=DEFAUL
     c = t.copies.where(~F.col("deleted")).join(
         F.broadcast(scope.select(F.col("id").alias("circ_lib"))), "circ_lib", "left_semi")
     c = c.select(F.col("id").alias("copy_id"), "call_number", "circ_lib", "barcode", "status", "create_date",
-                 "floating", "location_name", "notes", "price")
+                 "floating", "location_name", "notes", "price", "legacy_circ_count")
     marker_lc = marker.lower()
     notes = F.filter("notes", lambda n: F.lower(n["title"]).contains(marker_lc))
     first_note = F.try_element_at(F.array_sort(F.transform(notes, lambda n: F.struct(n["id"].alias("id"), n["value"].alias("value")))),
@@ -117,11 +140,13 @@ def item_rows(t: LibraryTables, code=DEFAULT_CODE, org=DEFAULT_ORG, as_of=DEFAUL
     prices = copy_price_cents(t, c.select(F.col("copy_id").alias("id"), "call_number", "price"))
     out = (c.join(unit_names(t, "circ_lib", "library", "shortname"), "circ_lib", "left")
            .join(cn, "call_number", "left").join(labels, "call_number", "left").join(bibs, "bib_id", "left")
-           .join(last_use(t), "copy_id", "left").join(lifetime_usage(t), "copy_id", "left")
+           .join(usage_per_copy(t), "copy_id", "left")
            .join(prices.withColumnRenamed("price_cents", "price_text"), "copy_id", "left"))
     return out.select(
         "copy_id", F.lit("HOLD").alias("tag"), "bib_id", F.lit(code).alias("code"), "library", "last_use_lib",
-        "barcode", F.date_format("last_use_date", "yyyyMMdd").alias("last_use_date"), "checkouts", "renewals",
+        "barcode", F.date_format("last_use_date", "yyyyMMdd").alias("last_use_date"),
+        (F.coalesce(F.col("loan_checkouts"), F.lit(0)) + F.coalesce(F.col("legacy_circ_count"), F.lit(0)))
+        .cast("bigint").alias("checkouts"), F.coalesce(F.col("renewals"), F.lit(0)).cast("bigint").alias("renewals"),
         "status", F.date_format("create_date", "yyyyMMdd").alias("date_added"), F.col("price_text").alias("price"),
         F.when(F.col("floating") > 0, F.lit("Y")).alias("rotating_stock"), "note",
         F.lit(yyyymmdd(as_of)).alias("extract_date"), F.col("location_name").alias("collection_code"),
