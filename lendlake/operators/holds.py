@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from lendlake.sources.tables import LibraryTables
 
 
-def target_lookup(t: LibraryTables, copies: DataFrame) -> DataFrame:
+ALL_KINDS = ("T", "V", "C", "P", "MM")
+
+
+def target_lookup(t: LibraryTables, copies: DataFrame, kinds=ALL_KINDS) -> DataFrame:
     """(kind, key, biblio_id) for every way a hold can name a bib, given the usable copies.
 
     T: a bib with a usable copy on one of its call numbers. V: a call number
     with a usable copy, to its record. C: a usable copy, to its call number's
     record. P: a part, to the lowest record among usable copies holding it.
-    MM: a work group, to its lowest-id bib (in scope or not).
+    MM: a work group, to its lowest-id bib (in scope or not). `kinds` limits
+    the lookup to the kinds a caller's holds can use.
     """
     cn = t.call_numbers.select(F.col("id").alias("call_number"), "record")
     cc = copies.select(F.col("id").alias("copy_id"), "call_number", "parts").join(cn, "call_number", "inner")
@@ -36,7 +40,12 @@ def target_lookup(t: LibraryTables, copies: DataFrame) -> DataFrame:
                .agg(F.min("record").alias("biblio_id")).select(F.lit("P").alias("kind"), "key", "biblio_id"))
     by_group = (t.bib_records.where(F.col("metarecord").isNotNull()).groupBy(F.col("metarecord").alias("key"))
                 .agg(F.min("id").alias("biblio_id")).select(F.lit("MM").alias("kind"), "key", "biblio_id"))
-    return by_bib.unionByName(by_volume).unionByName(by_copy).unionByName(by_part).unionByName(by_group)
+    parts = {"T": by_bib, "V": by_volume, "C": by_copy, "P": by_part, "MM": by_group}
+    chosen = [parts[k] for k in kinds]
+    out = chosen[0]
+    for part in chosen[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def hold_kind() -> Column:

@@ -261,7 +261,7 @@ def _metarecord_pairs(t: LibraryTables, holds: DataFrame, copies: DataFrame) ->
     """Distinct (metarecord, biblio_id) for every bib of each work group with a resolved M hold."""
     m = holds.where(F.col("hold_type") == "M").select("hold_type", "target", "current_copy")
     keyed = m.withColumn("kind", hold_kind()).withColumn("key", hold_key())
-    resolved = keyed.join(target_lookup(t, copies), ["kind", "key"], "left_semi").select(
+    resolved = keyed.join(target_lookup(t, copies, ("C", "MM")), ["kind", "key"], "left_semi").select(
         F.col("target").alias("metarecord")).distinct()
     bibs = t.bib_records.select("metarecord", F.col("id").alias("biblio_id"))
     return bibs.join(resolved, "metarecord", "left_semi").select("metarecord", "biblio_id").distinct()
