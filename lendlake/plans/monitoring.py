@@ -341,7 +341,7 @@ FROM trigger_events
 """
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of what the jobs return
 
 # Distinct syslog-layout lines with their own time and host.
 SYSLOG_LINES_SQL = r"""(SELECT * FROM (

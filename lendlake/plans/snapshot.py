@@ -391,7 +391,7 @@ def bib_feed_refresh(spark: SparkSession, location: str, previous_path: str | No
     return spark.read.parquet(target)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of what the jobs return
 # DuckDB statements over the same tables, written in the literal shape of each
 # definition (default tree NVL, run date 2024-06-15, no exclusions).
 
