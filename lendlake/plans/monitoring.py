@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import hour_start, minute_start
-from lendlake.sinks.paths import fresh_dir, materialize, remove_own_folder
+from lendlake.sinks.paths import fresh_dir, materialize
 from lendlake.sources.logs import distinct_lines, parse_lines, syslog_lines
 from lendlake.sources.tables import read_tables
 
@@ -247,6 +247,13 @@ def _run_substrings(max_digits: Column) -> Column:
     return F.array_distinct(F.concat(digit_subs, windows))
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = False, follow_pid: bool = True,
                 follow_auth: bool = True, follow_trace: bool = True, max_rounds: int = 1000) -> DataFrame:
     """Lines matching `search`, and transitively lines sharing a term learned from an earlier kept line.
@@ -257,8 +264,9 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
     become active for later lines only. It is computed as a fixpoint: each
     round learns every term's earliest kept position, then keeps the lines
     holding a term learned before them, until the kept set stops growing.
-    Each round's kept set is written once to the checkpoint folder, so
-    lineage stays one round deep; superseded rounds are removed.
+    Each round writes its new terms and new lines once to the checkpoint
+    folder; the kept set and the learned terms are unions of those tables,
+    so lineage stays one round deep.
     """
     spark = logs.sparkSession
     lines, _ = materialize(distinct_lines(logs).select("file", "line_no", "line"), "trace-lines")
@@ -277,20 +285,24 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
                  .join(possible, "term", "left_semi"))
     cands = runs.join(run_terms, "run", "inner").select("file", "line_no", "term").distinct()
     cands, _ = materialize(cands, "trace-candidates")
-    kept, kept_path = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
-    size = kept.count()
+    fresh, _ = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
+    kept_parts = [fresh]
+    changed_parts: list[DataFrame] = []
     for _ in range(max_rounds):
-        terms = (taught.join(kept, ["file", "line_no"], "left_semi")
-                 .groupBy("term").agg(F.min(pos).alias("since")))
-        reached = (cands.join(terms, "term", "inner").where(pos > F.col("since"))
-                   .select("file", "line_no"))
-        grown, grown_path = materialize(kept.unionByName(reached).distinct(), "trace-kept")
-        new_size = grown.count()
-        remove_own_folder(spark, kept_path)
-        kept, kept_path = grown, grown_path
-        if new_size == size:
-            return lines.join(kept, ["file", "line_no"], "left_semi")
-        size = new_size
+        taught_now = (taught.join(fresh, ["file", "line_no"], "left_semi")
+                      .groupBy("term").agg(F.min(pos).alias("since_now")))
+        if changed_parts:
+            learned = _union(changed_parts).groupBy("term").agg(F.min("since").alias("since"))
+            taught_now = (taught_now.join(learned, "term", "left")
+                          .where(F.col("since").isNull() | (F.col("since_now") < F.col("since"))))
+        changed, _ = materialize(taught_now.select("term", F.col("since_now").alias("since")), "trace-terms")
+        changed_parts.append(changed)
+        reached = (cands.join(changed, "term", "inner").where(pos > F.col("since"))
+                   .select("file", "line_no").distinct().join(_union(kept_parts), ["file", "line_no"], "left_anti"))
+        fresh, _ = materialize(reached, "trace-kept")
+        if fresh.isEmpty():
+            return lines.join(_union(kept_parts), ["file", "line_no"], "left_semi")
+        kept_parts.append(fresh)
     raise RuntimeError(f"trace did not converge within {max_rounds} rounds")
 
 
