@@ -60,9 +60,3 @@ def materialize(df, tag: str):
     df.write.parquet(path)
     return spark.read.parquet(path), path
 
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never one that came from an argument or setting)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
