@@ -41,12 +41,14 @@ def log_ingest(spark: SparkSession, location: str, output_path: str | None = Non
     """Parse raw service log lines into typed events, written partitioned by day.
 
     Events go to `<output>/events` partitioned by `day`, unparsable lines to
-    `<output>/quarantine`; the written events are returned.
+    `<output>/quarantine`; the written events are returned. Each task writes
+    one file per day it holds (sorted within the task, no shuffle), so a busy
+    day is spread over many tasks rather than funnelled into one.
     """
     t = read_tables(spark, location)
     events, quarantine = ingest_logs(t.service_logs)
     target = output_path or fresh_dir(spark, "log_ingest")
-    (events.withColumn("day", F.to_date("ts")).repartition("day")
+    (events.withColumn("day", F.to_date("ts")).sortWithinPartitions("day")
      .write.mode("overwrite").partitionBy("day").parquet(f"{target}/events"))
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/events").select(*EVENT_COLUMNS)
