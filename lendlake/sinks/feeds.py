@@ -1,9 +1,10 @@
 """Feed file formats: the two CSV dialects, tagged lines, and single-file assembly.
 
 Rows are formatted into text lines by Spark expressions and written in
-parallel as part files: hash-partitioned on the row key and sorted within
-each part, so that a rerun writes the same bytes without a second pass to
-sample range bounds. The
+parallel as part files: hash-partitioned on the row key and line (so one
+busy key, such as a much-lent copy's transactions, still spreads) and sorted
+within each part, so that a rerun writes the same bytes without a second pass
+to sample range bounds. The
 parts are then streamed, in order and without passing through Python, into
 the one named file a recipient expects, behind an optional header and
 trailer. Gzip files are assembled from gzip members, which concatenate into
@@ -114,7 +115,7 @@ class FeedFile:
         """Write one section (at a reserved place, or the next one); returns its line count."""
         path = path or self.reserve()
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = (lines.repartition(parts, "_k0")
+        ordered = (lines.repartition(parts, "_k0", "value")
                    .sortWithinPartitions(F.col("_k0").asc_nulls_first(), F.col("value")).select("value"))
         writer = ordered.write.mode("errorifexists").option("lineSep", self.line_sep)
         if self.gz:
