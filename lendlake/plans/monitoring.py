@@ -257,7 +257,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = False, follow_pid: bool = True,
-                follow_auth: bool = True, follow_trace: bool = True, max_rounds: int = 1000) -> DataFrame:
+                follow_auth: bool = True, follow_trace: bool = True, max_rounds: int = 1000,
+                whole_tokens: bool = False) -> DataFrame:
     """Lines matching `search`, and transitively lines sharing a term learned from an earlier kept line.
 
     The result equals one sequential pass over the lines ordered by file
@@ -282,9 +283,12 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
     longest = (taught.where(F.col("term").rlike("^[0-9]+$"))
                .select(F.coalesce(F.max(F.length("term")), F.lit(0))).scalar())
     runs = lines.select("file", "line_no", F.explode(_runs()).alias("run"))
-    run_terms = (runs.select("run").distinct().withColumn("k", longest)
-                 .select("run", F.explode(_run_substrings(F.col("k"))).alias("term"))
-                 .join(possible, "term", "left_semi"))
+    if whole_tokens:
+        run_terms = runs.select("run", F.col("run").alias("term")).distinct().join(possible, "term", "left_semi")
+    else:
+        run_terms = (runs.select("run").distinct().withColumn("k", longest)
+                     .select("run", F.explode(_run_substrings(F.col("k"))).alias("term"))
+                     .join(possible, "term", "left_semi"))
     cands = runs.join(run_terms, "run", "inner").select("file", "line_no", "term").distinct()
     cands, _ = materialize(cands, "trace-candidates")
     fresh, _ = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
@@ -309,10 +313,11 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
 
 
 def trace_logs(spark: SparkSession, location: str, search: str = "authtoken=", errors: bool = False,
-               follow_pid: bool = True, follow_auth: bool = True, follow_trace: bool = True) -> DataFrame:
+               follow_pid: bool = True, follow_auth: bool = True, follow_trace: bool = True,
+               whole_tokens: bool = False) -> DataFrame:
     """Follow requests through the service logs; one row per kept line: (file, line_no, line)."""
     return trace_lines(read_tables(spark, location).service_logs, search, errors, follow_pid, follow_auth,
-                       follow_trace)
+                       follow_trace, whole_tokens=whole_tokens)
 
 
 # ---------------------------------------------------------------- notification events

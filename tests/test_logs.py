@@ -53,6 +53,8 @@ def test_learned_terms_apply_to_later_lines_only_and_match_as_substrings(spark):
     ]
     got = monitoring.trace_lines(_logs(spark, lines), search="find me").select("file", "line_no").collect()
     assert sorted(tuple(r) for r in got) == [("a.log", 2), ("a.log", 3), ("a.log", 4)]
+    whole = monitoring.trace_lines(_logs(spark, lines), search="find me", whole_tokens=True).collect()
+    assert sorted((r.file, r.line_no) for r in whole) == [("a.log", 2), ("a.log", 4)]
 
 
 def test_parse_layouts_and_quarantine(spark):
