@@ -64,22 +64,43 @@ def snapshot_export(spark: SparkSession, location: str, out_dir: str | None = No
     if unknown:
         raise ValueError(f"unknown snapshot files: {sorted(unknown)}")
     out_dir = out_dir or fresh_dir(spark, "snapshot")
-    kw = {"org": org, "exclude_mods": exclude_mods}
-    builders = {
-        "Items": lambda: snapshot.items_feed(spark, location, as_of=as_of, **kw),
-        "Circs": lambda: snapshot.transactions_feed(spark, location, as_of=as_of, **kw),
-        "Holds": lambda: snapshot.holds_feed(spark, location, as_of=as_of, **kw).select(
-            "biblio_id", "hold_count", "holds_branch"),
-        "Metarecords": lambda: snapshot.metarecords_feed(spark, location, as_of=as_of, **kw),
-        "Orders": lambda: snapshot.orders_feed(spark, location, org=org),
-        "Bibs": lambda: snapshot.bibs_feed(spark, location, **kw),
-    }
-    frames = {}
-    for kind in files:
-        df = builders[kind]()
-        header = HOLDS_HEADER if kind == "Orders" else ",".join(df.columns)
-        frames[kind] = (df, header)
-    return _write_snapshot_files(spark, out_dir, frames, yyyymmdd(as_of))
+    t, base = _shared_copies(spark, location, org, exclude_mods)
+    try:
+        builders = {
+            "Items": lambda: snapshot._items(t, org, as_of, exclude_mods),
+            "Circs": lambda: snapshot._transactions(t, org, as_of, exclude_mods),
+            "Holds": lambda: snapshot.hold_rows(t, org, as_of, exclude_mods).select(
+                "biblio_id", "hold_count", "holds_branch"),
+            "Metarecords": lambda: snapshot.metarecord_rows(t, org, as_of, exclude_mods),
+            "Orders": lambda: snapshot._orders(t, org),
+            "Bibs": lambda: snapshot.bib_rows(t, org, exclude_mods),
+        }
+        frames = {}
+        for kind in files:
+            df = builders[kind]()
+            header = HOLDS_HEADER if kind == "Orders" else ",".join(df.columns)
+            frames[kind] = (df, header)
+        return _write_snapshot_files(spark, out_dir, frames, yyyymmdd(as_of))
+    finally:
+        base.unpersist()
+
+
+def _shared_copies(spark: SparkSession, location: str, org: str, exclude_mods):
+    """A table bundle whose copies are the scope's eligible copies (any date, deleted kept), persisted once.
+
+    Every snapshot file starts from those copies with further filters, so
+    the copies table is scanned and scoped once per export instead of once
+    per file; re-applying the eligibility filters to the subset is exact.
+    """
+    from pyspark import StorageLevel
+
+    from lendlake.operators.holdings import eligible_copies
+    from lendlake.operators.scope import org_scope
+
+    t = read_tables(spark, location)
+    base = eligible_copies(t, org_scope(t, org), exclude_mods, None, keep_deleted=True).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    return t.with_table("copies", base), base
 
 
 def snapshot_history_export(spark: SparkSession, location: str, out_dir: str | None = None, org: str = "NVL",
@@ -87,18 +108,22 @@ def snapshot_history_export(spark: SparkSession, location: str, out_dir: str | N
     """Write the all-time snapshot files for a new recipient; one manifest row per file."""
     _check_org(spark, location, [org], "insensitive")
     out_dir = out_dir or fresh_dir(spark, "snapshot_history")
-    kw = {"org": org, "exclude_mods": exclude_mods}
-    frames = {}
-    for kind, df in [
-        ("Items", snapshot.items_history(spark, location, **kw)),
-        ("Circs", snapshot.transactions_history(spark, location, **kw)),
-        ("Holds", snapshot.holds_history(spark, location, **kw).select("biblio_id", "hold_count", "holds_branch")),
-        ("Metarecords", snapshot.metarecords_history(spark, location, **kw)),
-        ("Orders", snapshot.orders_feed(spark, location, org=org)),
-        ("Bibs", snapshot.bibs_feed(spark, location, **kw)),
-    ]:
-        frames[kind] = (df, HOLDS_HEADER if kind == "Orders" else ",".join(df.columns))
-    return _write_snapshot_files(spark, out_dir, frames, "all_time")
+    t, base = _shared_copies(spark, location, org, exclude_mods)
+    try:
+        holds, copies = snapshot._history_holds(t, org, exclude_mods)
+        frames = {}
+        for kind, df in [
+            ("Items", snapshot._items(t, org, None, exclude_mods)),
+            ("Circs", snapshot._transactions(t, org, None, exclude_mods)),
+            ("Holds", snapshot._hold_counts(t, holds, copies).select("biblio_id", "hold_count", "holds_branch")),
+            ("Metarecords", snapshot._metarecord_pairs(t, holds, copies)),
+            ("Orders", snapshot._orders(t, org)),
+            ("Bibs", snapshot.bib_rows(t, org, exclude_mods)),
+        ]:
+            frames[kind] = (df, HOLDS_HEADER if kind == "Orders" else ",".join(df.columns))
+        return _write_snapshot_files(spark, out_dir, frames, "all_time")
+    finally:
+        base.unpersist()
 
 
 def lending_export(spark: SparkSession, location: str, out_dir: str | None = None, roots: str = "RDG",

@@ -267,22 +267,31 @@ def _metarecord_pairs(t: LibraryTables, holds: DataFrame, copies: DataFrame) ->
     return bibs.join(resolved, "metarecord", "left_semi").select("metarecord", "biblio_id").distinct()
 
 
+def _open_holds_and_copies(t: LibraryTables, org, as_of, exclude_mods):
+    scope = _scope(t, org)
+    return open_holds(t, scope, as_of), eligible_copies(t, scope, exclude_mods, as_of, keep_deleted=True)
+
+
+def hold_rows(t: LibraryTables, org=DEFAULT_ORG, as_of=DEFAULT_RUN_DATE, exclude_mods=None) -> DataFrame:
+    """Rows of the holds file for a table bundle."""
+    return _hold_counts(t, *_open_holds_and_copies(t, org, as_of, exclude_mods))
+
+
+def metarecord_rows(t: LibraryTables, org=DEFAULT_ORG, as_of=DEFAULT_RUN_DATE, exclude_mods=None) -> DataFrame:
+    """Rows of the metarecords file for a table bundle."""
+    return _metarecord_pairs(t, *_open_holds_and_copies(t, org, as_of, exclude_mods))
+
+
 def holds_feed(spark: SparkSession, location: str, org=DEFAULT_ORG, as_of=DEFAULT_RUN_DATE,
                exclude_mods=None) -> DataFrame:
     """The snapshot holds file: waiting holds counted by bib, hold type and pickup branch."""
-    t = read_tables(spark, location)
-    scope = _scope(t, org)
-    copies = eligible_copies(t, scope, exclude_mods, as_of, keep_deleted=True)
-    return _hold_counts(t, open_holds(t, scope, as_of), copies)
+    return hold_rows(read_tables(spark, location), org, as_of, exclude_mods)
 
 
 def metarecords_feed(spark: SparkSession, location: str, org=DEFAULT_ORG, as_of=DEFAULT_RUN_DATE,
                      exclude_mods=None) -> DataFrame:
     """The snapshot metarecords file: every bib of each work group with a resolved metarecord hold."""
-    t = read_tables(spark, location)
-    scope = _scope(t, org)
-    copies = eligible_copies(t, scope, exclude_mods, as_of, keep_deleted=True)
-    return _metarecord_pairs(t, open_holds(t, scope, as_of), copies)
+    return metarecord_rows(read_tables(spark, location), org, as_of, exclude_mods)
 
 
 def _history_holds(t: LibraryTables, org, exclude_mods):

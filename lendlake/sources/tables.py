@@ -98,6 +98,13 @@ class LibraryTables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_table(self, name: str, df: DataFrame) -> "LibraryTables":
+        """A bundle over the same location with one table replaced (for example by a persisted subset)."""
+        other = LibraryTables(self.spark, self.location)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k in SCHEMAS})
+        other.__dict__[name] = df
+        return other
+
     @cached_property
     def org_units(self) -> DataFrame:
         return read_table(self.spark, self.location, "org_units")
