@@ -208,7 +208,8 @@ def hold_rows(t: LibraryTables, org=DEFAULT_ORG) -> DataFrame:
     parsed = marc.parse_records(bibs.select("id", "marc", "isbn", "author", "pubdate"))
     f = F.col("fields")
     details = parsed.select(F.col("id").alias("bib_id"), F.array_join("isbn", ";").alias("isbns"), "author",
-                            "pubdate", *[c for c in marc.collection_columns(f)][4:6], marc.title_columns(f)[1])
+                            "pubdate", *marc.collection_columns(f), *marc.title_columns(f)).select(
+        "bib_id", "isbns", "author", "pubdate", "series", "volume", "title_collection")
     cn = t.call_numbers.select(F.col("id").alias("call_number"), F.col("record").alias("bib_id"))
     copies = t.copies.join(F.broadcast(scope.select(F.col("id").alias("circ_lib"))), "circ_lib", "left_semi")
     fmt = (copies.select("id", "call_number", "circ_modifier").join(cn, "call_number", "inner")
