@@ -7,6 +7,7 @@ import pytest
 
 from lendlake.operators.holds import hold_copy_ratio
 from lendlake.plans import lending, shared, snapshot
+from lendlake.plans.reports import acquisitions
 from lendlake.sources.tables import read_tables
 from tests.helpers import write_tables
 
@@ -151,3 +152,22 @@ def test_hold_ratio_uses_a_tenth_when_no_copy_is_holdable(spark, consortium):
     assert rows[50].hold_count == 1 and rows[50].copy_count == 7 and rows[50].hold_copy_ratio == round(1 / 7, 6)
     assert rows[60].hold_count == 1 and rows[60].copy_count == 0
     assert decimal.Decimal(str(rows[60].hold_copy_ratio)) == decimal.Decimal("10.0")
+
+
+def test_popular_holds_count_a_missing_bib_once(spark, scratch_dir):
+    copies = [_copy(1, call_number=102), _copy(2, call_number=103)]
+    holds = [{"id": i, "hold_type": "T", "target": 70, "pickup_lib": 3, "request_lib": 3, "requestor": 7,
+              "request_time": D(2024, 1, 1), "frozen": False} for i in (1, 2, 3)]
+    call_numbers = [{"id": 102, "record": 70, "owning_lib": 3, "label": "650", "deleted": False,
+                     "edit_date": D(2020, 1, 1)},
+                    {"id": 103, "record": 70, "owning_lib": 3, "label": "651", "deleted": False,
+                     "edit_date": D(2020, 1, 1)}]
+    location = write_tables(spark, scratch_dir, org_units=UNITS, copies=copies, holds=holds,
+                            call_numbers=call_numbers)
+    # bib 70 has two call numbers but no catalogue row: the template joins call numbers through the bib
+    v2 = [tuple(r) for r in acquisitions.popular_holds_v2(spark, location).collect()]
+    assert v2 == []
+    ratio = {r.id: r.hold_copy_ratio for r in acquisitions.hold_copy_ratio(spark, location).collect()}
+    assert ratio == {70: 1.5}
+    loose = [tuple(r) for r in acquisitions.popular_holds_v2(spark, location, min_ratio=1).collect()]
+    assert loose == [(None, None, 1, 1.5)]
