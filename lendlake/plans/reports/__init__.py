@@ -1,0 +1 @@
+"""The 57 operational reports, one module per folder."""

@@ -1,0 +1 @@
+"""Feed file formats and output locations."""
