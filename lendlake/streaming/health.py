@@ -76,7 +76,7 @@ ALERT_PARTIAL_SCHEMA = "minute timestamp_ntz, null_calls bigint, disconnects big
 
 def stream_service_health(spark: SparkSession, location: str, checkpoint: str | None = None,
                           state_path: str | None = None, source: str | None = None,
-                          late_delay: str = "7 days") -> DataFrame:
+                          late_delay: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Service health kept current as log rows arrive; returns the result after consuming what is available.
 
     `source` defaults to the `service_logs` table under `location`. Pass the
@@ -86,7 +86,7 @@ def stream_service_health(spark: SparkSession, location: str, checkpoint: str |
     checkpoint = checkpoint or f"{base}/checkpoint"
     state_path = state_path or f"{base}/state"
     source = source or f"{location.rstrip('/')}/service_logs.parquet"
-    _run(log_stream(spark, source, late_delay), health_partials, state_path, checkpoint)
+    _run(log_stream(spark, source, late_delay, max_files_per_trigger), health_partials, state_path, checkpoint)
     return merge_health(_partials(spark, state_path, HEALTH_PARTIAL_SCHEMA))
 
 
@@ -107,13 +107,13 @@ def error_alerts_from(partials: DataFrame, minutes: int = 5, null_warn: int = 5,
 
 def stream_error_alerts(spark: SparkSession, location: str, checkpoint: str | None = None,
                         state_path: str | None = None, source: str | None = None, minutes: int = 5,
-                        late_delay: str = "7 days") -> DataFrame:
+                        late_delay: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Gateway NULL and disconnect alerts kept current as log rows arrive."""
     base = fresh_dir(spark, "stream_error_alerts")
     checkpoint = checkpoint or f"{base}/checkpoint"
     state_path = state_path or f"{base}/state"
     source = source or f"{location.rstrip('/')}/service_logs.parquet"
-    _run(log_stream(spark, source, late_delay), alert_partials, state_path, checkpoint)
+    _run(log_stream(spark, source, late_delay, max_files_per_trigger), alert_partials, state_path, checkpoint)
     return error_alerts_from(_partials(spark, state_path, ALERT_PARTIAL_SCHEMA), minutes)
 
 

@@ -27,5 +27,5 @@ def test_restart_neither_loses_nor_double_counts(spark, data_root, scratch_dir):
     assert first.count() > 0
     # the second delivery repeats some already-counted rows, as re-sent log files do
     logs.where(~early).unionByName(logs.where(early).limit(40)).write.parquet(f"{source}/part=2")
-    again = health.stream_service_health(spark, location, checkpoint, state, source)
+    again = health.stream_service_health(spark, location, checkpoint, state, source, max_files_per_trigger=1)
     assert set(again.collect()) == set(monitoring.service_health(spark, location).collect())
