@@ -143,3 +143,12 @@ def test_org_scope_matching(spark, data_root):
     assert both == ids(shared.org_scope(spark, location, ["NVL"]))
     holding = shared.org_scope(spark, location, ["RDG"], match="exact", holding_only=True).collect()
     assert holding and all(r.shortname != "RDG" for r in holding)
+
+
+def test_lending_export_writes_every_root(spark, data_root, scratch_dir):
+    location = f"{data_root}/sf0.001"
+    manifest = dict(exports.lending_export(spark, location, scratch_dir, roots="RDG, LKS", as_of="2024-03-01").collect())
+    assert set(manifest) == {f"{kind}_{root}_03012024.csv" for kind in ("BRANCHDATA", "LENDINGDATA")
+                             for root in ("RDG", "LKS")}
+    lks = open(f"{scratch_dir}/BRANCHDATA_LKS_03012024.csv", "rb").read().split(b"\r\n")
+    assert lks[0].startswith(b"System_Code,") and all(line.startswith(b"LKS,") for line in lks[1:-1])
