@@ -72,6 +72,10 @@ def test_exports_reject_unknown_org_before_writing(spark, data_root, scratch_dir
         exports.snapshot_export(spark, location, f"{scratch_dir}/snap", org="NOPE")
     with pytest.raises(ValueError):
         exports.lending_export(spark, location, f"{scratch_dir}/lend", roots="RDG,rdg")
+    with pytest.raises(ValueError):
+        exports.snapshot_export(spark, location, f"{scratch_dir}/snap", as_of="2024-02-30")
+    with pytest.raises(ValueError):
+        exports.snapshot_export(spark, location, f"{scratch_dir}/snap", files=["Items", "Patrons"])
     assert not os.path.exists(f"{scratch_dir}/snap") and not os.path.exists(f"{scratch_dir}/lend")
 
 
