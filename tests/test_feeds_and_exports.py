@@ -156,3 +156,13 @@ def test_lending_export_writes_every_root(spark, data_root, scratch_dir):
                              for root in ("RDG", "LKS")}
     lks = open(f"{scratch_dir}/BRANCHDATA_LKS_03012024.csv", "rb").read().split(b"\r\n")
     assert lks[0].startswith(b"System_Code,") and all(line.startswith(b"LKS,") for line in lks[1:-1])
+
+
+def test_collection_extract_names_file_by_code_and_date(spark, data_root, scratch_dir):
+    location = f"{data_root}/sf0.001"
+    sections = dict(exports.collection_extract(spark, location, scratch_dir, code="ABC", org="rdg",
+                                               as_of="2024-01-31").collect())
+    lines = gzip.open(f"{scratch_dir}/ABC20240131.DAT.gz", "rt").read().splitlines()
+    assert lines[0] == "##HEADER##,##DAT##,##20240131##,##ABC##,,,##USA##"
+    assert lines[-1] == f"##TRAILER##,{sections['bib']},{sections['item']}"
+    assert all(",##ABC##," in line for line in lines[1:-1])
