@@ -171,3 +171,12 @@ def test_popular_holds_count_a_missing_bib_once(spark, scratch_dir):
     assert ratio == {70: 1.5}
     loose = [tuple(r) for r in acquisitions.popular_holds_v2(spark, location, min_ratio=1).collect()]
     assert loose == [(None, None, 1, 1.5)]
+
+
+def test_scope_is_exact_on_deep_trees_and_ends_on_cycles(spark, scratch_dir):
+    deep = [_unit(100 + i, 100 + i - 1 if i else None, f"D{i}") for i in range(12)]
+    cycle = [_unit(200, 201, "C0"), _unit(201, 200, "C1"), _unit(202, 201, "C2")]
+    location = write_tables(spark, scratch_dir, org_units=deep + cycle)
+    below_d3 = sorted(r.id for r in shared.org_scope(spark, location, ["d3"]).collect())
+    assert below_d3 == list(range(103, 112))
+    assert sorted(r.id for r in shared.org_scope(spark, location, ["C1"]).collect()) == [200, 201, 202]
