@@ -44,6 +44,12 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Place and hash of the first `size` bytes of every longer word."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        return longer, _ranges(self.sums, self.starts[longer], self.starts[longer] + size, _BYTE_POWERS)
 
     def offsets(self) -> np.ndarray:
         """Position of every word in its own document."""
@@ -83,10 +89,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
     """Hash of values[start:end] for every run, the same wherever the run stands."""
-    up, down = powers.upto(len(values) + 1)
+    return _ranges(_sums(values, powers), starts, ends, powers)
+
+
+def _sums(values: np.ndarray, powers: _Powers) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    np.cumsum(values * powers.upto(len(values) + 1)[0][:len(values)], out=total[1:])
+    return total
+
+
+def _ranges(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * powers.upto(len(sums))[1][starts])
 
 
 def _buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +134,9 @@ def word_slices(texts: pa.Array | pa.ChunkedArray, in_word: np.ndarray, lower: b
         after[:-1] = inside[1:]
         starts = np.flatnonzero(inside & (edge[:-1] | ~before))
         ends = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
-        yield Words(range(at, to), piece, _runs(values[piece], starts, ends, _BYTE_POWERS), starts, ends,
-                    np.searchsorted(starts, bounds, "left"))
+        sums = _sums(values[piece], _BYTE_POWERS)
+        yield Words(range(at, to), piece, _ranges(sums, starts, ends, _BYTE_POWERS), starts, ends,
+                    np.searchsorted(starts, bounds, "left"), sums)
         at = to
 
 
