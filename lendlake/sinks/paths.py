@@ -47,6 +47,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+_made: set[str] = set()
+
+
 def materialize(df, tag: str):
     """Write `df` once as Parquet under the checkpoint folder and read it back.
 
@@ -58,5 +61,15 @@ def materialize(df, tag: str):
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/lendlake-{tag}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path), path
+    _made.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Remove tables that `materialize` wrote in this process, once nothing reads them any more."""
+    for path in paths:
+        if path in _made:
+            _made.remove(path)
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
