@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.frames import read
 from lendlake.llm.linking import linked_groups
-from lendlake.sinks.paths import materialize
+from lendlake.sinks.paths import discard, materialize
 
 #: First bit and number of bits of each block of the hash; lines may differ in MOST_BITS bits.
 BLOCKS, MOST_BITS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12)), 3
@@ -78,18 +78,21 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     lines = docs.select(row.alias("row"), F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     lines = lines.select("row", "id", "at", F.lower(F.trim("line")).alias("norm"))
     lines = lines.where(F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) >= least_words - 1).withColumn("node", F.xxhash64("norm"))
-    hashed, _ = materialize(simhashes(lines), "simhashes")
+    hashed, hashed_path = materialize(simhashes(lines), "simhashes")
+    texts_paths = []
     index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node", F.col("simhash").alias("info"))
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts, _ = materialize(lines.select("node", "norm").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm")), "lines")
+        texts, path = materialize(lines.select("node", "norm").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm")), "lines")
+        texts_paths.append(path)
         both = pairs.join(texts.toDF("a", "norm_a"), "a").join(texts.toDF("b", "norm_b"), "b")
         most = F.floor(F.greatest(F.length("norm_a"), F.length("norm_b")) * (1 - similarity) + 1e-9).cast("int")
         close = F.abs(F.length("norm_a") - F.length("norm_b")) <= most
         return both.where(close).withColumn("most", most).where("levenshtein(norm_a, norm_b) <= most").select("a", "b")
 
     groups = linked_groups(index, _near, similar)
+    discard(docs.sparkSession, hashed_path, *texts_paths)
     placed = lines.select("row", "id", "at", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component", "node")
     placed, _ = materialize(placed, "placed-lines")
     firsts = placed.groupBy("grp").agg(F.min(F.struct("id", "at", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")

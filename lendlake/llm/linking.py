@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.sinks.paths import materialize
+from lendlake.sinks.paths import discard, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def components(edges: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    current, _ = materialize(arranged(edges), "edges")
+    spark = edges.sparkSession
+    current, path = materialize(arranged(edges), "edges")
     before = state(current)
     while before[0]:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -38,8 +39,9 @@ def components(edges: DataFrame) -> DataFrame:
         larger = arranged(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        current, _ = materialize(arranged(smaller.unionByName(least.withColumnRenamed("least", "b"))), "edges")
-        now = state(current)
+        current, new_path = materialize(arranged(smaller.unionByName(least.withColumnRenamed("least", "b"))), "edges")
+        discard(spark, path)
+        path, now = new_path, state(current)
         if now == before:
             break
         before = now
@@ -56,21 +58,23 @@ def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column]
     that share a bucket with another, and returns the pairs that are linked.
     """
     shared = index.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    members, _ = materialize(index.join(shared.drop("last"), "bucket"), "members")
+    members, members_path = materialize(index.join(shared.drop("last"), "bucket"), "members")
     nodes = members.select("node").distinct()
     leads = members.where("node = lead").select("bucket", F.col("info").alias("lead_info"))
     first = (members.where("node > lead").join(leads, "bucket").where(may_link(F.col("info"), F.col("lead_info")))
              .select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
-    links, _ = materialize(similar(first, nodes), "links")
+    links, links_path = materialize(similar(first, nodes), "links")
 
     known = components(links)
     own = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lead = own.where("node = lead").select("bucket", F.col("component").alias("main"))
-    own, _ = materialize(own.join(lead, "bucket"), "members")
+    own, own_path = materialize(own.join(lead, "bucket"), "members")
     apart = own.where("component != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "info", "component")])
     rest = (apart.join(own.where("node != lead"), "bucket")
             .where((F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("node_a") < F.col("node"))))
             .where(may_link(F.col("info_a"), F.col("info")))
             .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct())
-    more, _ = materialize(similar(rest, nodes), "links")
-    return components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
+    more, more_path = materialize(similar(rest, nodes), "links")
+    groups = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
+    discard(index.sparkSession, members_path, links_path, own_path, more_path)
+    return groups

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.frames import read
 from lendlake.llm.linking import linked_groups
 from lendlake.llm.wordhash import SPACED, mix, sequences, windows, word_slices
-from lendlake.sinks.paths import materialize
+from lendlake.sinks.paths import discard, materialize
 
 #: n-grams are counted in a fixed number of cells, sent in pieces; the counts only set the order of n-grams.
 CELLS, PIECES = 1 << 18, 64
@@ -123,16 +123,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id: st
         most = F.least(a["at"], b["at"]) + 1 + F.least(a["size"] - a["at"], b["size"] - b["at"]) - 1
         return (most * (100 + percent) >= percent * (a["size"] + b["size"])) & (F.least(a["size"], b["size"]) * 100 >= percent * F.greatest(a["size"], b["size"]))
 
-    written: list[DataFrame] = []
+    written: list[tuple[DataFrame, str]] = []
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         if not written:
             rows = distinct.select("node", "row").join(nodes, "node")
-            written.append(materialize(texts.select("row", "text").join(rows, "row").select("node", "text"), "texts")[0])
-        both = pairs.join(written[0].toDF("a", "text_a"), "a").join(written[0].toDF("b", "text_b"), "b")
+            written.append(materialize(texts.select("row", "text").join(rows, "row").select("node", "text"), "texts"))
+        both = pairs.join(written[0][0].toDF("a", "text_a"), "a").join(written[0][0].toDF("b", "text_b"), "b")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_links(percent, width), "a long, b long")
 
     groups = linked_groups(index, may_link, similar)
+    discard(docs.sparkSession, *(path for _, path in written))
     placed = sets.select("id", "size", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     names = placed.where("grp is not null").groupBy("grp").agg(F.min("id").alias("least"))
     return placed.join(names, "grp", "left").select(F.col("id").alias(id), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
