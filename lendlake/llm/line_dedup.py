@@ -14,36 +14,39 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.bloom import bloom_filter
 from lendlake.llm.frames import read
 from lendlake.llm.linking import linked_groups
 from lendlake.sinks.paths import discard, materialize
 
 #: First bit and number of bits of each block of the hash; lines may differ in MOST_BITS bits.
 BLOCKS, MOST_BITS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12)), 3
-#: Counters of 21 bits, three to a number: counter i of a word's hash is bit i, i + 22 or i + 44.
-_COUNTERS, _WIDTH = 22, 21
-
-
-def _lanes(bits: Column, first: int) -> Column:
-    """Bits `first`, first + 22 and first + 44, each at the start of a counter of its own."""
-    parts = [F.shiftleft(F.shiftrightunsigned(bits, first + _COUNTERS * lane).bitwiseAND(F.lit(1).cast("long")), _WIDTH * lane)
-             for lane in range(3) if first + _COUNTERS * lane < 64]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.bitwiseOR(part)
-    return out
+#: Words are counted in counters of so many bits, as many to a number as fit; longer lines need wider ones.
+COUNTERS = (8, 16, 32)
+#: Size of the filters that pick the texts to move between machines. They bound the work, not the result.
+FILTER_BITS = 1 << 22
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """SimHash of every distinct line: (node, simhash) from (node, norm). A bit is set if most words' hashes have it."""
-    words = lines.select("node", F.explode(F.split("norm", " ")).alias("word")).select("node", F.xxhash64("word").alias("bits"))
-    counted = words.groupBy("node").agg(F.count("*").alias("n"), *[F.sum(_lanes(F.col("bits"), i)).alias(f"c{i}") for i in range(_COUNTERS)])
-    bits = []
+    """SimHash of every distinct line: (node, simhash) from (node, norm, n_words). A bit is set if most words' hashes have it."""
+    lines, parts, least = lines.withColumn("line", F.monotonically_increasing_id()), [], 0
+    for width in COUNTERS:
+        most = (1 << width - 1) - 1  # the highest counter leaves the sign free
+        parts.append(_counted(lines.where(F.col("n_words").between(least, most)), width))
+        least = most + 1
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("node").agg(F.min("simhash").alias("simhash"))
+
+
+def _counted(lines: DataFrame, width: int) -> DataFrame:
+    """Bit i of the words' hashes is counted in number i % width, in its counter i // width."""
+    ones = F.lit(sum(1 << i for i in range(0, 63, width))).cast("long")
+    words = lines.select("line", "node", F.explode(F.split("norm", " ")).alias("word")).select("line", "node", F.xxhash64("word").alias("bits"))
+    sums = [F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"c{i}") for i in range(width)]
+    counted = words.groupBy("line", "node").agg(F.count("*").alias("n"), *sums)
+    mask, bits = F.lit((1 << width) - 1).cast("long"), []
     for bit in range(64):
-        lane, i = divmod(bit, _COUNTERS)
-        count = F.shiftrightunsigned(f"c{i}", _WIDTH * lane).bitwiseAND(F.lit((1 << _WIDTH) - 1).cast("long"))
+        count = F.shiftrightunsigned(f"c{bit % width}", bit // width * width).bitwiseAND(mask)
         bits.append(F.when(count * 2 > F.col("n"), F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")).otherwise(F.lit(0).cast("long")))
-    # each half is an expression of its own, short enough to be compiled
     return counted.select("node", F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("simhash"))
 
 
@@ -77,33 +80,38 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     row = F.xxhash64(F.col(id), F.col(text))
     lines = docs.select(row.alias("row"), F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     lines = lines.select("row", "id", "at", F.lower(F.trim("line")).alias("norm"))
-    lines = lines.where(F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) >= least_words - 1).withColumn("node", F.xxhash64("norm"))
-    hashed, hashed_path = materialize(simhashes(lines), "simhashes")
-    texts_paths = []
-    index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node", F.col("simhash").alias("info"))
+    n_words = F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) + 1
+    lines = lines.withColumns({"n_words": n_words, "node": F.xxhash64("norm")}).where(F.col("n_words") >= least_words)
+    hashed, hashed_path = materialize(simhashes(lines.select("node", "norm", "n_words")), "simhashes")
+    index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node")
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts, path = materialize(lines.select("node", "norm").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm")), "lines")
-        texts_paths.append(path)
+        some = lines.select("node", "norm").where(bloom_filter(wanted, FILTER_BITS)(F.col("node")))
+        texts = some.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm"))
         both = pairs.join(texts.toDF("a", "norm_a"), "a").join(texts.toDF("b", "norm_b"), "b")
         most = F.floor(F.greatest(F.length("norm_a"), F.length("norm_b")) * (1 - similarity) + 1e-9).cast("int")
         close = F.abs(F.length("norm_a") - F.length("norm_b")) <= most
-        return both.where(close).withColumn("most", most).where("levenshtein(norm_a, norm_b) <= most").select("a", "b")
+        return both.where(close).withColumn("most", most).where("levenshtein(norm_a, norm_b, most) >= 0").select("a", "b")
 
-    groups = linked_groups(index, _near, similar)
-    discard(docs.sparkSession, hashed_path, *texts_paths)
+    groups = linked_groups(index, _near, similar, hashed.withColumnRenamed("simhash", "info"))
+    discard(docs.sparkSession, hashed_path)
     placed = lines.select("row", "id", "at", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component", "node")
-    placed, _ = materialize(placed, "placed-lines")
+    placed, placed_path = materialize(placed, "placed-lines")
     firsts = placed.groupBy("grp").agg(F.min(F.struct("id", "at", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
     extra = placed.join(firsts, "grp").where(~F.struct("id", "at", "row").eqNullSafe(F.col("first")))
-    gone = extra.groupBy("row").agg(F.collect_set("at").alias("gone"))
+    gone, _ = materialize(extra.groupBy(F.col("row").alias("row_key")).agg(F.collect_set("at").alias("gone")), "repeated-lines")
+    discard(docs.sparkSession, placed_path)
+
+    # only texts that lose lines are moved to where their lines are listed
+    changes = bloom_filter(gone.select("row_key"), FILTER_BITS)(row)
+    listed = docs.where(changes).withColumn("row_key", row).join(gone, "row_key", "left").drop("row_key")
+    joined = docs.where(~changes).withColumn("gone", F.lit(None).cast("array<int>")).unionByName(listed)
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i))
-    joined = docs.withColumn("row_key", row).join(gone.withColumnRenamed("row", "row_key"), "row_key", "left")
     n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long")
     result = joined.withColumns({"n_lines": n_lines, "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"),
                                  text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))})
-    return result.drop("row_key", "gone")
+    return result.drop("gone")
 
 
 def line_dedup(spark: SparkSession, location: str) -> DataFrame:

@@ -49,32 +49,38 @@ def components(edges: DataFrame) -> DataFrame:
     return current.unionByName(roots).toDF("node", "component")
 
 
-def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column], similar: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column], similar: Callable[[DataFrame, DataFrame], DataFrame],
+                  infos: DataFrame | None = None) -> DataFrame:
     """Components (node, component) of the rows that `similar` links; nodes without a link are left out.
 
-    `index` has one row (bucket, node, info) for every bucket of every node.
+    `index` has one row (bucket, node, info) for every bucket of every node;
+    info may come from `infos` (node, info) instead, which keeps `index` slim.
     `may_link` says from the infos of two rows of one bucket whether they are
     worth comparing. `similar` gets the pairs (a, b) to compare, and all nodes
     that share a bucket with another, and returns the pairs that are linked.
     """
-    shared = index.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    members, members_path = materialize(index.join(shared.drop("last"), "bucket"), "members")
+    shared = index.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = index.join(shared, "bucket")
+    members, members_path = materialize(members if infos is None else members.join(infos, "node"), "members")
     nodes = members.select("node").distinct()
-    leads = members.where("node = lead").select("bucket", F.col("info").alias("lead_info"))
-    first = (members.where("node > lead").join(leads, "bucket").where(may_link(F.col("info"), F.col("lead_info")))
-             .select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
+    leads = members.groupBy("bucket").agg(F.min("node").alias("lead"))
+    leads = members.join(leads, "bucket").where("node = lead").select("bucket", "lead", F.col("info").alias("lead_info")).distinct()
+    first = (members.join(leads, "bucket").where("node > lead").where(may_link(F.col("info"), F.col("lead_info")))
+             .groupBy(F.col("node").alias("b")).agg(F.min("lead").alias("a")).select("a", "b"))
+    first, first_path = materialize(first, "pairs")
     links, links_path = materialize(similar(first, nodes), "links")
 
     known = components(links)
     own = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lead = own.where("node = lead").select("bucket", F.col("component").alias("main"))
-    own, own_path = materialize(own.join(lead, "bucket"), "members")
+    main = own.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
+    own, own_path = materialize(own.join(main.drop("last"), "bucket"), "members")
     apart = own.where("component != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "info", "component")])
-    rest = (apart.join(own.where("node != lead"), "bucket")
+    rest = (apart.join(own, "bucket")
             .where((F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("node_a") < F.col("node"))))
             .where(may_link(F.col("info_a"), F.col("info")))
-            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct())
+            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    rest, rest_path = materialize(rest, "pairs")
     more, more_path = materialize(similar(rest, nodes), "links")
     groups = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
-    discard(index.sparkSession, members_path, links_path, own_path, more_path)
+    discard(index.sparkSession, members_path, first_path, links_path, own_path, rest_path, more_path)
     return groups

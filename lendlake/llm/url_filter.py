@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.bloom import bloom_filter
 from lendlake.llm.frames import read
 from lendlake.sinks.paths import materialize
 
 BITS_PER_KEY = 10
-HASHES = 7
 #: Filters are part of the query plan; longer lists than this are joined instead.
 MOST_KEYS = 1_000_000
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,34 +53,12 @@ def _keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.when(host != "", F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p)))))
 
 
-def _positions(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(level * HASHES + i), key), F.lit(bits)) for i in range(HASHES)]
-
-
-def _bloom_filter(keys: DataFrame, count: int, level: int):
-    """Test for the keys of `keys`: true for each of them, and for about 1 in 100 others."""
-    bits = max(64, count * BITS_PER_KEY)
-    at = keys.select(F.explode(F.array(*_positions(F.col("key"), level, bits))).alias("at"))
-    words = at.groupBy(F.expr("at div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias("bits"))
-    filled = {r.word: r.bits for r in words.collect()}
-    # one constant array: the optimizer evaluates the split once
-    table = F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(-(-bits // 64)))), ",").cast("array<bigint>")
-
-    def test(key: Column) -> Column:
-        hits = [F.getbit(table[F.floor(p / 64).cast("int")], (p % 64).cast("int")) == 1 for p in _positions(key, level, bits)]
-        out = hits[0]
-        for hit in hits[1:]:
-            out = out & hit
-        return out
-    return test
-
-
 def membership(listed: DataFrame, universe: DataFrame):
     """Exact test, for keys of `universe`, of being in `listed`; both have one column `key` of distinct strings."""
     inside, outside = listed, universe.join(listed, "key", "left_anti")
     tests, count = [], inside.count()
     while count:
-        test = _bloom_filter(inside, count, len(tests))
+        test = bloom_filter(inside, max(64, count * BITS_PER_KEY), len(tests))
         tests.append(test)
         inside, outside = outside.where(test(F.col("key"))), inside
         count = inside.count()
