@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.bloom import bloom_filter
+from lendlake.llm.bloom import subquery_filter
 from lendlake.llm.frames import read
 from lendlake.llm.linking import linked_groups
 from lendlake.sinks.paths import discard, materialize
@@ -87,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        some = lines.select("node", "norm").where(bloom_filter(wanted, FILTER_BITS)(F.col("node")))
+        some = lines.select("node", "norm").where(subquery_filter(wanted, FILTER_BITS)(F.col("node")))
         texts = some.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm"))
         both = pairs.join(texts.toDF("a", "norm_a"), "a").join(texts.toDF("b", "norm_b"), "b")
         most = F.floor(F.greatest(F.length("norm_a"), F.length("norm_b")) * (1 - similarity) + 1e-9).cast("int")
@@ -104,7 +104,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     discard(docs.sparkSession, placed_path)
 
     # only texts that lose lines are moved to where their lines are listed
-    changes = bloom_filter(gone.select("row_key"), FILTER_BITS)(row)
+    changes = subquery_filter(gone.select("row_key"), FILTER_BITS)(row)
     listed = docs.where(changes).withColumn("row_key", row).join(gone, "row_key", "left").drop("row_key")
     joined = docs.where(~changes).withColumn("gone", F.lit(None).cast("array<int>")).unionByName(listed)
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i))

@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.bloom import bloom_filter
+from lendlake.llm.bloom import constant_filter
 from lendlake.llm.frames import read
 from lendlake.sinks.paths import materialize
 
 BITS_PER_KEY = 10
 #: Filters are part of the query plan; longer lists than this are joined instead.
-MOST_KEYS = 1_000_000
+MOST_KEYS = 10_000
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Site rules of the crawl: host, start of the path, verdict.
@@ -58,7 +58,7 @@ def membership(listed: DataFrame, universe: DataFrame):
     inside, outside = listed, universe.join(listed, "key", "left_anti")
     tests, count = [], inside.count()
     while count:
-        test = bloom_filter(inside, max(64, count * BITS_PER_KEY), len(tests))
+        test = constant_filter(inside, max(64, count * BITS_PER_KEY), len(tests))
         tests.append(test)
         inside, outside = outside.where(test(F.col("key"))), inside
         count = inside.count()
