@@ -22,7 +22,7 @@ from lendlake.sinks.paths import discard, materialize
 #: First bit and number of bits of each block of the hash; lines may differ in MOST_BITS bits.
 BLOCKS, MOST_BITS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12)), 3
 #: Words are counted in counters of so many bits, as many to a number as fit; longer lines need wider ones.
-COUNTERS = (8, 16, 32)
+COUNTERS = (16, 32)
 #: Size of the filters that pick the texts to move between machines. They bound the work, not the result.
 FILTER_BITS = 1 << 22
 
@@ -34,7 +34,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
         most = (1 << width - 1) - 1  # the highest counter leaves the sign free
         parts.append(_counted(lines.where(F.col("n_words").between(least, most)), width))
         least = most + 1
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("node").agg(F.min("simhash").alias("simhash"))
+    return parts[0].unionByName(parts[1]).groupBy("node").agg(F.min("simhash").alias("simhash"))
 
 
 def _counted(lines: DataFrame, width: int) -> DataFrame:
@@ -82,6 +82,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     lines = lines.select("row", "id", "at", F.lower(F.trim("line")).alias("norm"))
     n_words = F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) + 1
     lines = lines.withColumns({"n_words": n_words, "node": F.xxhash64("norm")}).where(F.col("n_words") >= least_words)
+    lines, lines_path = materialize(lines, "lines")
     hashed, hashed_path = materialize(simhashes(lines.select("node", "norm", "n_words")), "simhashes")
     index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node")
 
@@ -101,7 +102,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     firsts = placed.groupBy("grp").agg(F.min(F.struct("id", "at", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
     extra = placed.join(firsts, "grp").where(~F.struct("id", "at", "row").eqNullSafe(F.col("first")))
     gone, _ = materialize(extra.groupBy(F.col("row").alias("row_key")).agg(F.collect_set("at").alias("gone")), "repeated-lines")
-    discard(docs.sparkSession, placed_path)
+    discard(docs.sparkSession, placed_path, lines_path)
 
     # only texts that lose lines are moved to where their lines are listed
     changes = subquery_filter(gone.select("row_key"), FILTER_BITS)(row)

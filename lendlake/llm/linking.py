@@ -50,7 +50,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column], similar: Callable[[DataFrame, DataFrame], DataFrame],
-                  infos: DataFrame | None = None) -> DataFrame:
+                  infos: DataFrame | None = None, centre: str | None = None) -> DataFrame:
     """Components (node, component) of the rows that `similar` links; nodes without a link are left out.
 
     `index` has one row (bucket, node, info) for every bucket of every node;
@@ -58,15 +58,18 @@ def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column]
     `may_link` says from the infos of two rows of one bucket whether they are
     worth comparing. `similar` gets the pairs (a, b) to compare, and all nodes
     that share a bucket with another, and returns the pairs that are linked.
+    `centre` names a field of info that is small for rows likely to be similar
+    to many; they become leaders, which leaves fewer pairs to compare.
     """
     shared = index.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = index.join(shared, "bucket")
     members, members_path = materialize(members if infos is None else members.join(infos, "node"), "members")
     nodes = members.select("node").distinct()
-    leads = members.groupBy("bucket").agg(F.min("node").alias("lead"))
-    leads = members.join(leads, "bucket").where("node = lead").select("bucket", "lead", F.col("info").alias("lead_info")).distinct()
-    first = (members.join(leads, "bucket").where("node > lead").where(may_link(F.col("info"), F.col("lead_info")))
-             .groupBy(F.col("node").alias("b")).agg(F.min("lead").alias("a")).select("a", "b"))
+    rank = F.lit(0) if centre is None else F.col("info")[centre]
+    leads = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "info")).alias("lead"))
+    first = (members.join(leads, "bucket").where("node != lead.node").where(may_link(F.col("info"), F.col("lead.info")))
+             .groupBy("node").agg(F.min(F.struct("lead.rank", "lead.node")).alias("lead"))
+             .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct())
     first, first_path = materialize(first, "pairs")
     links, links_path = materialize(similar(first, nodes), "links")
 

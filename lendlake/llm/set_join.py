@@ -132,7 +132,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id: st
         both = pairs.join(written[0][0].toDF("a", "text_a"), "a").join(written[0][0].toDF("b", "text_b"), "b")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_links(percent, width), "a long, b long")
 
-    groups = linked_groups(index, may_link, similar)
+    groups = linked_groups(index, may_link, similar, centre="at")
     discard(docs.sparkSession, *(path for _, path in written))
     placed = sets.select("id", "size", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     names = placed.where("grp is not null").groupBy("grp").agg(F.min("id").alias("least"))
