@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 
 def read(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -60,7 +60,7 @@ def _buckets(simhash: Column) -> Column:
 
 
 def _near(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS
+    return F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= MOST_BITS
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words: int = 5, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
         close = F.abs(F.length("norm_a") - F.length("norm_b")) <= most
         return both.where(close).withColumn("most", most).where("levenshtein(norm_a, norm_b, most) >= 0").select("a", "b")
 
-    groups = linked_groups(index, _near, similar, hashed.withColumnRenamed("simhash", "info"))
+    groups = linked_groups(index, _near, similar, hashed)
     discard(docs.sparkSession, hashed_path)
     placed = lines.select("row", "id", "at", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component", "node")
     placed, placed_path = materialize(placed, "placed-lines")

@@ -50,20 +50,21 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column], similar: Callable[[DataFrame, DataFrame], DataFrame],
-                  infos: DataFrame | None = None, centre: str | None = None) -> DataFrame:
+                  infos: DataFrame, centre: str | None = None) -> DataFrame:
     """Components (node, component) of the rows that `similar` links; nodes without a link are left out.
 
-    `index` has one row (bucket, node, info) for every bucket of every node;
-    info may come from `infos` (node, info) instead, which keeps `index` slim.
-    `may_link` says from the infos of two rows of one bucket whether they are
+    `index` has one row (bucket, node) for every bucket of every node. Its other
+    columns and those of `infos`, which has one row for every node, make up the
+    struct `info` of a row. `may_link` says from the infos of two rows of one bucket whether they are
     worth comparing. `similar` gets the pairs (a, b) to compare, and all nodes
     that share a bucket with another, and returns the pairs that are linked.
     `centre` names a field of info that is small for rows likely to be similar
     to many; they become leaders, which leaves fewer pairs to compare.
     """
     shared = index.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = index.join(shared, "bucket")
-    members, members_path = materialize(members if infos is None else members.join(infos, "node"), "members")
+    members = index.join(shared, "bucket").join(infos, "node")
+    info = F.struct(*[c for c in members.columns if c not in ("bucket", "node")])
+    members, members_path = materialize(members.select("bucket", "node", info.alias("info")), "members")
     nodes = members.select("node").distinct()
     rank = F.lit(0) if centre is None else F.col("info")[centre]
     leads = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "info")).alias("lead"))

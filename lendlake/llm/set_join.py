@@ -3,8 +3,8 @@
 The n-grams of a set stand in one order for all sets, rare ones first. Two sets
 as similar as asked share an n-gram among the first few of both, so only those
 are indexed. Each entry carries its position, and pairs of entries whose
-positions leave room for too few common n-grams are skipped without a look at
-the sets. Within an index list, one set's answers are computed first. Sets
+positions leave room for too few common n-grams, or whose parity sketches show
+too many different ones, are skipped without a look at the sets. Within an index list, one set's answers are computed first. Sets
 highly similar to it are answered by that and are compared further only with
 those that it could not link.
 """
@@ -25,6 +25,8 @@ from lendlake.sinks.paths import discard, materialize
 
 #: n-grams are counted in a fixed number of cells, sent in pieces; the counts only set the order of n-grams.
 CELLS, PIECES = 1 << 18, 64
+#: Bits of a set's parity sketch. Two sketches differ in no more bits than the sets differ in n-grams.
+SKETCH = 256
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,17 +76,20 @@ def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
             first = np.concatenate([[0], np.cumsum(size)])
             total = np.concatenate([[0], np.cumsum(mix(hashes), dtype=np.uint64)]).astype(np.uint64)
             identity = mix(total[first[1:]] - total[first[:-1]] + size.astype(np.uint64)).view(np.int64)
+            odd = np.bincount(owner * SKETCH + (mix(hashes + np.uint64(1)) % np.uint64(SKETCH)).astype(np.int64), minlength=len(batch) * SKETCH) % 2
+            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketch), SKETCH // 64).cast(pa.list_(pa.int64()))
             hashes = hashes[np.lexsort((hashes, rarity.value[(hashes % np.uint64(CELLS)).astype(np.int64)], owner))]
             # a partner has percent % of the n-grams at least, so the rest and one more must hold a common one
             indexed = size - -(-size * percent // 100) + 1
             starts = np.concatenate([[0], np.cumsum(np.where(size > 0, indexed, 0))])
             chosen = np.arange(len(hashes)) - first[owner] < indexed[owner]
             prefixes = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(hashes[chosen].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(identity, mask=size == 0), pa.array(size, pa.int64()), prefixes],
-                                             names=["id", "row", "node", "size", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(identity, mask=size == 0), pa.array(size, pa.int64()), sketch, prefixes],
+                                             names=["id", "row", "node", "size", "sketch", "prefix"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {id_type}, row long, node long, size long, prefix array<long>")
+    return texts.mapInArrow(describe, f"id {id_type}, row long, node long, size long, sketch array<long>, prefix array<long>")
 
 
 def _links(percent: int, width: int):
@@ -115,13 +120,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id: st
     """
     texts = docs.select(F.col(id).alias("id"), F.xxhash64(F.col(id), F.col(text)).alias("row"), F.col(text).alias("text"))
     sets, _ = materialize(_sets(texts, width, percent), "sets")
-    distinct = sets.where("node is not null").groupBy("node").agg(F.first(F.struct("size", "prefix")).alias("set"), F.min("row").alias("row"))
-    index = distinct.select("node", "set.size", F.posexplode("set.prefix").alias("at", "bucket"))
-    index = index.select("bucket", "node", F.struct(F.col("size").alias("size"), F.col("at").alias("at")).alias("info"))
+    distinct = sets.where("node is not null").groupBy("node").agg(F.first(F.struct("size", "sketch", "prefix")).alias("set"), F.min("row").alias("row"))
+    index = distinct.select("node", F.posexplode("set.prefix").alias("at", "bucket"))
+    infos = distinct.select("node", "set.size", *[F.col("set.sketch")[i].alias(f"sketch{i}") for i in range(SKETCH // 64)])
 
     def may_link(a: Column, b: Column) -> Column:
-        most = F.least(a["at"], b["at"]) + 1 + F.least(a["size"] - a["at"], b["size"] - b["at"]) - 1
-        return (most * (100 + percent) >= percent * (a["size"] + b["size"])) & (F.least(a["size"], b["size"]) * 100 >= percent * F.greatest(a["size"], b["size"]))
+        both = a["size"] + b["size"]
+        common = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
+        different = sum(F.bit_count(a[f"sketch{i}"].bitwiseXOR(b[f"sketch{i}"])) for i in range(SKETCH // 64))
+        return (common * (100 + percent) >= percent * both) & (different * (100 + percent) <= (100 - percent) * both)
 
     written: list[tuple[DataFrame, str]] = []
 
@@ -132,7 +139,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id: st
         both = pairs.join(written[0][0].toDF("a", "text_a"), "a").join(written[0][0].toDF("b", "text_b"), "b")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_links(percent, width), "a long, b long")
 
-    groups = linked_groups(index, may_link, similar, centre="at")
+    groups = linked_groups(index, may_link, similar, infos, centre="at")
     discard(docs.sparkSession, *(path for _, path in written))
     placed = sets.select("id", "size", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
     names = placed.where("grp is not null").groupBy("grp").agg(F.min("id").alias("least"))
