@@ -20,12 +20,14 @@ def all_loans(t: LibraryTables) -> DataFrame:
     return t.loans.dropDuplicates(["id"])
 
 
-def live_loans(t: LibraryTables, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+def live_loans(t: LibraryTables, where: Column | None = None, columns: list[str] | None = None,
+               among: DataFrame | None = None) -> DataFrame:
     """Live loans (not archived), each id once, filtered and narrowed first.
 
     The filter and projection sit below the de-duplication so that they reach
     the Parquet scan; since repeated rows are identical, filtering before or
-    after removing them gives the same rows.
+    after removing them gives the same rows. `among` restricts the loans to
+    those that match a row of it in all its columns, also before they move.
     """
     df = t.loans.where(~F.col("aged"))
     if where is not None:
@@ -33,17 +35,22 @@ def live_loans(t: LibraryTables, where: Column | None = None, columns: list[str]
     if columns is not None:
         keep = ["id"] + [c for c in columns if c != "id"]
         df = df.select(*keep)
+    if among is not None:
+        df = df.join(among, among.columns, "left_semi")
     return df.dropDuplicates(["id"])
 
 
-def loans_any(t: LibraryTables, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Live and archived loans, each id once, filtered and narrowed first."""
+def loans_any(t: LibraryTables, where: Column | None = None, columns: list[str] | None = None,
+               among: DataFrame | None = None) -> DataFrame:
+    """Live and archived loans, each id once, filtered, narrowed and restricted first as in `live_loans`."""
     df = t.loans
     if where is not None:
         df = df.where(where)
     if columns is not None:
         keep = ["id"] + [c for c in columns if c != "id"]
         df = df.select(*keep)
+    if among is not None:
+        df = df.join(among, among.columns, "left_semi")
     return df.dropDuplicates(["id"])
 
 
@@ -88,6 +95,11 @@ def eligible_copies_frame(t: LibraryTables, **kw) -> DataFrame:
         "create_date", "deleted")
 
 
+def _stripped(text: Column) -> Column:
+    """`text` without white space at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def call_number_labels(t: LibraryTables) -> DataFrame:
     """Printable shelf labels per call number in the two feed styles.
 
@@ -100,7 +112,7 @@ def call_number_labels(t: LibraryTables) -> DataFrame:
     pre = F.coalesce(F.col("prefix_label"), F.lit(""))
     suf = F.coalesce(F.col("suffix_label"), F.lit(""))
     lab = F.col("label")
-    snap = F.when(lab.isNotNull(), F.trim(F.concat_ws(" ", pre, lab, suf)))
-    coll = F.when(lab.isNotNull(), F.trim(F.concat_ws(" ", F.trim(pre), F.trim(lab), F.trim(suf))))
+    snap = F.when(lab.isNotNull(), _stripped(F.concat_ws(" ", pre, lab, suf)))
+    coll = F.when(lab.isNotNull(), _stripped(F.concat_ws(" ", _stripped(pre), _stripped(lab), _stripped(suf))))
     return cn.select(F.col("id").alias("call_number"), snap.alias("label_snapshot"),
                      coll.alias("label_collection"))

@@ -63,9 +63,17 @@ def hold_key() -> Column:
                   F.col("current_copy")).otherwise(F.col("target"))
 
 
+def on_known_groups(t: LibraryTables, holds: DataFrame) -> DataFrame:
+    """`holds` without work-group holds whose group no bib belongs to, even if a copy is assigned to them."""
+    groups = t.bib_records.select(F.col("metarecord").alias("target")).distinct()
+    for_group = F.col("hold_type").eqNullSafe("M")
+    known = holds.where(for_group).join(groups, "target", "left_semi").select(holds.columns)
+    return holds.where(~for_group).unionByName(known)
+
+
 def resolve(t: LibraryTables, holds: DataFrame, copies: DataFrame) -> DataFrame:
     """`holds` with `biblio_id` added; unresolved holds dropped. Keeps all hold columns."""
-    keyed = holds.withColumn("kind", hold_kind()).withColumn("key", hold_key()).where(F.col("kind").isNotNull())
+    keyed = on_known_groups(t, holds).withColumn("kind", hold_kind()).withColumn("key", hold_key()).where(F.col("kind").isNotNull())
     return keyed.join(target_lookup(t, copies), ["kind", "key"], "inner").drop("kind", "key")
 
 
@@ -93,7 +101,7 @@ def hold_copy_ratio(t: LibraryTables) -> DataFrame:
     places.
     """
     waiting = t.holds.where(F.col("cancel_time").isNull() & F.col("fulfillment_time").isNull())
-    keyed = (waiting.select("hold_type", "target", "current_copy")
+    keyed = (on_known_groups(t, waiting.select("hold_type", "target", "current_copy"))
              .withColumn("kind", hold_kind()).withColumn("key", hold_key()).where(F.col("kind").isNotNull())
              .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n")))
     copies = t.copies.select("id", "call_number", "parts")

@@ -94,8 +94,8 @@ GROUP BY c.id, c.legacy_circ_count
 """
 
 
-def usage_per_copy(t: LibraryTables) -> DataFrame:
-    """(copy_id, last_use_lib, last_use_date, loan_checkouts, renewals) in one pass over the loans.
+def usage_per_copy(t: LibraryTables, copies: DataFrame) -> DataFrame:
+    """(copy_id, last_use_lib, last_use_date, loan_checkouts, renewals) in one pass over the loans of `copies` (target_copy).
 
     The item records need both the latest live use and the lifetime counts;
     computing them in one aggregation reads the loans table once. Latest use
@@ -105,7 +105,7 @@ def usage_per_copy(t: LibraryTables) -> DataFrame:
     checkout = flags[0].eqNullSafe(False) & flags[1].eqNullSafe(False) & flags[2].eqNullSafe(False)
     renewal = flags[0].eqNullSafe(True) | flags[1].eqNullSafe(True) | flags[2].eqNullSafe(True)
     loans = loans_any(t, None, ["target_copy", "circ_lib", "xact_start", "aged", "phone_renewal", "desk_renewal",
-                                "opac_renewal"])
+                                "opac_renewal"], among=copies)
     known = F.broadcast(t.org_units.select(F.col("id").alias("circ_lib"), "shortname"))
     loans = loans.join(known, "circ_lib", "left")
     use = ~F.col("aged") & F.col("shortname").isNotNull()
@@ -140,7 +140,7 @@ def item_rows(t: LibraryTables, code=DEFAULT_CODE, org=DEFAULT_ORG, as_of=DEFAUL
     prices = copy_price_cents(t, c.select(F.col("copy_id").alias("id"), "call_number", "price"))
     out = (c.join(unit_names(t, "circ_lib", "library", "shortname"), "circ_lib", "left")
            .join(cn, "call_number", "left").join(labels, "call_number", "left").join(bibs, "bib_id", "left")
-           .join(usage_per_copy(t), "copy_id", "left")
+           .join(usage_per_copy(t, c.select(F.col("copy_id").alias("target_copy"))), "copy_id", "left")
            .join(prices.withColumnRenamed("price_cents", "price_text"), "copy_id", "left"))
     return out.select(
         "copy_id", F.lit("HOLD").alias("tag"), "bib_id", F.lit(code).alias("code"), "library", "last_use_lib",

@@ -41,8 +41,8 @@ def branch_rows(t: LibraryTables, root: str, as_of=DEFAULT_RUN_DATE) -> DataFram
     """Directory rows of the holding branches under one root."""
     branches = holding_branches(t, root).select("id")
     units = t.org_units.join(branches, "id", "left_semi")
-    postal = _first_address(lambda a: a["address_type"] == "MAILING")
-    addr = _first_address(lambda a: F.lower(a["address_type"]).contains("mailing"))
+    postal = _first_address(lambda a: a["address_type"].eqNullSafe("MAILING"))
+    addr = _first_address(lambda a: F.coalesce(F.lower(a["address_type"]).contains("mailing"), F.lit(False)))
     address = F.concat(addr["street1"], F.lit(" "), addr["street2"], F.lit(";"), addr["city"], F.lit(";"),
                        addr["state"])
     users = (t.patrons.where(F.col("active") & ~F.col("deleted")).groupBy(F.col("home_ou").alias("id"))

@@ -48,10 +48,11 @@ def log_ingest(spark: SparkSession, location: str, output_path: str | None = Non
     t = read_tables(spark, location)
     events, quarantine = ingest_logs(t.service_logs)
     target = output_path or fresh_dir(spark, "log_ingest")
-    (events.withColumn("day", F.to_date("ts")).sortWithinPartitions("day")
+    written = events.withColumn("day", F.to_date("ts"))
+    (written.sortWithinPartitions("day")
      .write.mode("overwrite").partitionBy("day").parquet(f"{target}/events"))
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/events").select(*EVENT_COLUMNS)
+    return spark.read.schema(written.schema).parquet(f"{target}/events").select(*EVENT_COLUMNS)
 
 
 def log_quarantine(spark: SparkSession, location: str) -> DataFrame:
@@ -257,7 +258,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = False, follow_pid: bool = True,
-                follow_auth: bool = True, follow_trace: bool = True, max_rounds: int = 1000,
+                follow_auth: bool = True, follow_trace: bool = True,
                 whole_tokens: bool = False) -> DataFrame:
     """Lines matching `search`, and transitively lines sharing a term learned from an earlier kept line.
 
@@ -294,7 +295,7 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
     fresh, _ = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
     kept_parts = [fresh]
     changed_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         taught_now = (taught.join(fresh, ["file", "line_no"], "left_semi")
                       .groupBy("term").agg(F.min(pos).alias("since_now")))
         if changed_parts:
@@ -309,7 +310,6 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
         if fresh.isEmpty():
             return lines.join(_union(kept_parts), ["file", "line_no"], "left_semi")
         kept_parts.append(fresh)
-    raise RuntimeError(f"trace did not converge within {max_rounds} rounds")
 
 
 def trace_logs(spark: SparkSession, location: str, search: str = "authtoken=", errors: bool = False,

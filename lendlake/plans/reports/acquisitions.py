@@ -45,7 +45,7 @@ resolved AS (
     ON h.hold_type = 'P' AND h.target = p.part
   UNION ALL
   SELECT h.id, cc.record FROM waiting h JOIN cc
-    ON h.hold_type = 'M' AND h.current_copy IS NOT NULL AND h.current_copy = cc.copy_id
+    ON h.hold_type = 'M' AND h.target IN (SELECT metarecord FROM bib_records) AND h.current_copy IS NOT NULL AND h.current_copy = cc.copy_id
   UNION ALL
   SELECT h.id, m.bib FROM waiting h
     JOIN (SELECT metarecord, min(id) AS bib FROM bib_records WHERE metarecord IS NOT NULL GROUP BY metarecord) m

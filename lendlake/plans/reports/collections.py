@@ -71,9 +71,9 @@ WHERE cn.label BETWEEN '600' AND '700' AND cn.owning_lib IN {NVL_TREE_SQL}
 def precat_items(spark: SparkSession, location: str, libraries=None) -> DataFrame:
     """Pre-catalogued copies, one row per live loan of theirs at the given libraries."""
     t = read_tables(spark, location)
-    loans = in_scope(live_loans(t, columns=["target_copy", "circ_lib"]), "circ_lib", t, libraries)
     c = t.copies.where(F.col("call_number") == -1).select(
         F.col("id").alias("target_copy"), "dummy_title", "dummy_author", "barcode")
+    loans = in_scope(live_loans(t, columns=["target_copy", "circ_lib"], among=c.select("target_copy")), "circ_lib", t, libraries)
     return c.join(loans.select("target_copy"), "target_copy", "inner").select(
         "dummy_title", "dummy_author", "barcode")
 

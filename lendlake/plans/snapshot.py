@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import DEFAULT_RUN_DATE, as_date, as_timestamp, ts_lit
 from lendlake.operators import marc
 from lendlake.operators.holdings import call_number_labels, eligible_copies, live_loans, loans_any
-from lendlake.operators.holds import hold_key, hold_kind, target_lookup
+from lendlake.operators.holds import hold_key, hold_kind, on_known_groups, target_lookup
 from lendlake.operators.scope import org_scope, unit_names
 from lendlake.sources.tables import LibraryTables, read_tables
 
@@ -69,8 +69,8 @@ def loan_stats(t: LibraryTables, copies: DataFrame, as_of=DEFAULT_RUN_DATE) -> D
     minus one month or year, with no upper bound, and are NULL rather than 0.
     With `as_of=None` every loan counts and both equal `all_circs`.
     """
-    loans = loans_any(t, columns=["target_copy", "xact_start", "due_date", "checkin_time"])
-    loans = loans.join(copies.select(F.col("id").alias("target_copy")), "target_copy", "left_semi")
+    loans = loans_any(t, columns=["target_copy", "xact_start", "due_date", "checkin_time"],
+                      among=copies.select(F.col("id").alias("target_copy")))
     if as_of is None:
         before = F.lit(True)
         month_cut = year_cut = F.lit(True)
@@ -167,7 +167,7 @@ def _transactions(t: LibraryTables, org, as_of, exclude_mods, exact: bool = Fals
 
     loan_filter = None if as_of is None else (in_window("xact_start") | in_window("checkin_time"))
     loans = live_loans(t, loan_filter, ["target_copy", "circ_lib", "parent_circ", "xact_start", "due_date",
-                                        "checkin_time"])
+                                        "checkin_time"], among=c.select(F.col("copy_id").alias("target_copy")))
     loans = loans.join(c.select(F.col("copy_id").alias("target_copy"), "barcode", "biblio_id"), "target_copy",
                        "inner")
     loan_type = F.when(F.col("parent_circ").isNotNull(), "renewal").otherwise("circ")
@@ -248,7 +248,7 @@ def resolve_hold_targets(spark: SparkSession, location: str, org=DEFAULT_ORG, as
 
 def _hold_counts(t: LibraryTables, holds: DataFrame, copies: DataFrame) -> DataFrame:
     """(biblio_id, hold_type, hold_count, holds_branch); holds are reduced to key counts before resolving."""
-    keyed = (holds.select("hold_type", "target", "current_copy", "pickup_lib")
+    keyed = (on_known_groups(t, holds.select("hold_type", "target", "current_copy", "pickup_lib"))
              .withColumn("kind", hold_kind()).withColumn("key", hold_key()).where(F.col("kind").isNotNull())
              .groupBy("kind", "key", "hold_type", "pickup_lib").agg(F.count(F.lit(1)).alias("n")))
     resolved = keyed.join(target_lookup(t, copies), ["kind", "key"], "inner")
@@ -523,7 +523,7 @@ SELECT h.id, h.hold_type, p.record, h.pickup_lib, h.target FROM h
   ON h.hold_type = 'P' AND h.target = p.part
 UNION ALL
 SELECT h.id, h.hold_type, cc.record, h.pickup_lib, h.target FROM h
-  JOIN cc ON h.hold_type = 'M' AND h.current_copy IS NOT NULL AND h.current_copy = cc.copy_id
+  JOIN cc ON h.hold_type = 'M' AND h.target IN (SELECT metarecord FROM bib_records) AND h.current_copy IS NOT NULL AND h.current_copy = cc.copy_id
 UNION ALL
 SELECT h.id, h.hold_type, m.bib, h.pickup_lib, h.target FROM h
   JOIN (SELECT metarecord, min(id) AS bib FROM bib_records WHERE metarecord IS NOT NULL GROUP BY metarecord) m

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,7 +91,7 @@ class FeedFile:
     """One output file assembled from ordered sections of lines.
 
     Each section is a frame with a `value` line and `_k0` key; sections are
-    written as part files (hashed on the key, sorted within each part) under a
+    written as part files in the order of key and line under a
     staging folder made for this run, then concatenated behind `head` and before `tail`. The staging folder
     is removed afterwards; the target file is replaced, never appended to.
     """
@@ -115,13 +115,15 @@ class FeedFile:
         """Write one section (at a reserved place, or the next one); returns its line count."""
         path = path or self.reserve()
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = (lines.repartition(parts, "_k0", "value")
+        counted = Observation()
+        ordered = (lines.repartitionByRange(parts, F.col("_k0").asc_nulls_first(), F.col("value"))
+                   .observe(counted, F.count(F.lit(1)).alias("lines"))
                    .sortWithinPartitions(F.col("_k0").asc_nulls_first(), F.col("value")).select("value"))
         writer = ordered.write.mode("errorifexists").option("lineSep", self.line_sep)
         if self.gz:
             writer = writer.option("compression", "gzip")
         writer.text(path)
-        return self.spark.read.option("lineSep", self.line_sep).text(path).count()
+        return counted.get["lines"]
 
     def finish(self, head: str = "", tail: str = "") -> None:
         jvm, conf, dst, fs = _jvm_fs(self.spark, self.target)

@@ -180,3 +180,32 @@ def test_scope_is_exact_on_deep_trees_and_ends_on_cycles(spark, scratch_dir):
     below_d3 = sorted(r.id for r in shared.org_scope(spark, location, ["d3"]).collect())
     assert below_d3 == list(range(103, 112))
     assert sorted(r.id for r in shared.org_scope(spark, location, ["C1"]).collect()) == [200, 201, 202]
+
+
+def test_holds_on_unknown_work_groups_are_dropped(spark, scratch_dir):
+    """Both holds have a copy; only the first one's work group has a bib."""
+    def hold(hid, target):
+        return {"id": hid, "hold_type": "M", "target": target, "current_copy": 1, "requestor": 7, "pickup_lib": 3, "request_lib": 3,
+                "request_time": D(2024, 6, 1), "frozen": False}
+    folder = write_tables(
+        spark, scratch_dir, org_units=UNITS, copies=[_copy(1)], holds=[hold(1, 500), hold(2, 999)],
+        call_numbers=[{"id": 100, "record": 10, "owning_lib": 3, "label": "A", "deleted": False, "edit_date": D(2020, 1, 1)}],
+        bib_records=[{"id": 10, "marc": "<record/>", "active": True, "deleted": False, "edit_date": D(2020, 1, 1), "item_type": "a",
+                      "search_formats": [], "metarecord": 500, "tcn_source": "s", "tcn_value": "v"}])
+    assert [r.hold_id for r in snapshot.resolve_hold_targets(spark, folder, org="NVL").collect()] == [1]
+    assert [r.hold_count for r in snapshot.holds_feed(spark, folder, org="NVL").collect()] == [1]
+    assert [r.hold_count for r in snapshot.holds_history(spark, folder, org="NVL").collect()] == [1]
+    assert [r.hold_count for r in hold_copy_ratio(read_tables(spark, folder)).collect()] == [1]
+
+
+def test_addresses_without_a_type_sort_by_id(spark, scratch_dir):
+    units = [_unit(1, None, "CONS", holds=False), _unit(4, 1, "RDG", holds=False),
+             _unit(6, 4, "RDG-B", addresses=[_address(5, None, "555"), _address(3, "Physical", "333")])]
+    folder = write_tables(spark, scratch_dir, org_units=units)
+    assert [r.Postal_Code for r in lending.branch_directory(spark, folder, root="RDG").collect()] == ["333"]
+
+
+def test_labels_lose_all_white_space_at_their_ends(spark, scratch_dir):
+    row = {"id": 1, "record": 1, "owning_lib": 3, "label": "\tQA 1 \n", "deleted": False, "edit_date": D(2020, 1, 1)}
+    label = shared.call_number_labels(spark, write_tables(spark, scratch_dir, call_numbers=[row])).first()
+    assert (label.label_snapshot, label.label_collection) == ("QA 1", "QA 1")

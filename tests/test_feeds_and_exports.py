@@ -166,3 +166,18 @@ def test_collection_extract_names_file_by_code_and_date(spark, data_root, scratc
     assert lines[0] == "##HEADER##,##DAT##,##20240131##,##ABC##,,,##USA##"
     assert lines[-1] == f"##TRAILER##,{sections['bib']},{sections['item']}"
     assert all(",##ABC##," in line for line in lines[1:-1])
+
+
+def test_sections_are_in_key_order_for_any_number_of_partitions(spark, scratch_dir):
+    lines = spark.range(200).selectExpr("concat('line ', id) AS value", "(id * 37) % 200 AS _k0")
+    files = []
+    for parts in ("1", "5"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        feed = FeedFile(spark, f"{scratch_dir}/feed-{parts}.txt")
+        assert feed.add(lines) == 200
+        feed.finish()
+        with open(f"{scratch_dir}/feed-{parts}.txt") as file:
+            files.append(file.read().split())
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    keys = [int(n) * 37 % 200 for n in files[0][1::2]]
+    assert keys == list(range(200)) and files[0] == files[1]

@@ -7,6 +7,7 @@ import duckdb
 
 from lendlake.plans import monitoring, snapshot
 from lendlake.sources.logs import parse_lines, read_log_files
+from tests.helpers import write_tables
 
 
 def _sequential_trace(rows, search, errors):
@@ -119,3 +120,8 @@ def test_exact_history_keeps_only_real_checkins_and_deletions(spark, data_root):
     assert exact.count() < as_delivered.count()
     assert exact.where("transaction_type IN ('circ', 'renewal')").count() == as_delivered.where(
         "transaction_type IN ('circ', 'renewal')").count()
+
+
+def test_ingesting_an_empty_log_gives_no_events(spark, scratch_dir):
+    folder = write_tables(spark, f"{scratch_dir}/tables")
+    assert monitoring.log_ingest(spark, folder, f"{scratch_dir}/out").count() == 0
