@@ -25,7 +25,7 @@ from lendlake.llm.frames import read
 
 _NONE = 1 << 62
 _SHIFT = 24
-_REMEMBERED = 250_000
+_REMEMBERED = 240_000
 #: Text of these characters only is its own NFC form, and splits into words at str.split().
 _LATIN = re.compile("[\t-\r -ɏ]*")
 
@@ -105,7 +105,7 @@ class Encoder:
         self.symbols, self.library = byte_symbols(), Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {}
         self.older: dict[str, list[int]] = {}
-        self.word = lru_cache(_REMEMBERED)(self.merge)
+        self.word = lru_cache(_REMEMBERED // 3)(self.merge)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word whose bytes are written as symbols."""
@@ -172,7 +172,8 @@ _BUILT: dict[tuple[type, str], object] = {}
 def _built(kind: type, definition: str):
     """One encoder or decoder per Python worker, kept between tasks with the words it remembers."""
     if (kind, definition) not in _BUILT:
-        _BUILT.clear()
+        for other in [key for key in _BUILT if key[1] != definition]:
+            del _BUILT[other]
         _BUILT[kind, definition] = kind(definition)
     return _BUILT[kind, definition]
 
@@ -183,14 +184,17 @@ def _definition(spark: SparkSession, tokenizer: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None, carry: Sequence[str] = (), text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str | None = None, carry: Sequence[str] = (), text: str = "text",
+                 decode: bool = False) -> DataFrame:
     """Token ids of every whole text, as the tokenizer file defines them, without added start or end tokens.
 
     `tokenizer` is the path of the file, by default word_bpe_49k.json in the
     folder that the environment variable TOKENIZER_DIR names; it is read on the
     driver. Returns one row for each row of `docs`: `carried` (a struct of the
     columns named in `carry`) and ids (array of int). Null and empty texts have
-    no ids. Special tokens written out in a text become their own ids.
+    no ids. Special tokens written out in a text become their own ids. With
+    `decode`, a column `decoded` holds what decode_ids() would add, from the
+    same pass over the texts.
     """
     shared = _definition(docs.sparkSession, tokenizer)
     carried = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(None).cast("int").alias("none"))
@@ -198,11 +202,17 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, carry: Sequence[
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _built(Encoder, shared.value)
         for batch in batches:
-            ids = pa.array((encoder.encode(t.as_py() or "") for t in batch["text"]), pa.list_(pa.int32()), size=len(batch))
-            yield pa.RecordBatch.from_arrays([batch["carried"], ids], names=["carried", "ids"])
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                ids = [encoder.encode(t.as_py() or "") for t in part["text"]]
+                columns = [part["carried"], pa.array(ids, pa.list_(pa.int32()))]
+                if decode:
+                    decoder = _built(Decoder, shared.value)
+                    columns.append(pa.array([decoder.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=["carried", "ids", "decoded"][:len(columns)])
 
     given = docs.select(carried.alias("carried"), F.col(text).alias("text"))
-    return given.mapInArrow(encode, f"carried {given.schema['carried'].dataType.simpleString()}, ids array<int>")
+    return given.mapInArrow(encode, f"carried {given.schema['carried'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -221,7 +231,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def token_digests(spark: SparkSession, location: str) -> DataFrame:
     """For every document: its number of tokens and digests of its ids and of the text they decode to."""
-    tokens = decode_ids(encode_texts(read(spark, location, "documents"), carry=["doc_id"]))
+    tokens = encode_texts(read(spark, location, "documents"), carry=["doc_id"], decode=True)
     return tokens.select("carried.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
