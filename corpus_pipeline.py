@@ -42,7 +42,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str)
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    tokens = bpe.decode_ids(bpe.encode_texts(docs, carry=["doc_id", "lang", "source"]))
+    tokens = bpe.encode_texts(docs, carry=["doc_id", "lang", "source"], decode=True)
     return tokens.select("carried.*", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
