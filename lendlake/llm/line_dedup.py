@@ -2,7 +2,7 @@
 
 Lines are compared in lower case without surrounding blanks. Equal ones are one
 line from the start. The others get a SimHash, in which similar lines differ in
-few bits. Of five blocks of the hash, two at least are free of up to three
+few bits. Each different word of a line counts once in it. Of five blocks of the hash, two at least are free of up to three
 differing bits, so lines that share two blocks are candidates, and their edit
 distance decides. One occurrence of every connected group of lines stays.
 """
@@ -27,27 +27,32 @@ COUNTERS = (16, 32)
 FILTER_BITS = 1 << 22
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """SimHash of every distinct line: (node, simhash) from (node, norm, n_words). A bit is set if most words' hashes have it."""
-    lines, parts, least = lines.withColumn("line", F.monotonically_increasing_id()), [], 0
-    for width in COUNTERS:
-        most = (1 << width - 1) - 1  # the highest counter leaves the sign free
-        parts.append(_counted(lines.where(F.col("n_words").between(least, most)), width))
-        least = most + 1
-    return parts[0].unionByName(parts[1]).groupBy("node").agg(F.min("simhash").alias("simhash"))
+def _lines(docs: DataFrame, row: Column, id: str, text: str, least_words: int) -> DataFrame:
+    """The lines to compare: (row, id, at, node, norm, n_words), `at` being the place in the text and `node` a hash of the line."""
+    lines = docs.select(row.alias("row"), F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.select("row", "id", "at", F.lower(F.trim("line")).alias("norm"))
+    n_words = F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) + 1
+    return lines.withColumns({"n_words": n_words, "node": F.xxhash64("norm")}).where(F.col("n_words") >= least_words)
+
 
+def _hashed(lines: DataFrame, width: int) -> DataFrame:
+    """SimHash of every line: (row, id, at, node, simhash). A bit is set if most of the line's different words have it in their hash.
 
-def _counted(lines: DataFrame, width: int) -> DataFrame:
-    """Bit i of the words' hashes is counted in number i % width, in its counter i // width."""
+    A word counts once however often it occurs; otherwise lines full of the same
+    separator or filler would all have its hash. Bit i of the words' hashes is
+    counted in number i % width, in its counter i // width.
+    """
     ones = F.lit(sum(1 << i for i in range(0, 63, width))).cast("long")
-    words = lines.select("line", "node", F.explode(F.split("norm", " ")).alias("word")).select("line", "node", F.xxhash64("word").alias("bits"))
+    key = ["line", "row", "id", "at", "node"]
+    words = lines.withColumn("line", F.monotonically_increasing_id()).select(*key, F.explode(F.array_distinct(F.split("norm", " "))).alias("word"))
+    words = words.select(*key, F.xxhash64("word").alias("bits"))
     sums = [F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"c{i}") for i in range(width)]
-    counted = words.groupBy("line", "node").agg(F.count("*").alias("n"), *sums)
+    counted = words.groupBy(*key).agg(F.count("*").alias("n"), *sums)
     mask, bits = F.lit((1 << width) - 1).cast("long"), []
     for bit in range(64):
         count = F.shiftrightunsigned(f"c{bit % width}", bit // width * width).bitwiseAND(mask)
         bits.append(F.when(count * 2 > F.col("n"), F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")).otherwise(F.lit(0).cast("long")))
-    return counted.select("node", F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("simhash"))
+    return counted.select("row", "id", "at", "node", F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("simhash"))
 
 
 def _buckets(simhash: Column) -> Column:
@@ -78,25 +83,28 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     any of that name.
     """
     row = F.xxhash64(F.col(id), F.col(text))
-    lines = docs.select(row.alias("row"), F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.select("row", "id", "at", F.lower(F.trim("line")).alias("norm"))
-    n_words = F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumns({"n_words": n_words, "node": F.xxhash64("norm")}).where(F.col("n_words") >= least_words)
+    most = (1 << COUNTERS[0] - 1) - 1  # words that the narrow counters can take; the highest one leaves the sign free
+    long_texts = docs.where(F.octet_length(text) > 2 * most)  # only these can hold a longer line
+    lines = _hashed(_lines(docs, row, id, text, least_words).where(F.col("n_words") <= most), COUNTERS[0]).unionByName(
+        _hashed(_lines(long_texts, row, id, text, least_words).where(F.col("n_words") > most), COUNTERS[1]))
     lines, lines_path = materialize(lines, "lines")
-    hashed, hashed_path = materialize(simhashes(lines.select("node", "norm", "n_words")), "simhashes")
+    hashed, hashed_path = materialize(lines.groupBy("node").agg(F.min("simhash").alias("simhash")), "simhashes")
     index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node")
+    written: list[tuple[DataFrame, str]] = []
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        some = lines.select("node", "norm").where(subquery_filter(wanted, FILTER_BITS)(F.col("node")))
-        texts = some.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm"))
+        if not written:
+            some = _lines(docs, row, id, text, least_words).select("node", "norm").where(subquery_filter(nodes, FILTER_BITS)(F.col("node")))
+            written.append(materialize(some.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("norm").alias("norm")), "line-texts"))
+        wanted = subquery_filter(pairs.select(F.explode(F.array("a", "b")).alias("node")), FILTER_BITS)
+        texts = written[0][0].where(wanted(F.col("node")))
         both = pairs.join(texts.toDF("a", "norm_a"), "a").join(texts.toDF("b", "norm_b"), "b")
         most = F.floor(F.greatest(F.length("norm_a"), F.length("norm_b")) * (1 - similarity) + 1e-9).cast("int")
         close = F.abs(F.length("norm_a") - F.length("norm_b")) <= most
         return both.where(close).withColumn("most", most).where("levenshtein(norm_a, norm_b, most) >= 0").select("a", "b")
 
     groups = linked_groups(index, _near, similar, hashed)
-    discard(docs.sparkSession, hashed_path)
+    discard(docs.sparkSession, hashed_path, *(path for _, path in written))
     placed = lines.select("row", "id", "at", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component", "node")
     placed, placed_path = materialize(placed, "placed-lines")
     firsts = placed.groupBy("grp").agg(F.min(F.struct("id", "at", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
