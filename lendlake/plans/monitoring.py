@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import hour_start, minute_start
-from lendlake.sinks.paths import fresh_dir, materialize
+from lendlake.sinks.paths import discard, fresh_dir, materialize
 from lendlake.sources.logs import distinct_lines, parse_lines, syslog_lines
 from lendlake.sources.tables import read_tables
 
 EVENT_COLUMNS = ["file", "line_no", "ts", "host", "service", "level", "pid", "trace", "message", "line"]
 
+#: What the error alerts and the service health check look for in a line.
+NULL_CALL, DISCONNECT, STATS = "Returning NULL", "IS NOT CONNECTED TO THE NETWORK", "count: "
+
 
 def status(count: Column, warn, crit, inclusive: bool = True) -> Column:
     """0, 1 or 2 by two thresholds, inclusive (`>=`) or exclusive (`>`)."""
@@ -41,15 +44,15 @@ def log_ingest(spark: SparkSession, location: str, output_path: str | None = Non
     """Parse raw service log lines into typed events, written partitioned by day.
 
     Events go to `<output>/events` partitioned by `day`, unparsable lines to
-    `<output>/quarantine`; the written events are returned. Each task writes
-    one file per day it holds (sorted within the task, no shuffle), so a busy
-    day is spread over many tasks rather than funnelled into one.
+    `<output>/quarantine`; the written events are returned. The rows are
+    rebalanced by day: small days fill one file each, and adaptive execution
+    splits a busy day over many tasks.
     """
     t = read_tables(spark, location)
     events, quarantine = ingest_logs(t.service_logs)
     target = output_path or fresh_dir(spark, "log_ingest")
     written = events.withColumn("day", F.to_date("ts"))
-    (written.sortWithinPartitions("day")
+    (written.hint("rebalance", "day")
      .write.mode("overwrite").partitionBy("day").parquet(f"{target}/events"))
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.schema(written.schema).parquet(f"{target}/events").select(*EVENT_COLUMNS)
@@ -71,8 +74,8 @@ def _grid(bounds: DataFrame, step: str) -> DataFrame:
 def alert_partials(lines: DataFrame) -> DataFrame:
     """Mergeable per-minute counts: (minute, null_calls, disconnects, lines) over syslog lines."""
     return lines.groupBy(minute_start("ts").alias("minute")).agg(
-        F.count_if(F.col("line").contains("Returning NULL")).cast("bigint").alias("null_calls"),
-        F.count_if(F.col("line").contains("IS NOT CONNECTED TO THE NETWORK")).cast("bigint").alias("disconnects"),
+        F.count_if(F.col("line").contains(NULL_CALL)).cast("bigint").alias("null_calls"),
+        F.count_if(F.col("line").contains(DISCONNECT)).cast("bigint").alias("disconnects"),
         F.count(F.lit(1)).cast("bigint").alias("lines"))
 
 
@@ -103,7 +106,7 @@ def gateway_null_counts(lines: DataFrame, minutes: int = 5, warn: int = 5, crit:
 def gateway_null_alerts(spark: SparkSession, location: str, minutes: int = 5, warn: int = 5,
                         crit: int = 10) -> DataFrame:
     """Sliding count of gateway calls that returned NULL, with WARN and CRIT per minute."""
-    return gateway_null_counts(syslog_lines(read_tables(spark, location).service_logs), minutes, warn, crit)
+    return gateway_null_counts(syslog_lines(read_tables(spark, location).service_logs, (NULL_CALL,)), minutes, warn, crit)
 
 
 def disconnects_from(per_minute: DataFrame, warn: int = 12, crit: int = 20) -> DataFrame:
@@ -124,12 +127,13 @@ def disconnect_counts(lines: DataFrame, warn: int = 12, crit: int = 20) -> DataF
 
 def disconnect_alerts(spark: SparkSession, location: str, warn: int = 12, crit: int = 20) -> DataFrame:
     """Hourly count of network-disconnect reports, with WARN and CRIT status."""
-    return disconnect_counts(syslog_lines(read_tables(spark, location).service_logs), warn, crit)
+    return disconnect_counts(syslog_lines(read_tables(spark, location).service_logs, (DISCONNECT,)), warn, crit)
 
 
-def top_error_host(spark: SparkSession, location: str, pattern: str = "Returning NULL") -> DataFrame:
+def top_error_host(spark: SparkSession, location: str, pattern: str = NULL_CALL) -> DataFrame:
     """Per hour, the host with the most lines containing `pattern` (ties: greatest name) and its count."""
-    lines = syslog_lines(read_tables(spark, location).service_logs).where(F.col("line").contains(pattern))
+    logs = read_tables(spark, location).service_logs.where(F.col("line").contains(pattern))
+    lines = syslog_lines(logs, ())
     per = lines.groupBy(hour_start("ts").alias("hour"), "host").agg(F.count(F.lit(1)).alias("n"))
     best = per.groupBy("hour").agg(F.max(F.struct("n", "host")).alias("b"))
     return best.select("hour", F.col("b.host").alias("host"), F.col("b.n").cast("bigint").alias("line_count"))
@@ -141,7 +145,7 @@ def top_error_host(spark: SparkSession, location: str, pattern: str = "Returning
 def stats_line_status(lines: DataFrame) -> DataFrame:
     """Stats lines (`count: `) with (host, hour, drone_pct, line_status)."""
     c = F.col("line")
-    stats = lines.where(c.contains("count: "))
+    stats = lines.where(c.contains(STATS))
     d = F.regexp_extract(c, r"drone count: (\d+)/(\d+)", 1).try_cast("bigint")
     m = F.regexp_extract(c, r"drone count: (\d+)/(\d+)", 2).try_cast("bigint")
     has_drones = c.contains("SERVICE") & (m > 0)
@@ -196,7 +200,7 @@ def health_by_hour(lines: DataFrame) -> DataFrame:
 
 def service_health(spark: SparkSession, location: str) -> DataFrame:
     """Per host and hour, the worst service-health status; hours without stats lines warn."""
-    return health_by_hour(syslog_lines(read_tables(spark, location).service_logs))
+    return health_by_hour(syslog_lines(read_tables(spark, location).service_logs, (STATS,)))
 
 
 # ---------------------------------------------------------------- request tracing
@@ -270,15 +274,21 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
     holding a term learned before them, until the kept set stops growing.
     Each round writes its new terms and new lines once to the checkpoint
     folder; the kept set and the learned terms are unions of those tables,
-    so lineage stays one round deep.
+    so lineage stays one round deep. Only the written result outlasts the call.
     """
-    spark = logs.sparkSession
-    lines, _ = materialize(distinct_lines(logs).select("file", "line_no", "line"), "trace-lines")
+    paths: list[str] = []
+
+    def written(df: DataFrame, tag: str) -> DataFrame:
+        table, path = materialize(df, tag)
+        paths.append(path)
+        return table
+
+    lines = written(distinct_lines(logs).select("file", "line_no", "line"), "trace-lines")
     pos = F.struct("file", "line_no")
     seed = F.col("line").contains(search)
     if errors:
         seed = seed | F.col("line").contains("[ERR")
-    taught, _ = materialize(lines.select("file", "line_no", F.explode(
+    taught = written(lines.select("file", "line_no", F.explode(
         _trace_terms(follow_pid, follow_auth, follow_trace)).alias("term")), "trace-terms")
     possible = taught.select("term").distinct()
     longest = (taught.where(F.col("term").rlike("^[0-9]+$"))
@@ -291,8 +301,8 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
                      .select("run", F.explode(_run_substrings(F.col("k"))).alias("term"))
                      .join(possible, "term", "left_semi"))
     cands = runs.join(run_terms, "run", "inner").select("file", "line_no", "term").distinct()
-    cands, _ = materialize(cands, "trace-candidates")
-    fresh, _ = materialize(lines.where(seed).select("file", "line_no"), "trace-kept")
+    cands = written(cands, "trace-candidates")
+    fresh = written(lines.where(seed).select("file", "line_no"), "trace-kept")
     kept_parts = [fresh]
     changed_parts: list[DataFrame] = []
     while True:
@@ -302,21 +312,32 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
             learned = _union(changed_parts).groupBy("term").agg(F.min("since").alias("since"))
             taught_now = (taught_now.join(learned, "term", "left")
                           .where(F.col("since").isNull() | (F.col("since_now") < F.col("since"))))
-        changed, _ = materialize(taught_now.select("term", F.col("since_now").alias("since")), "trace-terms")
+        changed = written(taught_now.select("term", F.col("since_now").alias("since")), "trace-terms")
         changed_parts.append(changed)
         reached = (cands.join(changed, "term", "inner").where(pos > F.col("since"))
                    .select("file", "line_no").distinct().join(_union(kept_parts), ["file", "line_no"], "left_anti"))
-        fresh, _ = materialize(reached, "trace-kept")
+        fresh = written(reached, "trace-kept")
         if fresh.isEmpty():
-            return lines.join(_union(kept_parts), ["file", "line_no"], "left_semi")
+            result, _ = materialize(lines.join(_union(kept_parts), ["file", "line_no"], "left_semi"), "trace-result")
+            discard(logs.sparkSession, *paths)
+            return result
         kept_parts.append(fresh)
 
 
 def trace_logs(spark: SparkSession, location: str, search: str = "authtoken=", errors: bool = False,
                follow_pid: bool = True, follow_auth: bool = True, follow_trace: bool = True,
-               whole_tokens: bool = False) -> DataFrame:
-    """Follow requests through the service logs; one row per kept line: (file, line_no, line)."""
-    return trace_lines(read_tables(spark, location).service_logs, search, errors, follow_pid, follow_auth,
+               whole_tokens: bool = False, first_file: str | None = None, last_file: str | None = None) -> DataFrame:
+    """Follow requests through the service logs; one row per kept line: (file, line_no, line).
+
+    `first_file` and `last_file` restrict the search to log files whose names
+    lie between them, both included.
+    """
+    logs = read_tables(spark, location).service_logs
+    if first_file is not None:
+        logs = logs.where(F.col("file") >= first_file)
+    if last_file is not None:
+        logs = logs.where(F.col("file") <= last_file)
+    return trace_lines(logs, search, errors, follow_pid, follow_auth,
                        follow_trace, whole_tokens=whole_tokens)
 
 

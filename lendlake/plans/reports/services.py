@@ -36,7 +36,9 @@ def in_house_titles(spark: SparkSession, location: str, days=DEFAULT_RANGE, libr
     cn = t.call_numbers.select(F.col("id").alias("call_number"), "record")
     bibs = t.bib_records.select(F.col("id").alias("record"), "title", "author", "isbn")
     siblings = t.copies.select("call_number", F.col("barcode").alias("barcode"))
-    out = (per_copy.join(c, "item", "left").join(cn, "call_number", "left").join(bibs, "record", "left")
+    # one row for each month and call number before its copies are listed, since uncatalogued copies share one
+    per_label = per_copy.join(c, "item", "left").groupBy("month", "call_number").agg(F.sum("n").alias("n"))
+    out = (per_label.join(cn, "call_number", "left").join(bibs, "record", "left")
            .join(siblings, "call_number", "left"))
     return count_by(out, ["month", "title", "author", "isbn", "barcode"], "use_count", "n")
 

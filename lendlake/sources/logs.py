@@ -30,16 +30,8 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(logs: DataFrame) -> DataFrame:
-    """One row per (file, line_no); repeated rows are identical copies.
-
-    The rows are hash-partitioned on the key with an explicit partition count
-    (the session's shuffle width, at least one per core), which the
-    de-duplication reuses; adaptive execution keeps that width, so the
-    regular-expression parsing that follows runs on every core.
-    """
-    spark = logs.sparkSession
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return logs.repartition(width, "file", "line_no").dropDuplicates(["file", "line_no"])
+    """One row per (file, line_no); repeated rows are identical copies."""
+    return logs.dropDuplicates(["file", "line_no"])
 
 
 def _ts(text: Column) -> Column:
@@ -53,14 +45,25 @@ def syslog_fields(line: Column | str = "line") -> dict[str, Column]:
     return {"ts": ts, "host": F.regexp_extract(c, SYSLOG_PATTERN, 2), "message": F.regexp_extract(c, SYSLOG_PATTERN, 3)}
 
 
-def syslog_lines(logs: DataFrame) -> DataFrame:
-    """Distinct syslog-layout lines with their own time and host: (file, line_no, line, ts, host, message)."""
+def syslog_marks(logs: DataFrame, phrases: tuple[str, ...]) -> DataFrame:
+    """Syslog-layout lines with their own time and host: (file, line_no, line, ts, host), repeated rows included.
+
+    `line` is NULL where the text holds none of `phrases`, so checks that look
+    for these move and store no other text.
+    """
     f = syslog_fields()
-    out = distinct_lines(logs).select("file", "line_no", "line", f["ts"].alias("ts"), f["host"].alias("host"),
-                                      f["message"].alias("message"))
+    mentioned = F.lit(False)
+    for phrase in phrases:
+        mentioned = mentioned | F.col("line").contains(phrase)
+    out = logs.select("file", "line_no", F.when(mentioned, F.col("line")).alias("line"), f["ts"].alias("ts"), f["host"].alias("host"))
     return out.where(F.col("ts").isNotNull())
 
 
+def syslog_lines(logs: DataFrame, phrases: tuple[str, ...] = ("",)) -> DataFrame:
+    """`syslog_marks` with each line once; by default every line keeps its text."""
+    return distinct_lines(syslog_marks(logs, phrases))
+
+
 def parse_lines(logs: DataFrame) -> DataFrame:
     """Every distinct line with its parsed fields and `layout` ('syslog', 'trace' or NULL)."""
     c = F.col("line")

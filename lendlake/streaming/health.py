@@ -1,13 +1,12 @@
 """Structured Streaming versions of the service-health and error-alert checks.
 
-Log rows are read as a file stream. Repeated rows (same file, line number and
-time) are dropped by the stream's own de-duplication state, bounded by a
-watermark on the line time. Each micro-batch then writes mergeable partial
-aggregates into its own `batch=<id>` partition of a state table; a replayed
-batch overwrites its partition, so a restart never counts a line twice, and
-the checkpoint records which input files were consumed, so none is lost. The
-result table merges all partials with the same functions the batch checks
-use, so once every row is consumed it equals them.
+Log rows are read as a file stream. Each micro-batch appends its lines' key,
+time and host, and the text where the check needs it, to a table beside the
+checkpoint, in its own `batch=<id>` partition. A replayed batch overwrites its
+partition, and the checkpoint records which input files were consumed, so a
+restart loses nothing. The result is computed from that table by the functions
+of the batch checks after removing repeated lines. A line therefore counts once,
+in the window of its own time, however late it arrives.
 """
 
 from __future__ import annotations
@@ -16,21 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.plans.monitoring import (
+    DISCONNECT,
+    NULL_CALL,
+    STATS,
     alert_partials,
     disconnects_from,
-    health_partials,
-    merge_health,
+    health_by_hour,
     null_counts_from,
 )
 from lendlake.sinks.feeds import is_dir
 from lendlake.sinks.paths import fresh_dir
-from lendlake.sources.logs import syslog_fields
+from lendlake.sources.logs import distinct_lines, syslog_marks
 from lendlake.sources.tables import SCHEMAS
 
+SEEN_SCHEMA = "file string, line_no bigint, line string, ts timestamp_ntz, host string, batch bigint"
 
-def log_stream(spark: SparkSession, source: str, late_delay: str = "7 days",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Syslog-layout lines of a stream of log-row files, each line once: (file, line_no, line, ts, host).
+
+def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of log-row files.
 
     `source` is a folder that receives Parquet files of log rows, or a single
     Parquet file, whose folder is then watched for that name only.
@@ -41,53 +43,49 @@ def log_stream(spark: SparkSession, source: str, late_delay: str = "7 days",
     if not is_dir(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader, source = reader.option("pathGlobFilter", name), folder
-    rows = reader.parquet(source)
-    f = syslog_fields()
-    lines = rows.select("file", "line_no", "line", f["ts"].alias("ts"), f["host"].alias("host"))
-    lines = lines.where(F.col("ts").isNotNull()).withColumn("event_time", F.col("ts").cast("timestamp"))
-    deduped = lines.withWatermark("event_time", late_delay).dropDuplicates(["file", "line_no", "event_time"])
-    return deduped.drop("event_time")
+    return reader.parquet(source)
+
+
+def _seen_path(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}-lines"
 
 
-def _run(stream: DataFrame, partials_fn, state_path: str, checkpoint: str) -> None:
-    """Drive the stream to the end of the available input, writing one partial per batch."""
+def _consume(stream: DataFrame, phrases: tuple[str, ...], checkpoint: str) -> None:
+    """Drive the stream to the end of the available input, adding each batch to the table of seen lines."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (partials_fn(batch).withColumn("batch", F.lit(batch_id))
+        (syslog_marks(batch, phrases).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(state_path))
+         .partitionBy("batch").parquet(_seen_path(checkpoint)))
 
     query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _partials(spark: SparkSession, state_path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(state_path).drop("batch")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def seen_lines(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every line that the stream with this checkpoint has consumed so far, once; empty before its first batch."""
+    path = _seen_path(checkpoint)
+    if not is_dir(spark, path):
+        return spark.createDataFrame([], SEEN_SCHEMA).drop("batch")
+    return distinct_lines(spark.read.schema(SEEN_SCHEMA).parquet(path)).drop("batch")
 
 
-HEALTH_PARTIAL_SCHEMA = "host string, hour timestamp_ntz, lines bigint, max_drone_pct int, worst int"
-ALERT_PARTIAL_SCHEMA = "minute timestamp_ntz, null_calls bigint, disconnects bigint, lines bigint"
+def current_service_health(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Service health over the lines consumed so far; may be read while the stream runs."""
+    return health_by_hour(seen_lines(spark, checkpoint))
 
 
-def stream_service_health(spark: SparkSession, location: str, checkpoint: str | None = None,
-                          state_path: str | None = None, source: str | None = None,
-                          late_delay: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_service_health(spark: SparkSession, location: str, checkpoint: str | None = None, source: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Service health kept current as log rows arrive; returns the result after consuming what is available.
 
     `source` defaults to the `service_logs` table under `location`. Pass the
-    same `checkpoint` and `state_path` on the next run to resume.
+    same `checkpoint` on the next run to resume.
     """
-    base = fresh_dir(spark, "stream_service_health")
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    state_path = state_path or f"{base}/state"
+    checkpoint = checkpoint or f"{fresh_dir(spark, 'stream_service_health')}/checkpoint"
     source = source or f"{location.rstrip('/')}/service_logs.parquet"
-    _run(log_stream(spark, source, late_delay, max_files_per_trigger), health_partials, state_path, checkpoint)
-    return merge_health(_partials(spark, state_path, HEALTH_PARTIAL_SCHEMA))
+    _consume(log_stream(spark, source, max_files_per_trigger), (STATS,), checkpoint)
+    return current_service_health(spark, checkpoint)
 
 
 def error_alerts_from(partials: DataFrame, minutes: int = 5, null_warn: int = 5, null_crit: int = 10,
@@ -105,19 +103,20 @@ def error_alerts_from(partials: DataFrame, minutes: int = 5, null_warn: int = 5,
     return nulls.unionByName(disconnects)
 
 
-def stream_error_alerts(spark: SparkSession, location: str, checkpoint: str | None = None,
-                        state_path: str | None = None, source: str | None = None, minutes: int = 5,
-                        late_delay: str = "7 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Gateway NULL and disconnect alerts kept current as log rows arrive."""
-    base = fresh_dir(spark, "stream_error_alerts")
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    state_path = state_path or f"{base}/state"
+def current_error_alerts(spark: SparkSession, checkpoint: str, minutes: int = 5) -> DataFrame:
+    """Both alert checks over the lines consumed so far; may be read while the stream runs."""
+    return batch_error_alerts(seen_lines(spark, checkpoint), minutes)
+
+
+def stream_error_alerts(spark: SparkSession, location: str, checkpoint: str | None = None, source: str | None = None,
+                        minutes: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Gateway NULL and disconnect alerts kept current as log rows arrive; parameters as in `stream_service_health`."""
+    checkpoint = checkpoint or f"{fresh_dir(spark, 'stream_error_alerts')}/checkpoint"
     source = source or f"{location.rstrip('/')}/service_logs.parquet"
-    _run(log_stream(spark, source, late_delay, max_files_per_trigger), alert_partials, state_path, checkpoint)
-    return error_alerts_from(_partials(spark, state_path, ALERT_PARTIAL_SCHEMA), minutes)
+    _consume(log_stream(spark, source, max_files_per_trigger), (NULL_CALL, DISCONNECT), checkpoint)
+    return current_error_alerts(spark, checkpoint, minutes)
 
 
 def batch_error_alerts(lines: DataFrame, minutes: int = 5) -> DataFrame:
-    """The batch form of `stream_error_alerts` over syslog lines, for comparison."""
+    """The batch form of `stream_error_alerts` over syslog lines."""
     return error_alerts_from(alert_partials(lines), minutes)
-

@@ -20,12 +20,28 @@ def test_stream_equals_batch_over_a_table(spark, data_root):
 def test_restart_neither_loses_nor_double_counts(spark, data_root, scratch_dir):
     location = f"{data_root}/sf0.001"
     logs = spark.read.parquet(f"{location}/service_logs.parquet")
-    source, checkpoint, state = f"{scratch_dir}/in", f"{scratch_dir}/ck", f"{scratch_dir}/state"
+    source, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/ck"
     early = F.col("file") < "2024/11/06"
     logs.where(early).write.parquet(f"{source}/part=1")
-    first = health.stream_service_health(spark, location, checkpoint, state, source)
+    first = health.stream_service_health(spark, location, checkpoint, source)
     assert first.count() > 0
     # the second delivery repeats some already-counted rows, as re-sent log files do
     logs.where(~early).unionByName(logs.where(early).limit(40)).write.parquet(f"{source}/part=2")
-    again = health.stream_service_health(spark, location, checkpoint, state, source, max_files_per_trigger=1)
+    again = health.stream_service_health(spark, location, checkpoint, source, max_files_per_trigger=1)
     assert set(again.collect()) == set(monitoring.service_health(spark, location).collect())
+
+
+def test_lines_that_arrive_late_count_and_results_can_be_read_in_between(spark, data_root, scratch_dir):
+    location = f"{data_root}/sf0.001"
+    logs = spark.read.parquet(f"{location}/service_logs.parquet")
+    source, checkpoint = f"{scratch_dir}/late-in", f"{scratch_dir}/late-ck"
+    assert health.current_error_alerts(spark, checkpoint).count() == 0
+    files = sorted(r.file for r in logs.select("file").distinct().collect())
+    middle = files[len(files) // 2]
+    logs.where(F.col("file") >= middle).write.parquet(f"{source}/part=1")
+    health.stream_error_alerts(spark, location, checkpoint, source)
+    newest = syslog_lines(logs.where(F.col("file") >= middle))
+    assert set(health.current_error_alerts(spark, checkpoint).collect()) == set(health.batch_error_alerts(newest).collect())
+    logs.where(F.col("file") < middle).write.parquet(f"{source}/part=2")
+    assert set(health.stream_error_alerts(spark, location, checkpoint, source).collect()) == set(
+        health.batch_error_alerts(syslog_lines(logs)).collect())
