@@ -56,6 +56,8 @@ SCHEMAS: dict[str, str] = {
         "xact_finish timestamp_ntz, due_date timestamp_ntz, checkin_time timestamp_ntz, "
         "phone_renewal boolean, desk_renewal boolean, opac_renewal boolean, aged boolean"
     ),
+    "patron_births": "patron bigint, birth_year bigint",
+    "archived_loan_patrons": "loan bigint, home_ou bigint, profile bigint, profile_name string, birth_year bigint",
     "holds": (
         "id bigint, hold_type string, target bigint, current_copy bigint, requestor bigint, "
         "pickup_lib bigint, request_lib bigint, fulfillment_lib bigint, request_time timestamp_ntz, "
@@ -129,6 +131,14 @@ class LibraryTables:
     def loans(self) -> DataFrame:
         return read_table(self.spark, self.location, "loans")
 
+    @cached_property
+    def patron_births(self) -> DataFrame:
+        return read_table(self.spark, self.location, "patron_births")
+
+    @cached_property
+    def archived_loan_patrons(self) -> DataFrame:
+        return read_table(self.spark, self.location, "archived_loan_patrons")
+
     @cached_property
     def holds(self) -> DataFrame:
         return read_table(self.spark, self.location, "holds")
