@@ -2,9 +2,9 @@
 
 Rows that may be similar share a bucket: a rare token, a block of a hash. In
 every bucket one leader is compared with all others first. Members similar to
-it are connected already and need no comparison among themselves. What is left
-are the members that the leader does not connect; those are compared with every
-member of their buckets that lies in another component, so no link is lost.
+it are connected already and need no comparison among themselves. In further
+turns, one of the members left out leads. Those that no leader connects are
+compared with every member of their buckets that lies in another component, so no link is lost.
 A bucket of a thousand copies costs a thousand comparisons, not half a million.
 """
 
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from lendlake.sinks.paths import discard, materialize
 
 
+#: Leaders of a bucket, one after the other, before its members are compared one by one. More of them save comparisons.
+TURNS = 3
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected edges (a, b): one row (node, component), the component being its smallest node.
 
@@ -67,24 +71,30 @@ def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column]
     members, members_path = materialize(members.select("bucket", "node", info.alias("info")), "members")
     nodes = members.select("node").distinct()
     rank = F.lit(0) if centre is None else F.col("info")[centre]
-    leads = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node", "info")).alias("lead"))
-    first = (members.join(leads, "bucket").where("node != lead.node").where(may_link(F.col("info"), F.col("lead.info")))
-             .groupBy("node").agg(F.min(F.struct("lead.rank", "lead.node")).alias("lead"))
-             .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct())
-    first, first_path = materialize(first, "pairs")
-    links, links_path = materialize(similar(first, nodes), "links")
-
-    known = components(links)
-    own = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = own.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-    own, own_path = materialize(own.join(main.drop("last"), "bucket"), "members")
+    own = members.withColumns({"component": F.col("node"), "main": F.lit(None).cast(members.schema["node"].dataType)})
+    known, compared, paths = None, None, [members_path]
+    for _ in range(TURNS):
+        leads = own.where(~F.col("component").eqNullSafe(F.col("main"))).groupBy("bucket").agg(
+            F.min(F.struct(rank.alias("rank"), "node", "info", "component")).alias("lead"))
+        led = (own.join(leads, "bucket").where("component != lead.component").where(may_link(F.col("info"), F.col("lead.info")))
+               .groupBy("node").agg(F.min(F.struct("lead.rank", "lead.node")).alias("lead"))
+               .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct())
+        led, led_path = materialize(led if compared is None else led.join(compared, ["a", "b"], "left_anti"), "pairs")
+        links, links_path = materialize(similar(led, nodes), "links")
+        compared = led if compared is None else compared.unionByName(led)
+        edges = links if known is None else links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        known = components(edges)
+        own = own.drop("component", "main").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        main = own.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
+        own, own_path = materialize(own.join(main.drop("last"), "bucket"), "members")
+        paths += [led_path, links_path, own_path]
     apart = own.where("component != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "info", "component")])
     rest = (apart.join(own, "bucket")
             .where((F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("node_a") < F.col("node"))))
             .where(may_link(F.col("info_a"), F.col("info")))
-            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
     rest, rest_path = materialize(rest, "pairs")
     more, more_path = materialize(similar(rest, nodes), "links")
     groups = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
-    discard(index.sparkSession, members_path, first_path, links_path, own_path, rest_path, more_path)
+    discard(index.sparkSession, *paths, rest_path, more_path)
     return groups
