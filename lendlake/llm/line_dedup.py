@@ -1,10 +1,11 @@
 """Removal of lines that repeat, word for word or nearly so, across a corpus.
 
 Lines are compared in lower case without surrounding blanks. Equal ones are one
-line from the start. The others get a SimHash, in which similar lines differ in
-few bits. Each different word of a line counts once in it. Of five blocks of the hash, two at least are free of up to three
-differing bits, so lines that share two blocks are candidates, and their edit
-distance decides. One occurrence of every connected group of lines stays.
+line from the start. The others get a SimHash of their different words, in which
+similar lines differ in few bits. Of five blocks of the hash, two at least are
+free of up to three differing bits, so lines that share two blocks are
+candidates, and their edit distance decides. One occurrence of every connected
+group of lines stays.
 """
 
 from __future__ import annotations
