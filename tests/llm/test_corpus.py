@@ -81,6 +81,19 @@ def test_one_of_each_group_of_lines_stays(spark):
     assert [rows[i].n_removed for i in range(6)] == [0, 1, 0, 0, 1, 1] and rows[0].node == "clash"
 
 
+def test_lines_that_differ_in_one_word_are_repeats(spark):
+    rng = random.Random(5)
+    texts = []
+    for n in range(5, 51):
+        words = ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(n)]
+        at = rng.randrange(n)
+        changed = [*words[:at], words[at][:-2] + "zz", *words[at + 1:]]
+        texts += [" ".join(words), " ".join(changed), " ".join(words[:at] + ["x"] + words[at:])]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], DOCS)
+    kept = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("text != ''").collect()}
+    assert kept == set(range(0, len(texts), 3))
+
+
 def test_url_rules_and_membership_without_errors(spark):
     urls = ["http://a.example.com/en/x?q", "HTTP://WWW.Example.com/en/", "https://x.net/fr", "http://net/fr/1", "notanexample.com/en/", None, "http://com", "s://b.com/#/"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, rule string")
