@@ -1,7 +1,7 @@
 """Removal of lines that repeat, word for word or nearly so, across a corpus.
 
 Lines are compared in lower case without surrounding blanks. Equal ones are one
-line from the start. The others are candidates if they share most
+line from the start, however short. The others are candidates if they share most
 of their words in place or a similar SimHash, and their edit distance decides.
 
 For the first, a line is cut into quarters, and what is left without one of them,
@@ -100,8 +100,8 @@ def _buckets(simhash: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words: int = 5, id: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with repeated lines taken out of `text`; all other columns stay as they are.
 
-    Lines of fewer than `least_words` words always stay. Two others are linked if
-    they are equal in lower case without surrounding blanks, or if their edit distance
+    Two lines are linked if they are equal in lower case without surrounding
+    blanks, or if they have `least_words` words or more and their edit distance
     is at most 1 - similarity of the longer one. All such lines that differ in
     one word are found, and of those that differ in more, the ones that share
     half of their words in place or have SimHashes that differ in three bits at
@@ -116,7 +116,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     row = F.xxhash64(F.col(id), F.col(text))
     most = (1 << COUNTERS[0] - 1) - 1  # words that the narrow counters can take; the highest one leaves the sign free
     long_texts = docs.where(F.octet_length(text) > 2 * most)  # only these can hold a longer line
-    lines, lines_path = materialize(_lines(docs, row, id, text).where(F.size(F.split("norm", " ")) >= least_words).select("row", "id", "at", "node"), "lines")
+    lines, lines_path = materialize(_lines(docs, row, id, text).select("row", "id", "at", "node"), "lines")
     hashed = _hashed(_worded(_lines(docs, row, id, text)).where(F.col("n_words").between(least_words, most)), COUNTERS[0]).unionByName(
         _hashed(_worded(_lines(long_texts, row, id, text)).where(F.col("n_words") > max(most, least_words - 1)), COUNTERS[1]))
     hashed, hashed_path = materialize(hashed.distinct(), "simhashes")

@@ -77,8 +77,8 @@ def test_one_of_each_group_of_lines_stays(spark):
     texts = [f"{line}\nfirst own line with enough words\nok", f"  {line.upper()}\nok", None, "", f"second own line, also with words\n{line}", line]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], DOCS)
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert [rows[i].text for i in range(6)] == [texts[0], "ok", None, "", "second own line, also with words", ""]
-    assert [rows[i].n_removed for i in range(6)] == [0, 1, 0, 0, 1, 1] and rows[0].node == "clash"
+    assert [rows[i].text for i in range(6)] == [texts[0], "", None, "", "second own line, also with words", ""]
+    assert [rows[i].n_removed for i in range(6)] == [0, 2, 0, 0, 1, 1] and rows[0].node == "clash"
 
 
 def test_lines_that_differ_in_one_word_are_repeats(spark):
@@ -94,6 +94,13 @@ def test_lines_that_differ_in_one_word_are_repeats(spark):
     assert kept == set(range(0, len(texts), 3))
 
 
+def test_short_lines_and_lines_without_blanks_are_repeats_but_blank_ones_are_not(spark):
+    texts = ["Read more\n\n図書館は毎日午前九時から午後八時まで開いています\n\r", "own\n\nread more\n\r\n図書館は毎日午前九時から午後八時まで開いています", "図書館は毎日午前九時から午後七時まで開いています\nlast"]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], DOCS)
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert rows == {0: texts[0], 1: "own\n\n\r", 2: "last"}
+
+
 def test_url_rules_and_membership_without_errors(spark):
     urls = ["http://a.example.com/en/x?q", "HTTP://WWW.Example.com/en/", "https://x.net/fr", "http://net/fr/1", "notanexample.com/en/", None, "http://com", "s://b.com/#/"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, rule string")
