@@ -10,7 +10,7 @@ amid paragraphs stays and a lone sentence in a menu goes.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -31,7 +31,6 @@ _UNSEEN = {"script", "style", "head", "template", "noscript", "svg", "iframe", "
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
            "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-_CONTENT = {"article", "main"}
 _BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 #: Words in class, id and role attributes that mark boilerplate.
 _MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
@@ -40,6 +39,10 @@ _MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner",
           "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 #: Words that say a container is laid out for such a part, not that it is one, as in "has-sidebar".
 _NEGATIONS = {"has", "no", "with", "without"}
+#: Elements, and words in attributes, of parts that have articles of their own: teasers and comments.
+_LISTS, _LIST_MARKS = {"nav", "footer", "aside"}, {"comment", "comments", "disqus", "related"}
+#: What may stand in a head; anything else ends one whose end tag is missing.
+_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CLOSES_P = {"p", "div", "ul", "ol", "dl", "table", "section", "article", "aside", "footer", "header", "nav", "main", "form", "blockquote", "pre",
              "h1", "h2", "h3", "h4", "h5", "h6", "hr"}
@@ -60,15 +63,20 @@ class _Open(NamedTuple):
     place: int
     number: int
     unseen: bool
+    listed: bool
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks, closing what its author left open as browsers do."""
+    """Splits a page into blocks, closing what its author left open as browsers do.
 
-    def __init__(self):
+    `wrappers` are the numbers of forms that hold the page itself.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [_Open("", 0, 0, False)]
+        self.open = [_Open("", 0, 0, False, False)]
+        self.wrappers, self.in_forms = wrappers, Counter()
         self.elements = self.links = self.linked = 0
         self.pieces: list[str] = []
 
@@ -77,25 +85,41 @@ class _Blocks(HTMLParser):
         if text:
             around = next(o for o in reversed(self.open) if o.tag not in _INLINE)
             self.blocks.append(Block(text, min(self.linked, len(text)), around.place, around.number, around.tag))
+            self.in_forms.update({o.number: len(text) for o in self.open if o.tag == "form"})
         self.pieces, self.linked = [], 0
 
+    def place(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
+        """Place of an element about to open, and whether it is in a list of teasers or comments."""
+        place, listed = self.open[-1].place, self.open[-1].listed
+        if tag in ("html", "body") or listed and tag != "main":
+            return place, listed
+        words = {k: {w.lower() for w in _WORD.findall(v)} for k, v in attrs if v and k in ("class", "id", "role")}
+        if place == 1 and not words.get("id", set()) <= _LIST_MARKS:
+            del words["id"]  # names a section of the text, as in "related-work"
+        marks = set().union(*words.values())
+        if "elementor" in marks:
+            marks.discard("widget")  # this page builder calls every element so
+        marked = marks & _MARKS
+        if tag == "main" or tag == "article" and (place >= 0 or not marked) or place >= 0 and "main" in marks and not marked:
+            return 1, False
+        if place >= 0 and (tag in _BOILERPLATE and self.elements + 1 not in self.wrappers or marked and not marks & _NEGATIONS
+                           or place == 0 and (tag == "header" or "header" in marks)):
+            place = -1
+        return place, place < 0 and (tag in _LISTS or bool(marks & _LIST_MARKS))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in _HEAD:
+            self.leave("head")
         if tag not in _INLINE:
             self.finish_block()
             if tag in _CLOSES_P and any(o.tag == "p" for o in self.open):
                 self.leave("p")
         if tag in _VOID:
             return
-        around, place = self.open[-1], self.open[-1].place
-        if place >= 0:
-            marks = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _WORD.findall(v)} if tag not in ("html", "body") else set()
-            if tag in _CONTENT or "main" in marks and not marks & _MARKS:
-                place = 1
-            elif tag in _BOILERPLATE or marks & _MARKS and not marks & _NEGATIONS or place == 0 and (tag == "header" or "header" in marks):
-                place = -1
+        around, (place, listed) = self.open[-1], self.place(tag, attrs)
         self.elements += 1
         self.links += tag == "a"
-        self.open.append(_Open(tag, place, self.elements, around.unseen or tag in _UNSEEN))
+        self.open.append(_Open(tag, place, self.elements, around.unseen or tag in _UNSEEN, listed))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -112,19 +136,31 @@ class _Blocks(HTMLParser):
         self.links -= tag == "a"
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.leave("head")
         if not self.open[-1].unseen:
             self.pieces.append(data)
             if self.links:
                 self.linked += len(data)
 
 
-def page_blocks(html: str | None) -> list[Block]:
-    """The visible text blocks of a page in page order, character references decoded and white space single."""
-    parser = _Blocks()
-    parser.feed(html or "")
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> _Blocks:
+    parser = _Blocks(wrappers)
+    parser.feed(html)
     parser.close()  # the text after an unfinished tag
     parser.finish_block()
-    return parser.blocks
+    return parser
+
+
+def page_blocks(html: str | None) -> list[Block]:
+    """The visible text blocks of a page in page order, character references decoded and white space single.
+
+    A form with more than half of the page's text is not a part of the page but holds it.
+    """
+    parser = _parsed(html or "")
+    half = sum(len(b.text) for b in parser.blocks) / 2
+    wrappers = frozenset(form for form, size in parser.in_forms.items() if size > half)
+    return _parsed(html or "", wrappers).blocks if wrappers else parser.blocks
 
 
 def text_features(blocks: Sequence[Block]) -> np.ndarray:

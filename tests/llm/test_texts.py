@@ -59,6 +59,28 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert texts[2] == texts[3] == ""
 
 
+TEXT = "<p>The first paragraph is long enough, and says something.</p><p>The second one, too, has a few words to say.</p>"
+NAV = "<nav><a href=/a>Home</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form id=aspnetForm>{NAV}<article>{TEXT}</article></form>",
+    f"<body><form id=aspnetForm>{NAV}<div>{TEXT}</div></form>",
+    f'<body>{NAV}<div class="elementor-widget elementor-widget-theme-post-content">{TEXT}</div>',
+    f'<body>{NAV}<div class="sidebar-right"><article>{TEXT}</article></div>',
+    f'<body>{NAV}<article><section id="search-methods">{TEXT}</section></article>',
+    f'<body>{NAV}<main><section id="related-work">{TEXT}</section></main>',
+    f"<html><head><title>T</title><body>{NAV}<article>{TEXT}</article>",
+    f"<head><title>T</title>{NAV}<article>{TEXT}</article>",
+    f'<body>{NAV}<article>{TEXT}</article><div class="related"><article><p>Another story, which you may like.</p></article></div>',
+])
+def test_wrappers_and_section_names_do_not_hide_the_text(page):
+    import numpy as np
+
+    text = main_text.content_text(main_text.page_blocks(page), np.array([-4.0, 1.0, -4.0, 0.5, 0, 0, 0, 0]))
+    assert text == "The first paragraph is long enough, and says something. The second one, too, has a few words to say."
+
+
 def test_minimum_cut_lets_strong_neighbours_decide():
     import numpy as np
 
