@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import bpe, decontaminate, line_dedup, line_quality, set_join
+from lendlake.llm.bloom import subquery_filter
 from lendlake.llm.frames import read
 from lendlake.sinks.paths import materialize
 
+#: Size of the filter that picks repeated rows. It bounds the work, not the result.
+FILTER_BITS = 1 << 22
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that the line quality field, learned from all labels, scores 0.5 or more."""
@@ -28,9 +32,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document, that of the smallest id, of every group with 80 % of their 5-word n-grams in common."""
-    groups = set_join.similar_documents(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group with 80 % of their 5-word n-grams in common: that of the smallest id; rows without an id come last.
+
+    Ids may repeat or be missing. Of rows equal in id and text, one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    named = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row.alias("row")).alias("name"), "text")
+    groups = set_join.similar_documents(named, width=5, percent=80, id="name")
+    others = groups.where("name != component_id").select("name.row")
+    # only rows that may be repeated are moved to where they are compared
+    repeated = subquery_filter(docs.groupBy(row.alias("row")).count().where("count > 1").select("row"), FILTER_BITS)(row)
+    firsts = docs.where(repeated).groupBy(row.alias("row")).agg(F.min(F.struct(*docs.columns)).alias("doc")).select("doc.*")
+    distinct = docs.where(~repeated).unionByName(firsts)
+    return distinct.withColumn("row", row).join(others, "row", "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
