@@ -18,6 +18,8 @@ import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,9 @@ from lendlake.sinks.paths import discard, fresh_dir, materialize
 #: Id that ends every document.
 END = 0
 #: Compressed size at which a file is full. A file is one value in memory while it is written or read.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
+#: With this many files at most, every task gets the list of them (16 bytes each); with more, the list is joined.
+MOST_SENT = 1_000_000
 #: The last bytes of every file: the flag for checksums and the mark of a seek table.
 TAIL = b"\x80" + struct.pack("<I", 0x8F92EAB1)
 SKIPPED_FRAME = 0x184D2A5E
@@ -45,32 +49,69 @@ _LATIN = re.compile("[^\u0250-\U0010ffff]*")
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 _LATIN_PIECE = re.compile(rf"\s*[^\s{_LETTERS}]*[{_LETTERS}]+|\s*[^\s{_LETTERS}]+|\s+")
 _PIECE = re.compile(r"\s*\S+|\s+")
-#: White space to Python, but not to encoders.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_LONG = 1 << 22
+_PLAIN_PIECE = re.compile(r" \S+")
+#: A border where long texts are cut, and how many characters they are cut into.
+_BORDER, _LONG = re.compile(r"\S(?=[ \n])"), 1 << 20
+#: Pieces that are encoded as one text.
+_JOINED = 1000
 
 
-def _pieces(text: str) -> Iterator[str] | list[str]:
-    piece = _LATIN_PIECE if _LATIN.fullmatch(text) else _PIECE
-    return piece.findall(text) if len(text) < _LONG else (found[0] for found in piece.finditer(text))
+class TextEncoder:
+    """Ids of texts under a byte-level tokenizer file, each different piece encoded once.
 
-
-def text_encoder(definition: str):
-    """A function from a list of texts to their ids in one array, with the places where each text's ids start and end.
-
-    `definition` is the content of a byte-level tokenizer file. Special tokens
-    written out in a text become their own ids.
+    Special tokens written out in a text become their own ids.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    table = WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-
-    def encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        return table.of([text] if _SEPARATORS.search(text) or any(s in text for s in special) else _pieces(text) for text in texts)
 
-    return encode
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        blank, vocabulary = self.tokenizer.encode(" ").tokens[0], self.tokenizer.get_vocab()
+        self.starts_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_blank[[id for token, id in vocabulary.items() if token.startswith(blank)]] = True
+        # texts with these aren't cut; the last four are white space to Python, but not to encoders
+        whole = [*(token.content for token in self.tokenizer.get_added_tokens_decoder().values()), *"\x1c\x1d\x1e\x1f"]
+        self.whole = re.compile("|".join(map(re.escape, whole)))
+        self.table = WordIds(self.encode_pieces)
+
+    def library(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """For WordIds. Pieces whose only white space is a blank at the start are joined: an id with a blank starts the next one."""
+        plain = list(filter(_PLAIN_PIECE.fullmatch, pieces))
+        others = [piece for piece in pieces if not _PLAIN_PIECE.fullmatch(piece)]
+        joined = self.library(["".join(plain[at:at + _JOINED]) for at in range(0, len(plain), _JOINED)])
+        ids, other_ids = np.fromiter(chain.from_iterable(joined), np.int32), self.library(others)
+        counts = np.diff(np.flatnonzero(self.starts_blank[ids]), append=len(ids)) if plain else []
+        return (plain + others, np.concatenate([ids, np.fromiter(chain.from_iterable(other_ids), np.int32)]),
+                np.concatenate([counts, np.fromiter(map(len, other_ids), np.int64)]).astype(np.int64))
+
+    def pieces(self, text: str) -> list[str]:
+        if self.whole.search(text):
+            return [text]
+        return (_LATIN_PIECE if _LATIN.fullmatch(text) else _PIECE).findall(text)
+
+    def long(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        while at < len(text):
+            border = _BORDER.search(text, at + _LONG)
+            end = border.end() if border else len(text)
+            parts += self.encode([text[at:end]], whole=True)
+            at = end
+        return np.concatenate(parts)
+
+    def encode(self, texts: Sequence[str], whole: bool = False) -> list[np.ndarray]:
+        """Ids of each text. Long texts are encoded part by part, unless they are to be taken `whole`."""
+        long = {n: self.long(text) for n, text in enumerate(texts) if len(text) > _LONG and not whole and not self.whole.search(text)}
+        pieces = [[] if n in long else self.pieces(text) for n, text in enumerate(texts)]
+        ids, before = self.table.of(pa.array(chain.from_iterable(pieces), pa.string()))
+        ends = before[np.cumsum([0, *map(len, pieces)])]
+        return [long[n] if n in long else ids[a:b] for n, (a, b) in enumerate(zip(ends, ends[1:]))]
+
+
+#: The encoder of a Python worker, kept between tasks with its table of pieces.
+_encoder = lru_cache(maxsize=1)(TextEncoder)
 
 
 def checksum(content: bytes) -> int:
@@ -84,12 +125,12 @@ def encode_frames(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        encode, press = text_encoder(shared.value), zstandard.ZstdCompressor(level=3)
+        encoder, press = _encoder(shared.value), zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                ids, ends = encode([t or "" for t in part["text"].to_pylist()])
-                contents = [np.append(ids[a:b], END).astype("<u4").tobytes() for a, b in zip(ends, ends[1:])]
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                ids = encoder.encode([text or "" for text in part["text"].to_pylist()])
+                contents = [np.append(i, END).astype("<u4").tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([len(c) for c in contents], pa.int64()), pa.array(map(checksum, contents), pa.int64()),
                      pa.array(map(press.compress, contents), pa.binary())], names=["id", "size", "checksum", "frame"])
@@ -207,6 +248,7 @@ def read_token_files(spark: SparkSession, folder: str, ids: Sequence[int] | None
     # one row for each file, not for each document
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = found.mapInArrow(sizes, f"file {kind}, total long").select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    starts = F.broadcast(starts) if found.count() <= MOST_SENT else starts
     rows = found.mapInArrow(documents, f"file {kind}, id long, start long, tokens binary")
     return rows.join(starts, "file").select("id", (F.col("start") + F.col("before")).alias("start"),
                                             (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")

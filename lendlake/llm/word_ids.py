@@ -1,57 +1,45 @@
 """Token ids of texts, gathered from the ids of their distinct words.
 
-Most words of a corpus are repeats. A table numbers words as they come, has
-each new one encoded once, and puts the ids of whole texts together with numpy.
+Most words of a corpus are repeats. Arrow numbers the words of a batch, a table
+has each new one encoded once, and numpy puts the ids in the order of the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 #: Words and characters that a table holds before it starts anew. They bound its memory, not its results.
-MOST_WORDS, MOST_CHARACTERS = 400_000, 8 << 20
-
-
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up, and lists the new ones."""
-
-    def __init__(self):
-        self.new: list[str] = []
-        self.characters = 0
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self.characters += len(word)
-        self[word] = number = len(self)
-        return number
+MOST_WORDS, MOST_CHARACTERS = 300_000, 8 << 20
 
 
 class WordIds:
-    """`encode` gives the ids of each word of a list."""
+    """`encode` gets new words. It gives them back in the order of its choice, all their ids in one array, and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]):
         self.encode = encode
         self.clear()
 
     def clear(self) -> None:
-        self.numbers, self.ids, self.starts = _Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.numbers: dict[str, int] = {}
+        self.characters, self.ids, self.starts = 0, np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def of(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each given as its words, in one array, and where each text's ids start and end in it."""
-        if len(self.numbers) > MOST_WORDS or self.numbers.characters > MOST_CHARACTERS:
+    def of(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, one after the other, and the place of each word's first id, with the end of the last."""
+        if len(self.numbers) > MOST_WORDS or self.characters > MOST_CHARACTERS:
             self.clear()
-        at = [np.fromiter(map(self.numbers.__getitem__, words), np.int64) for words in texts]
-        if self.numbers.new:
-            new = self.encode(self.numbers.new)
-            self.numbers.new = []
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in new])])
-        ends = np.cumsum([0, *map(len, at)])
-        at = np.concatenate([np.zeros(0, np.int64), *at])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.numbers]
+        if new:
+            new, ids, counts = self.encode(new)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            self.characters += sum(map(len, new))
+            self.ids = np.concatenate([self.ids, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        at = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         lengths = self.starts[at + 1] - self.starts[at]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(self.starts[at] - before[:-1], lengths) + np.arange(before[-1])
-        return self.ids[places], before[ends]
+        return self.ids[np.repeat(self.starts[at] - before[:-1], lengths) + np.arange(before[-1])], before
