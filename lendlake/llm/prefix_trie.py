@@ -12,43 +12,15 @@ of the tree of twice the height.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.llm.ordered import ordered_digests
 from lendlake.sinks.paths import discard, materialize
 
 _WORDS = r"[^\x20\x09-\x0D]+"
 
 
-def ordered_digests(rows: DataFrame, key: str, order: str, piece: str, separator: str) -> DataFrame:
-    """SHA-256 (lowercase hex) of each key's pieces, joined in ascending order of `order`: one row (key, sha256).
-
-    Pieces stream through one hash for each key, so a key with very many of them needs no more memory.
-    """
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, running, keys, digests = None, None, [], []
-        for batch in batches:
-            for k, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                if running is None or k != now:
-                    if running is not None:
-                        keys.append(now)
-                        digests.append(running.hexdigest())
-                    now, running = k, sha256(text.encode())
-                else:
-                    running.update((separator + text).encode())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, batch[0].type), pa.array(digests, pa.string())], names=[key, "sha256"])
-            keys, digests = [], []
-        if running is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([now], batch[0].type), pa.array([running.hexdigest()])], names=[key, "sha256"])
-
-    ordered = rows.repartition(key).sortWithinPartitions(key, order).select(key, piece)
-    return ordered.mapInArrow(digest, f"{key} {rows.schema[key].dataType.simpleString()}, sha256 string")
-
-
 def _hash(*columns: Column) -> Column:
     """128 bits."""
     return F.unhex(F.md5(F.concat_ws(" ", *columns)))
