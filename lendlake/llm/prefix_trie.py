@@ -110,7 +110,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         ((F.col("n_convs") - 1) * F.col("n_words")).alias("saved_tokens"))
     nodes, nodes_path = materialize(nodes, "trie-nodes")
     # only smallest members lead up from a node; copies of a conversation are none
-    leading = prefixes.join(nodes.select("conv_id").distinct(), "conv_id", "left_semi")
+    leading, leading_path = materialize(prefixes.join(nodes.select("conv_id").distinct(), "conv_id", "left_semi"), "trie-paths")
     totals, totals_path = graft_totals(nodes, leading, height, ["n_leaves", "saved_tokens"])
     last = prefixes.groupBy("conv_id").agg(F.max(F.struct("depth", "name")).alias("last")).select(
         F.col("last.name").alias("name"), "conv_id", F.col("conv_id").cast("string").alias("id"))
@@ -120,5 +120,5 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
     trie, _ = materialize(trie, "trie")
-    discard(turns.sparkSession, slim_path, prefixes_path, nodes_path, *[p for p in [totals_path] if p])
+    discard(turns.sparkSession, slim_path, prefixes_path, nodes_path, leading_path, *[p for p in [totals_path] if p])
     return trie

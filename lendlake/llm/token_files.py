@@ -110,8 +110,10 @@ class TextEncoder:
         return [long[n] if n in long else ids[a:b] for n, (a, b) in enumerate(zip(ends, ends[1:]))]
 
 
-#: The encoder of a Python worker, kept between tasks with its table of pieces.
-_encoder = lru_cache(maxsize=1)(TextEncoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """The encoder of a Python worker, kept between tasks with its table of pieces."""
+    return TextEncoder(definition)
 
 
 def checksum(content: bytes) -> int:
