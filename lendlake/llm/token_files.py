@@ -18,7 +18,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -110,12 +109,6 @@ class TextEncoder:
         return [long[n] if n in long else ids[a:b] for n, (a, b) in enumerate(zip(ends, ends[1:]))]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    """The encoder of a Python worker, kept between tasks with its table of pieces."""
-    return TextEncoder(definition)
-
-
 def checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
@@ -127,7 +120,7 @@ def encode_frames(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        encoder, press = _encoder(shared.value), zstandard.ZstdCompressor(level=3)
+        encoder, press = TextEncoder(shared.value), zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
