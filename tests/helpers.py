@@ -37,6 +37,8 @@ def norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
