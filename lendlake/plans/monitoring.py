@@ -29,6 +29,11 @@ def status(count: Column, warn, crit, inclusive: bool = True) -> Column:
     return F.when(count > crit, 2).when(count > warn, 1).otherwise(0).cast("int")
 
 
+def log_rows(spark: SparkSession, location: str, logs: DataFrame | None) -> DataFrame:
+    """`logs` (file, line_no, line), such as lines loaded from raw files, or else the `service_logs` table."""
+    return read_tables(spark, location).service_logs if logs is None else logs
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -40,7 +45,7 @@ def ingest_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, quarantine
 
 
-def log_ingest(spark: SparkSession, location: str, output_path: str | None = None) -> DataFrame:
+def log_ingest(spark: SparkSession, location: str, output_path: str | None = None, logs: DataFrame | None = None) -> DataFrame:
     """Parse raw service log lines into typed events, written partitioned by day.
 
     Events go to `<output>/events` partitioned by `day`, unparsable lines to
@@ -48,8 +53,7 @@ def log_ingest(spark: SparkSession, location: str, output_path: str | None = Non
     rebalanced by day: small days fill one file each, and adaptive execution
     splits a busy day over many tasks.
     """
-    t = read_tables(spark, location)
-    events, quarantine = ingest_logs(t.service_logs)
+    events, quarantine = ingest_logs(log_rows(spark, location, logs))
     target = output_path or fresh_dir(spark, "log_ingest")
     written = events.withColumn("day", F.to_date("ts"))
     (written.hint("rebalance", "day")
@@ -58,9 +62,9 @@ def log_ingest(spark: SparkSession, location: str, output_path: str | None = Non
     return spark.read.schema(written.schema).parquet(f"{target}/events").select(*EVENT_COLUMNS)
 
 
-def log_quarantine(spark: SparkSession, location: str) -> DataFrame:
+def log_quarantine(spark: SparkSession, location: str, logs: DataFrame | None = None) -> DataFrame:
     """Log lines that fit no known layout: (file, line_no, line)."""
-    return ingest_logs(read_tables(spark, location).service_logs)[1]
+    return ingest_logs(log_rows(spark, location, logs))[1]
 
 
 # ---------------------------------------------------------------- time grids
@@ -104,9 +108,9 @@ def gateway_null_counts(lines: DataFrame, minutes: int = 5, warn: int = 5, crit:
 
 
 def gateway_null_alerts(spark: SparkSession, location: str, minutes: int = 5, warn: int = 5,
-                        crit: int = 10) -> DataFrame:
+                        crit: int = 10, logs: DataFrame | None = None) -> DataFrame:
     """Sliding count of gateway calls that returned NULL, with WARN and CRIT per minute."""
-    return gateway_null_counts(syslog_lines(read_tables(spark, location).service_logs, (NULL_CALL,)), minutes, warn, crit)
+    return gateway_null_counts(syslog_lines(log_rows(spark, location, logs), (NULL_CALL,)), minutes, warn, crit)
 
 
 def disconnects_from(per_minute: DataFrame, warn: int = 12, crit: int = 20) -> DataFrame:
@@ -125,15 +129,14 @@ def disconnect_counts(lines: DataFrame, warn: int = 12, crit: int = 20) -> DataF
     return disconnects_from(alert_partials(lines), warn, crit)
 
 
-def disconnect_alerts(spark: SparkSession, location: str, warn: int = 12, crit: int = 20) -> DataFrame:
+def disconnect_alerts(spark: SparkSession, location: str, warn: int = 12, crit: int = 20, logs: DataFrame | None = None) -> DataFrame:
     """Hourly count of network-disconnect reports, with WARN and CRIT status."""
-    return disconnect_counts(syslog_lines(read_tables(spark, location).service_logs, (DISCONNECT,)), warn, crit)
+    return disconnect_counts(syslog_lines(log_rows(spark, location, logs), (DISCONNECT,)), warn, crit)
 
 
-def top_error_host(spark: SparkSession, location: str, pattern: str = NULL_CALL) -> DataFrame:
+def top_error_host(spark: SparkSession, location: str, pattern: str = NULL_CALL, logs: DataFrame | None = None) -> DataFrame:
     """Per hour, the host with the most lines containing `pattern` (ties: greatest name) and its count."""
-    logs = read_tables(spark, location).service_logs.where(F.col("line").contains(pattern))
-    lines = syslog_lines(logs, ())
+    lines = syslog_lines(log_rows(spark, location, logs).where(F.col("line").contains(pattern)), ())
     per = lines.groupBy(hour_start("ts").alias("hour"), "host").agg(F.count(F.lit(1)).alias("n"))
     best = per.groupBy("hour").agg(F.max(F.struct("n", "host")).alias("b"))
     return best.select("hour", F.col("b.host").alias("host"), F.col("b.n").cast("bigint").alias("line_count"))
@@ -198,9 +201,9 @@ def health_by_hour(lines: DataFrame) -> DataFrame:
     return merge_health(health_partials(lines))
 
 
-def service_health(spark: SparkSession, location: str) -> DataFrame:
+def service_health(spark: SparkSession, location: str, logs: DataFrame | None = None) -> DataFrame:
     """Per host and hour, the worst service-health status; hours without stats lines warn."""
-    return health_by_hour(syslog_lines(read_tables(spark, location).service_logs, (STATS,)))
+    return health_by_hour(syslog_lines(log_rows(spark, location, logs), (STATS,)))
 
 
 # ---------------------------------------------------------------- request tracing
@@ -326,13 +329,14 @@ def trace_lines(logs: DataFrame, search: str = "authtoken=", errors: bool = Fals
 
 def trace_logs(spark: SparkSession, location: str, search: str = "authtoken=", errors: bool = False,
                follow_pid: bool = True, follow_auth: bool = True, follow_trace: bool = True,
-               whole_tokens: bool = False, first_file: str | None = None, last_file: str | None = None) -> DataFrame:
+               whole_tokens: bool = False, first_file: str | None = None, last_file: str | None = None,
+               logs: DataFrame | None = None) -> DataFrame:
     """Follow requests through the service logs; one row per kept line: (file, line_no, line).
 
     `first_file` and `last_file` restrict the search to log files whose names
     lie between them, both included.
     """
-    logs = read_tables(spark, location).service_logs
+    logs = log_rows(spark, location, logs)
     if first_file is not None:
         logs = logs.where(F.col("file") >= first_file)
     if last_file is not None:

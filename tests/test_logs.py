@@ -4,9 +4,11 @@ import os
 import re
 
 import duckdb
+import pytest
 
 from lendlake.plans import monitoring, snapshot
-from lendlake.sources.logs import parse_lines, read_log_files
+from lendlake.sinks.versions import publish
+from lendlake.sources.logs import load_log_files, loaded_lines, parse_lines
 from tests.helpers import write_tables
 
 
@@ -98,18 +100,62 @@ def test_health_warns_on_silent_hours(spark):
     assert len(out) == 6
 
 
-def test_read_log_files_numbers_lines_per_file(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "2024", "11", "01")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "gateway.10.log"), "w") as fh:
-        fh.write("2024-11-01 10:00:00 app001 first\n2024-11-01 10:00:01 app001 second\n")
-    with open(os.path.join(folder, "gateway.11.log"), "w") as fh:
-        fh.write("2024-11-01 11:00:00 app002 only\n")
-    rows = sorted((r.file.rsplit("/", 1)[-1], r.line_no, r.line)
-                  for r in read_log_files(spark, os.path.join(scratch_dir, "2024", "*", "*", "*.log")).collect())
-    assert rows == [("gateway.10.log", 1, "2024-11-01 10:00:00 app001 first"),
-                    ("gateway.10.log", 2, "2024-11-01 10:00:01 app001 second"),
-                    ("gateway.11.log", 1, "2024-11-01 11:00:00 app002 only")]
+def test_log_files_load_from_where_the_last_run_stopped(spark, scratch_dir):
+    """Files grow, shrink, vanish in the middle of a line and come anew; the table always equals a single load."""
+    folder, table = f"{scratch_dir}/logs", f"{scratch_dir}/table"
+    files = {}
+
+    def put(name, content, mode="wb"):
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", mode) as file:
+            file.write(content.encode())
+        files[name] = content if mode == "wb" else files[name] + content
+
+    def expected(chosen=lambda name: True):
+        return sorted((name, n, line) for name, text in files.items() if chosen(name) for n, line in enumerate(text.split("\n")[:-1], 1))
+
+    def load(**chosen):
+        return sorted(map(tuple, load_log_files(spark, folder, table, **chosen).collect()))
+
+    put("2024/11/01/a b/gateway.10.log", "first\n\n  blanks \r\nnot yet")
+    put("2024/11/01/c/gateway.11.log", "".join(f"line {n} é\n" for n in range(3000)))
+    put("2024/11/02/c/gateway.00.log", "")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # so that one file is read by many tasks
+    try:
+        assert load(last="2024/11/01/b") == expected(lambda name: "a b" in name)
+        assert load() == expected()
+        put("2024/11/01/a b/gateway.10.log", " ended\nmore\n", "ab")
+        put("2024/11/01/c/gateway.11.log", "".join(f"more {n}\n" for n in range(900)), "ab")
+        put("2024/11/02/c/gateway.00.log", "now\nthere", "ab")
+        assert load() == expected()
+        assert load() == expected()
+        put("2024/11/01/c/gateway.11.log", "shorter\n")
+        put("2024/11/01/a b/gateway.10.log", "")
+        assert load() == expected()
+        put("2024/11/01/c/gateway.11.log", "and longer\n", "ab")
+        assert load(first="2024/11/01/c") == expected(lambda name: name >= "2024/11/01/c")
+        assert sorted(map(tuple, loaded_lines(spark, table).collect())) == expected()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_a_stopped_load_changes_nothing(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/logs")
+    with open(f"{scratch_dir}/logs/stats.00.log", "w", encoding="utf-8") as file:
+        file.write("2024-11-01 10:00:00 app001 Returning NULL from call x\n")
+    table = f"{scratch_dir}/table"
+    assert loaded_lines(spark, table).collect() == []
+
+    def stop(folder):
+        spark.range(1).write.parquet(f"{folder}/lines")
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        publish(spark, table, stop)
+    load_log_files(spark, f"{scratch_dir}/logs", table)
+    alerts = monitoring.gateway_null_alerts(spark, "unused", logs=loaded_lines(spark, table)).collect()
+    assert [row.null_count for row in alerts] == [1]
 
 
 def test_exact_history_keeps_only_real_checkins_and_deletions(spark, data_root):
