@@ -15,6 +15,13 @@ import pyarrow as pa
 MOST_WORDS, MOST_CHARACTERS = 300_000, 8 << 20
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs `at` of `flat`, one after the other, and where each begins, with the end of the last. Run n is flat[starts[n]:starts[n + 1]]."""
+    lengths = starts[at + 1] - starts[at]
+    before = np.concatenate([[0], np.cumsum(lengths)])
+    return flat[np.repeat(starts[at] - before[:-1], lengths) + np.arange(before[-1])], before
+
+
 class WordIds:
     """`encode` gets new words. It gives them back in the order of its choice, all their ids in one array, and how many each has."""
 
@@ -40,6 +47,4 @@ class WordIds:
             self.ids = np.concatenate([self.ids, ids])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
         at = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        lengths = self.starts[at + 1] - self.starts[at]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[np.repeat(self.starts[at] - before[:-1], lengths) + np.arange(before[-1])], before
+        return gather(self.ids, self.starts, at)

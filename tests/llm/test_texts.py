@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -112,3 +113,17 @@ def test_word_pattern_matches_the_byte_classes():
     words = next(word_slices(pa.array([text]), ALPHANUMERIC, lower=True))
     small = re.sub("[A-Z]", lambda m: m[0].lower(), text)
     assert len(words.hashes) == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", small))
+
+
+def test_many_words_merge_as_single_ones():
+    rng = np.random.default_rng(4)
+    merges = {(int(a), int(b)): None for a, b in rng.integers(0, 12, (40, 2))}
+    ranks = {bpe.pair_key(a, b): rank for rank, (a, b) in enumerate(merges)}
+    merged = np.array([int(m) for m in rng.integers(0, 12, len(merges))])
+    pairs = np.array(sorted(ranks))
+    for width in (2, 4, 16):
+        lengths = rng.integers(2, width + 1, 300)
+        words = np.where(np.arange(width) < lengths[:, None], rng.integers(0, 12, (300, width)), -1)
+        found = bpe.merge_words(words, pairs, np.array([ranks[p] for p in pairs.tolist()]), merged)
+        for word, length, symbols in zip(words, lengths, found):
+            assert symbols[symbols >= 0].tolist() == bpe.merge_pairs(word[:length].tolist(), ranks, merged.tolist())
