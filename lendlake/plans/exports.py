@@ -73,7 +73,7 @@ def snapshot_export(spark: SparkSession, location: str, out_dir: str | None = No
                 "biblio_id", "hold_count", "holds_branch"),
             "Metarecords": lambda: snapshot.metarecord_rows(t, org, as_of, exclude_mods),
             "Orders": lambda: snapshot._orders(t, org),
-            "Bibs": lambda: snapshot.bib_rows(t, org, exclude_mods),
+            "Bibs": lambda: snapshot.bib_rows(t, snapshot.feed_bibs(t, org, exclude_mods)),
         }
         frames = {}
         for kind in files:
@@ -118,7 +118,7 @@ def snapshot_history_export(spark: SparkSession, location: str, out_dir: str | N
             ("Holds", snapshot._hold_counts(t, holds, copies).select("biblio_id", "hold_count", "holds_branch")),
             ("Metarecords", snapshot._metarecord_pairs(t, holds, copies)),
             ("Orders", snapshot._orders(t, org)),
-            ("Bibs", snapshot.bib_rows(t, org, exclude_mods)),
+            ("Bibs", snapshot.bib_rows(t, snapshot.feed_bibs(t, org, exclude_mods))),
         ]:
             frames[kind] = (df, HOLDS_HEADER if kind == "Orders" else ",".join(df.columns))
         return _write_snapshot_files(spark, out_dir, frames, "all_time")

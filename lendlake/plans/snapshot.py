@@ -19,6 +19,7 @@ from lendlake.operators import marc
 from lendlake.operators.holdings import call_number_labels, eligible_copies, live_loans, loans_any
 from lendlake.operators.holds import hold_key, hold_kind, on_known_groups, target_lookup
 from lendlake.operators.scope import org_scope, unit_names
+from lendlake.sinks.paths import fresh_dir
 from lendlake.sources.tables import LibraryTables, read_tables
 
 DEFAULT_ORG = "NVL"
@@ -301,14 +302,20 @@ def _history_holds(t: LibraryTables, org, exclude_mods):
     return holds, copies
 
 
-def holds_history(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_mods=None) -> DataFrame:
-    """The all-time holds file: every hold ever placed for pickup in scope, by bib, type and branch."""
+def holds_history(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_mods=None, pairs_path: str | None = None) -> DataFrame:
+    """The all-time holds file: every hold ever placed for pickup in scope, by bib, type and branch.
+
+    The metarecord pairs of these holds are written alongside, as Parquet
+    (metarecord, biblio_id) at `pairs_path`, by default below the session's output root.
+    """
     t = read_tables(spark, location)
-    return _hold_counts(t, *_history_holds(t, org, exclude_mods))
+    holds = _history_holds(t, org, exclude_mods)
+    _metarecord_pairs(t, *holds).write.parquet(pairs_path or fresh_dir(spark, "metarecord_pairs"))
+    return _hold_counts(t, *holds)
 
 
 def metarecords_history(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_mods=None) -> DataFrame:
-    """The all-time metarecords file written alongside `holds_history`."""
+    """The all-time metarecords file, as `holds_history` writes it alongside."""
     t = read_tables(spark, location)
     return _metarecord_pairs(t, *_history_holds(t, org, exclude_mods))
 
@@ -330,12 +337,16 @@ def orders_feed(spark: SparkSession, location: str, org=DEFAULT_ORG) -> DataFram
     return _orders(read_tables(spark, location), org)
 
 
-def bib_rows(t: LibraryTables, org, exclude_mods) -> DataFrame:
-    """Rows of the bibs file for every bib with an eligible (undeleted) copy in scope, any creation date."""
+def feed_bibs(t: LibraryTables, org, exclude_mods) -> DataFrame:
+    """Ids of the bibs in the bibs file: those with an eligible (undeleted) copy in scope, any creation date."""
     copies = eligible_copies(t, _scope(t, org), exclude_mods, None)
     cn = t.call_numbers.select(F.col("id").alias("call_number"), F.col("record").alias("id"))
-    bib_ids = copies.select("call_number").join(cn, "call_number", "inner").select("id").distinct()
-    bibs = t.bib_records.join(bib_ids, "id", "left_semi")
+    return copies.select("call_number").join(cn, "call_number", "inner").select("id").distinct()
+
+
+def bib_rows(t: LibraryTables, ids: DataFrame) -> DataFrame:
+    """Rows of the bibs file for the bibs in `ids`, whose MARC records are parsed."""
+    bibs = t.bib_records.join(ids, "id", "left_semi")
     parsed = marc.parse_records(bibs.select("id", "marc", "isbn", "search_formats", "author"))
     f = F.col("fields")
     out = parsed.select(F.col("id").alias("biblio_id"), F.array_join("isbn", ",").alias("eans"),
@@ -348,7 +359,21 @@ def bib_rows(t: LibraryTables, org, exclude_mods) -> DataFrame:
 
 def bibs_feed(spark: SparkSession, location: str, org=DEFAULT_ORG, exclude_mods=None) -> DataFrame:
     """The snapshot bibs file: one descriptive row per bib with an eligible copy in scope."""
-    return bib_rows(read_tables(spark, location), org, exclude_mods)
+    t = read_tables(spark, location)
+    return bib_rows(t, feed_bibs(t, org, exclude_mods))
+
+
+def kept_bib_rows(t: LibraryTables, previous: DataFrame) -> DataFrame:
+    """Rows of the previous bibs table whose bib isn't deleted, with `stale`: the bib was edited since."""
+    state = t.bib_records.select(F.col("id").alias("biblio_id"), "deleted", "edit_date")
+    known = previous.join(state, "biblio_id", "left").where(~F.col("deleted").eqNullSafe(True))
+    return known.select(*previous.columns, F.coalesce(F.col("last_update") < F.col("edit_date"), F.lit(False)).alias("stale"))
+
+
+def bibs_to_describe(t: LibraryTables, kept: DataFrame, org=DEFAULT_ORG, exclude_mods=None) -> DataFrame:
+    """Ids of the feed's bibs that are new to the table or were edited since; only their records need parsing."""
+    fresh = kept.where("NOT stale").select(F.col("biblio_id").alias("id"))
+    return feed_bibs(t, org, exclude_mods).join(fresh, "id", "left_anti")
 
 
 def refresh_bib_rows(t: LibraryTables, previous: DataFrame | None, org=DEFAULT_ORG, exclude_mods=None,
@@ -362,21 +387,12 @@ def refresh_bib_rows(t: LibraryTables, previous: DataFrame | None, org=DEFAULT_O
     lost its copies stays.
     """
     stamp = ts_lit(as_timestamp(now))
-    current = bib_rows(t, org, exclude_mods)
     if previous is None:
-        return current.withColumn("last_update", stamp)
-    state = t.bib_records.select(F.col("id").alias("biblio_id"), "deleted", "edit_date")
-    kept = (previous.join(state, "biblio_id", "left")
-            .where(~F.col("deleted").eqNullSafe(True))
-            .select(*[F.col(c).alias(f"p_{c}") for c in BIB_COLUMNS + ["last_update"]], "edit_date"))
-    cur = current.select(*[F.col(c).alias(f"c_{c}") for c in BIB_COLUMNS])
-    both = kept.join(cur, F.col("p_biblio_id") == F.col("c_biblio_id"), "full_outer")
-    in_prev = F.col("p_biblio_id").isNotNull()
-    in_cur = F.col("c_biblio_id").isNotNull()
-    stale = F.coalesce(F.col("p_last_update") < F.col("edit_date"), F.lit(False))
-    take_current = (~in_prev) | (stale & in_cur)
-    cols = [F.when(take_current, F.col(f"c_{c}")).otherwise(F.col(f"p_{c}")).alias(c) for c in BIB_COLUMNS]
-    return both.select(*cols, F.when(take_current, stamp).otherwise(F.col("p_last_update")).alias("last_update"))
+        return bib_rows(t, feed_bibs(t, org, exclude_mods)).withColumn("last_update", stamp)
+    kept = kept_bib_rows(t, previous)
+    todo = bibs_to_describe(t, kept, org, exclude_mods)
+    rest = kept.join(todo.withColumnRenamed("id", "biblio_id"), "biblio_id", "left_anti").select(*BIB_COLUMNS, "last_update")
+    return rest.unionByName(bib_rows(t, todo).withColumn("last_update", stamp))
 
 
 def bib_feed_refresh(spark: SparkSession, location: str, previous_path: str | None = None,
@@ -389,8 +405,6 @@ def bib_feed_refresh(spark: SparkSession, location: str, previous_path: str | No
     folder, so an interrupted run leaves the previous version intact and a
     rerun simply rewrites the new one.
     """
-    from lendlake.sinks.paths import fresh_dir
-
     t = read_tables(spark, location)
     target = output_path or fresh_dir(spark, "bib_feed")
     if previous_path is not None and previous_path.rstrip("/") == target.rstrip("/"):

@@ -1,17 +1,24 @@
-"""Structured Streaming versions of the service-health and error-alert checks.
-
-Log rows are read as a file stream. Each micro-batch appends its lines' key,
-time and host, and the text where the check needs it, to a table beside the
-checkpoint, in its own `batch=<id>` partition. A replayed batch overwrites its
-partition, and the checkpoint records which input files were consumed, so a
-restart loses nothing. The result is computed from that table by the functions
-of the batch checks after removing repeated lines. A line therefore counts once,
-in the window of its own time, however late it arrives.
+"""Structured Streaming versions of the service-health and error-alert checks, with results kept in tables.
+
+Log rows are read as a file stream. Beside the checkpoint lie three tables, all
+partitioned by the day of the lines' own times:
+
+    lines     key, time and host of every line, and the text where the check needs it
+    partials  mergeable counts of these lines
+    results   the check's current rows
+
+Each micro-batch adds its lines, counts anew only the days that these fall in,
+and rewrites only those days of the results that change. A line therefore
+counts once, in the window of its own time, however late it arrives, and the
+day it changes is written again. A replayed batch overwrites its own lines, and
+the checkpoint records which files were consumed, so a restart loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.plans.monitoring import (
@@ -20,15 +27,16 @@ from lendlake.plans.monitoring import (
     STATS,
     alert_partials,
     disconnects_from,
-    health_by_hour,
+    health_partials,
+    merge_health,
     null_counts_from,
 )
 from lendlake.sinks.feeds import is_dir
-from lendlake.sinks.paths import fresh_dir
+from lendlake.sinks.paths import discard, fresh_dir, materialize
 from lendlake.sources.logs import distinct_lines, syslog_marks
 from lendlake.sources.tables import SCHEMAS
 
-SEEN_SCHEMA = "file string, line_no bigint, line string, ts timestamp_ntz, host string, batch bigint"
+LINES, PARTIALS, RESULTS = "lines", "partials", "results"
 
 
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,33 +54,70 @@ def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _seen_path(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}-lines"
+def _table(checkpoint: str, name: str) -> str:
+    return f"{checkpoint.rstrip('/')}-{name}"
+
+
+def _put(rows: DataFrame, checkpoint: str, name: str, *partitions: str) -> None:
+    """Replace the partitions that `rows` fall in, and no others."""
+    (rows.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+     .parquet(_table(checkpoint, name)))
 
 
-def _consume(stream: DataFrame, phrases: tuple[str, ...], checkpoint: str) -> None:
-    """Drive the stream to the end of the available input, adding each batch to the table of seen lines."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (syslog_marks(batch, phrases).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(_seen_path(checkpoint)))
+def _day(ts: str) -> Column:
+    return F.date_format(ts, "yyyy-MM-dd").alias("in_day")
 
-    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+def update_results(spark: SparkSession, checkpoint: str, rows: DataFrame) -> None:
+    """Make the stored results equal `rows` (with in_day), rewriting only the days where they differ."""
+    def digests(df: DataFrame) -> DataFrame:
+        content = F.xxhash64(*sorted(set(df.columns) - {"in_day"}))
+        return df.groupBy("in_day").agg(F.count("*").alias("n"), F.bit_xor(content).alias("content"))
+
+    if is_dir(spark, _table(checkpoint, RESULTS)):
+        stored = spark.read.schema(rows.schema).parquet(_table(checkpoint, RESULTS))
+        changed, path = materialize(digests(rows).join(digests(stored), ["in_day", "n", "content"], "left_anti").select("in_day"), "days")
+        _put(rows.join(changed, "in_day", "left_semi"), checkpoint, RESULTS, "in_day")
+        discard(spark, path)
+    else:
+        _put(rows, checkpoint, RESULTS, "in_day")
+
+
+def _consume(stream: DataFrame, phrases: tuple[str, ...], checkpoint: str, partials: Callable[[DataFrame], DataFrame],
+             time: str, results: Callable[[DataFrame], DataFrame]) -> None:
+    """Drive the stream to the end of the available input and keep the results up to date.
+
+    `partials` counts lines, with their hour or minute in `time`; `results` turns
+    the counts of all days into the check's rows.
+    """
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks = syslog_marks(batch, phrases).withColumns({"in_day": _day("ts"), "batch": F.lit(batch_id)})
+        marks, path = materialize(marks, "log-batch")
+        if marks.isEmpty():
+            return
+        _put(marks, checkpoint, LINES, "in_day", "batch")
+        lines = spark.read.schema(marks.schema).parquet(_table(checkpoint, LINES))
+        touched = lines.join(F.broadcast(marks.select("in_day").distinct()), "in_day", "left_semi")  # one row a day
+        counts = partials(distinct_lines(touched)).withColumn("in_day", _day(time))
+        _put(counts, checkpoint, PARTIALS, "in_day")
+        known = spark.read.schema(counts.schema).parquet(_table(checkpoint, PARTIALS))
+        update_results(spark, checkpoint, results(known))
+        discard(spark, path)
+
+    query = (stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def seen_lines(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Every line that the stream with this checkpoint has consumed so far, once; empty before its first batch."""
-    path = _seen_path(checkpoint)
-    if not is_dir(spark, path):
-        return spark.createDataFrame([], SEEN_SCHEMA).drop("batch")
-    return distinct_lines(spark.read.schema(SEEN_SCHEMA).parquet(path)).drop("batch")
+def _current(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    path = _table(checkpoint, RESULTS)
+    return spark.read.schema(schema).parquet(path).drop("in_day") if is_dir(spark, path) else spark.createDataFrame([], schema)
 
 
 def current_service_health(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Service health over the lines consumed so far; may be read while the stream runs."""
-    return health_by_hour(seen_lines(spark, checkpoint))
+    """The stored service health over the lines consumed so far; empty before the first batch."""
+    return _current(spark, checkpoint, "host string, hour timestamp_ntz, lines bigint, max_drone_pct int, status int")
 
 
 def stream_service_health(spark: SparkSession, location: str, checkpoint: str | None = None, source: str | None = None,
@@ -84,7 +129,8 @@ def stream_service_health(spark: SparkSession, location: str, checkpoint: str |
     """
     checkpoint = checkpoint or f"{fresh_dir(spark, 'stream_service_health')}/checkpoint"
     source = source or f"{location.rstrip('/')}/service_logs.parquet"
-    _consume(log_stream(spark, source, max_files_per_trigger), (STATS,), checkpoint)
+    _consume(log_stream(spark, source, max_files_per_trigger), (STATS,), checkpoint, health_partials, "hour",
+             lambda partials: merge_health(partials).withColumn("in_day", _day("hour")))
     return current_service_health(spark, checkpoint)
 
 
@@ -103,9 +149,9 @@ def error_alerts_from(partials: DataFrame, minutes: int = 5, null_warn: int = 5,
     return nulls.unionByName(disconnects)
 
 
-def current_error_alerts(spark: SparkSession, checkpoint: str, minutes: int = 5) -> DataFrame:
-    """Both alert checks over the lines consumed so far; may be read while the stream runs."""
-    return batch_error_alerts(seen_lines(spark, checkpoint), minutes)
+def current_error_alerts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The stored rows of both alert checks over the lines consumed so far; empty before the first batch."""
+    return _current(spark, checkpoint, "check string, window_start timestamp_ntz, window_end timestamp_ntz, count bigint, status int")
 
 
 def stream_error_alerts(spark: SparkSession, location: str, checkpoint: str | None = None, source: str | None = None,
@@ -113,8 +159,9 @@ def stream_error_alerts(spark: SparkSession, location: str, checkpoint: str | No
     """Gateway NULL and disconnect alerts kept current as log rows arrive; parameters as in `stream_service_health`."""
     checkpoint = checkpoint or f"{fresh_dir(spark, 'stream_error_alerts')}/checkpoint"
     source = source or f"{location.rstrip('/')}/service_logs.parquet"
-    _consume(log_stream(spark, source, max_files_per_trigger), (NULL_CALL, DISCONNECT), checkpoint)
-    return current_error_alerts(spark, checkpoint, minutes)
+    _consume(log_stream(spark, source, max_files_per_trigger), (NULL_CALL, DISCONNECT), checkpoint, alert_partials, "minute",
+             lambda partials: error_alerts_from(partials, minutes).withColumn("in_day", _day("window_start")))
+    return current_error_alerts(spark, checkpoint)
 
 
 def batch_error_alerts(lines: DataFrame, minutes: int = 5) -> DataFrame:

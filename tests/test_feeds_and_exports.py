@@ -6,9 +6,11 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.plans import exports, lending, shared, snapshot
 from lendlake.sinks.feeds import FeedFile, csv_lines, lending_text, snapshot_text, tagged_lines, write_csv_feed
+from lendlake.sources.tables import read_tables
 from tests.helpers import rows_of
 
 
@@ -110,6 +112,22 @@ def test_bib_refresh_from_empty_equals_feed_and_is_stable(spark, data_root, scra
         snapshot.bib_feed_refresh(spark, location, f"{scratch_dir}/v2", f"{scratch_dir}/v2")
 
 
+def test_bib_refresh_parses_only_new_and_edited_bibs(spark, data_root):
+    t = read_tables(spark, f"{data_root}/odd")
+    live = t.bib_records.where("NOT deleted").select("id")  # deleted bibs that still have copies leave the table and come back
+    feed = snapshot.feed_bibs(t, "NVL", None).join(live, "id", "left_semi")
+    edited, added = [r.id for r in feed.sort("id").limit(2).collect()]
+    old = F.when(F.col("id") == edited, F.lit("2000-01-01")).otherwise("2100-01-01").cast("timestamp_ntz")
+    previous = feed.where(F.col("id") != added).select(F.col("id").alias("biblio_id"), old.alias("last_update"))
+    todo = snapshot.bibs_to_describe(t, snapshot.kept_bib_rows(t, previous))
+    assert {r.id for r in todo.join(live, "id", "left_semi").collect()} == {edited, added}
+
+
+def test_holds_history_writes_its_metarecord_pairs(spark, data_root, scratch_dir):
+    snapshot.holds_history(spark, f"{data_root}/odd", pairs_path=f"{scratch_dir}/pairs")
+    assert rows_of(spark.read.parquet(f"{scratch_dir}/pairs")) == rows_of(snapshot.metarecords_history(spark, f"{data_root}/odd"))
+
+
 def test_bib_refresh_keeps_drops_and_recomputes(spark, data_root, scratch_dir):
     location = f"{data_root}/sf0.001"
     feed = {r.biblio_id: r for r in snapshot.bibs_feed(spark, location).collect()}

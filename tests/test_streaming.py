@@ -1,5 +1,7 @@
 """Streaming checks equal their batch forms, across a stop and restart with repeated rows."""
 
+import glob
+
 from pyspark.sql import functions as F
 
 from lendlake.plans import monitoring
@@ -45,3 +47,23 @@ def test_lines_that_arrive_late_count_and_results_can_be_read_in_between(spark,
     logs.where(F.col("file") < middle).write.parquet(f"{source}/part=2")
     assert set(health.stream_error_alerts(spark, location, checkpoint, source).collect()) == set(
         health.batch_error_alerts(syslog_lines(logs)).collect())
+
+
+def test_a_batch_rewrites_only_the_days_it_changes(spark, scratch_dir):
+    """Made-up stats lines; the last delivery has one line of an old day and one seen before."""
+    source, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/ck"
+
+    def deliver(part, *lines):
+        rows = [("a.log", n, f"2024-11-{time} app001 {text}") for n, time, text in lines]
+        spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{source}/part={part}")
+        return health.stream_service_health(spark, "unused", checkpoint, source)
+
+    def written():
+        return {path.split("in_day=")[1] for path in glob.glob(f"{checkpoint}-results/in_day=*/part-*")}
+
+    stats = "SERVICE (app.circ) : listener count: 1, drone count: {}/40"
+    deliver(1, (1, "01 23:00:00", stats.format(4)), (2, "03 00:00:00", stats.format(4)))
+    before = written()
+    rows = deliver(2, (3, "03 00:30:00", stats.format(39)), (1, "01 23:00:00", stats.format(4))).where("lines > 0")
+    assert [(r.hour.day, r.lines, r.status) for r in rows.sort("hour").collect()] == [(1, 1, 0), (3, 2, 2)]
+    assert len(before) == 3 and {path.split("/")[0] for path in before ^ written()} == {"2024-11-03"}
