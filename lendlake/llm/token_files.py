@@ -18,6 +18,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -78,8 +79,9 @@ class TextEncoder:
 
     def encode_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """For WordIds. Pieces whose only white space is a blank at the start are joined: an id with a blank starts the next one."""
-        plain = list(filter(_PLAIN_PIECE.fullmatch, pieces))
-        others = [piece for piece in pieces if not _PLAIN_PIECE.fullmatch(piece)]
+        plain, others = [], []
+        for piece in pieces:
+            (plain if _PLAIN_PIECE.fullmatch(piece) else others).append(piece)
         joined = self.library(["".join(plain[at:at + _JOINED]) for at in range(0, len(plain), _JOINED)])
         ids, other_ids = np.fromiter(chain.from_iterable(joined), np.int32), self.library(others)
         counts = np.diff(np.flatnonzero(self.starts_blank[ids]), append=len(ids)) if plain else []
@@ -109,6 +111,12 @@ class TextEncoder:
         return [long[n] if n in long else ids[a:b] for n, (a, b) in enumerate(zip(ends, ends[1:]))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for each Python worker; tasks empty its table when they end."""
+    return TextEncoder(definition)
+
+
 def checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
@@ -120,7 +128,7 @@ def encode_frames(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        encoder, press = TextEncoder(shared.value), zstandard.ZstdCompressor(level=3)
+        encoder, press = _encoder(shared.value), zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -129,6 +137,7 @@ def encode_frames(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([len(c) for c in contents], pa.int64()), pa.array(map(checksum, contents), pa.int64()),
                      pa.array(map(press.compress, contents), pa.binary())], names=["id", "size", "checksum", "frame"])
+        encoder.table.clear()
 
     given = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     return given.mapInArrow(frames, "id long, size long, checksum long, frame binary")
