@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import hour_start, minute_start
 from lendlake.sinks.paths import discard, fresh_dir, materialize
-from lendlake.sources.logs import distinct_lines, parse_lines, syslog_lines
+from lendlake.sources.logs import TRACE_PATTERN, distinct_lines, parse_lines, syslog_lines
 from lendlake.sources.tables import read_tables
 
 EVENT_COLUMNS = ["file", "line_no", "ts", "host", "service", "level", "pid", "trace", "message", "line"]
@@ -142,6 +142,34 @@ def top_error_host(spark: SparkSession, location: str, pattern: str = NULL_CALL,
     return best.select("hour", F.col("b.host").alias("host"), F.col("b.n").cast("bigint").alias("line_count"))
 
 
+def errors_by_source(spark: SparkSession, location: str, levels: tuple[str, ...] = ("ERR",), logs: DataFrame | None = None) -> DataFrame:
+    """Trace lines of the given levels by the place in the code that logged them, with first and last time.
+
+    A fault stays one row however its text varies. Columns: service, module,
+    code_line, errors, traces (different trace numbers), first_time, last_time,
+    and first_message, that of the earliest line (ties: lowest file, then line).
+    """
+    rows = log_rows(spark, location, logs)
+    level = F.trim(F.regexp_extract("line", TRACE_PATTERN, 3))
+    events = parse_lines(rows.where(level.isin(list(levels)))).where(F.col("layout") == "trace")
+    place = [F.regexp_extract("line", TRACE_PATTERN, 5).alias("module"),
+             F.regexp_extract("line", TRACE_PATTERN, 6).try_cast("bigint").alias("code_line")]
+    return events.select("service", *place, "trace", "ts", "file", "line_no", "message").groupBy("service", "module", "code_line").agg(
+        F.count("*").alias("errors"), F.count_distinct("trace").alias("traces"), F.min("ts").alias("first_time"), F.max("ts").alias("last_time"),
+        F.min(F.struct("ts", "file", "line_no", "message"))["message"].alias("first_message"))
+
+
+ERRORS_BY_SOURCE_SQL = r"""
+WITH l AS (SELECT DISTINCT file, line_no, line,
+             regexp_extract(line, '^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\] (\S+) \[([^:\]]*):(\d+):([^:\]]*):([^:\]]*):(\d+)\] (.*)$',
+               ['ts', 'service', 'level', 'pid', 'module', 'code_line', 'trace', 'message']) AS f FROM service_logs),
+e AS (SELECT file, line_no, f, try_cast(f.ts AS TIMESTAMP) AS ts FROM l WHERE trim(f.level) = 'ERR' AND try_cast(f.ts AS TIMESTAMP) IS NOT NULL)
+SELECT f.service, f.module, try_cast(f.code_line AS BIGINT) AS code_line, count(*) AS errors, count(DISTINCT f.trace) AS traces,
+       min(ts) AS first_time, max(ts) AS last_time, first(f.message ORDER BY ts, file, line_no) AS first_message
+FROM e GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- service health
 
 
