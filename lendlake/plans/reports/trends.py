@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.dates import month_of, on_days
+from lendlake.functions.dates import month_of, on_days, ts_lit
 from lendlake.operators.holdings import loans_any
-from lendlake.operators.scope import unit_names
+from lendlake.operators.scope import unit_ancestors, unit_names
 from lendlake.sources.tables import read_tables
 
 #: Lowest age of each band; the last band is open.
@@ -129,3 +129,71 @@ SELECT strftime(xact_start, '%Y-%m') AS month, home_ou, any_value(o.name) AS lib
        count(*) AS loan_count
 FROM b LEFT JOIN org_units o ON o.id = b.home_ou GROUP BY month, home_ou, profile_name, age_band
 """
+
+
+def annual_statistics(spark: SparkSession, location: str, year: int = 2024) -> DataFrame:
+    """A year's figures for every org unit, each covering itself and all units below it.
+
+    Columns: org_unit, library; at the year's end, patrons (active, by home
+    library), copies_held and titles_held; within the year, copies_added, loans,
+    borrowed (loans here of copies from elsewhere), lent_out (loans elsewhere of
+    copies from here) and in_house_uses. Lending between units that a row covers
+    is neither borrowed nor lent out. All tables are counted by library before
+    the tree comes in.
+    """
+    t = read_tables(spark, location)
+    start, end = ts_lit(f"{year:04d}-01-01"), ts_lit(f"{year + 1:04d}-01-01")
+
+    def within(column: str) -> Column:
+        return (F.col(column) >= start) & (F.col(column) < end)
+
+    cover = unit_ancestors(t).select("id", F.col("ancestors").alias("units"))
+
+    def units(column: str, name: str) -> DataFrame:
+        return F.broadcast(cover.select(F.col("id").alias(column), F.col("units").alias(name)))
+
+    def per_unit(rows: DataFrame, unit: str, **figures: Column) -> DataFrame:
+        by_library = rows.groupBy(F.col(unit).alias("lib")).agg(*[c.alias(n) for n, c in figures.items()])
+        spread = by_library.join(units("lib", "units"), "lib").select(F.explode("units").alias("org_unit"), *figures)
+        return spread.groupBy("org_unit").agg(*[F.sum(n).alias(n) for n in figures])
+
+    patrons = t.patrons.where(F.col("active") & ~F.col("deleted") & (F.col("create_date") < end))
+    held = (F.col("create_date") < end) & (~F.col("deleted") | (F.col("edit_date") >= end))
+    volumes = t.call_numbers.select(F.col("id").alias("call_number"), F.col("record").alias("id"))
+    titles = t.copies.where(held).select("circ_lib", "call_number").distinct().join(volumes, "call_number").select("circ_lib", "id").distinct()
+    titles = titles.join(t.bib_records.select("id"), "id", "left_semi").join(units("circ_lib", "units"), "circ_lib")
+    titles = titles.select(F.explode("units").alias("org_unit"), "id").distinct().groupBy("org_unit").agg(F.count("*").alias("titles_held"))
+    lent = loans_any(t, within("xact_start"), ["circ_lib", "target_copy"]).groupBy("target_copy", "circ_lib").agg(F.count("*").alias("n"))
+    owners = t.copies.select(F.col("id").alias("target_copy"), F.col("circ_lib").alias("owner"))
+    flows = lent.join(owners, "target_copy", "left").groupBy("circ_lib", "owner").agg(F.sum("n").alias("n"))
+    flows = flows.join(units("circ_lib", "here"), "circ_lib", "left").join(units("owner", "home"), "owner", "left")
+    here, home = [F.coalesce(c, F.array().cast("array<bigint>")) for c in ("here", "home")]
+    kinds = {"loans": here, "borrowed": F.when(F.col("owner").isNotNull(), F.array_except(here, home)), "lent_out": F.array_except(home, here)}
+    tables = [per_unit(patrons, "home_ou", patrons=F.count("*")),
+              per_unit(t.copies, "circ_lib", copies_held=F.count_if(held), copies_added=F.count_if(within("create_date"))), titles,
+              per_unit(t.desk_activity.where((F.col("kind") == "in_house") & within("event_time")), "org_unit", in_house_uses=F.count("*")),
+              *[flows.select(F.explode(who).alias("org_unit"), "n").groupBy("org_unit").agg(F.sum("n").alias(name)) for name, who in kinds.items()]]
+    out = t.org_units.select(F.col("id").alias("org_unit"), F.col("name").alias("library"))
+    for table in tables:
+        out = out.join(table, "org_unit", "left")
+    figures = ["patrons", "copies_held", "titles_held", "copies_added", "loans", "borrowed", "lent_out", "in_house_uses"]
+    return out.select("org_unit", "library", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in figures])
+
+
+ANNUAL_STATISTICS_SQL = """
+WITH RECURSIVE cover(unit, id) AS (SELECT id, id FROM org_units UNION SELECT c.unit, o.id FROM cover c JOIN org_units o ON o.parent_ou = c.id),
+l AS (SELECT DISTINCT l.id, l.circ_lib, c.circ_lib AS owner FROM loans l LEFT JOIN copies c ON c.id = l.target_copy WHERE year(xact_start) = 2024),
+held AS (SELECT c.circ_lib, b.id AS bib FROM copies c LEFT JOIN call_numbers n ON n.id = c.call_number LEFT JOIN bib_records b ON b.id = n.record
+         WHERE year(create_date) <= 2024 AND NOT (c.deleted AND year(c.edit_date) <= 2024))
+SELECT u.id AS org_unit, u.name AS library,
+  (SELECT count(*) FROM patrons p WHERE active AND NOT deleted AND year(create_date) <= 2024 AND home_ou IN (SELECT id FROM cover WHERE unit = u.id)) AS patrons,
+  (SELECT count(*) FROM held WHERE circ_lib IN (SELECT id FROM cover WHERE unit = u.id)) AS copies_held,
+  (SELECT count(DISTINCT bib) FROM held WHERE circ_lib IN (SELECT id FROM cover WHERE unit = u.id)) AS titles_held,
+  (SELECT count(*) FROM copies WHERE year(create_date) = 2024 AND circ_lib IN (SELECT id FROM cover WHERE unit = u.id)) AS copies_added,
+  (SELECT count(*) FROM l WHERE circ_lib IN (SELECT id FROM cover WHERE unit = u.id)) AS loans,
+  (SELECT count(*) FROM l WHERE circ_lib IN (SELECT id FROM cover WHERE unit = u.id) AND owner NOT IN (SELECT id FROM cover WHERE unit = u.id)) AS borrowed,
+  (SELECT count(*) FROM l WHERE circ_lib NOT IN (SELECT id FROM cover WHERE unit = u.id) AND owner IN (SELECT id FROM cover WHERE unit = u.id)) AS lent_out,
+  (SELECT count(*) FROM desk_activity WHERE kind = 'in_house' AND year(event_time) = 2024
+     AND org_unit IN (SELECT id FROM cover WHERE unit = u.id)) AS in_house_uses
+FROM org_units u
+"""
