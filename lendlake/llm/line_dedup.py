@@ -146,18 +146,18 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     placed, placed_path = materialize(placed, "placed-lines")
     firsts = placed.groupBy("grp").agg(F.min(F.struct("id", "at", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
     extra = placed.join(firsts, "grp").where(~F.struct("id", "at", "row").eqNullSafe(F.col("first")))
-    gone, _ = materialize(extra.groupBy(F.col("row").alias("row_key")).agg(F.collect_set("at").alias("gone")), "repeated-lines")
+    gone, _ = materialize(extra.groupBy(F.col("row").alias("_row_key")).agg(F.collect_set("at").alias("_gone")), "repeated-lines")
     discard(docs.sparkSession, placed_path, lines_path)
 
     # only texts that lose lines are moved to where their lines are listed
-    changes = subquery_filter(gone.select("row_key"), FILTER_BITS)(row)
-    listed = docs.where(changes).withColumn("row_key", row).join(gone, "row_key", "left").drop("row_key")
-    joined = docs.where(~changes).withColumn("gone", F.lit(None).cast("array<int>")).unionByName(listed)
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i))
+    changes = subquery_filter(gone.select("_row_key"), FILTER_BITS)(row)
+    listed = docs.where(changes).withColumn("_row_key", row).join(gone, "_row_key", "left").drop("_row_key")
+    joined = docs.where(~changes).withColumn("_gone", F.lit(None).cast("array<int>")).unionByName(listed)
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long")
-    result = joined.withColumns({"n_lines": n_lines, "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"),
-                                 text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))})
-    return result.drop("gone")
+    result = joined.withColumns({"n_lines": n_lines, "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long"),
+                                 text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))})
+    return result.drop("_gone")
 
 
 def line_dedup(spark: SparkSession, location: str) -> DataFrame:

@@ -96,7 +96,7 @@ def test_lines_that_differ_in_one_word_are_repeats(spark):
 
 def test_short_lines_and_lines_without_blanks_are_repeats_but_blank_ones_are_not(spark):
     texts = ["Read more\n\n図書館は毎日午前九時から午後八時まで開いています\n\r", "own\n\nread more\n\r\n図書館は毎日午前九時から午後八時まで開いています", "図書館は毎日午前九時から午後七時まで開いています\nlast"]
-    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], DOCS)
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, gone string")
     rows = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert rows == {0: texts[0], 1: "own\n\n\r", 2: "last"}
 
