@@ -39,12 +39,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str)
     row = F.xxhash64("doc_id", "text")
     named = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row.alias("row")).alias("name"), "text")
     groups = set_join.similar_documents(named, width=5, percent=80, id="name")
-    others = groups.where("name != component_id").select("name.row")
+    others = groups.where("name != component_id").select(F.col("name.row").alias("_row"))
     # only rows that may be repeated are moved to where they are compared
-    repeated = subquery_filter(docs.groupBy(row.alias("row")).count().where("count > 1").select("row"), FILTER_BITS)(row)
-    firsts = docs.where(repeated).groupBy(row.alias("row")).agg(F.min(F.struct(*docs.columns)).alias("doc")).select("doc.*")
+    repeated = subquery_filter(docs.groupBy(row.alias("_row")).count().where("count > 1").select("_row"), FILTER_BITS)(row)
+    firsts = docs.where(repeated).groupBy(row.alias("_row")).agg(F.min(F.struct(*docs.columns)).alias("doc")).select("doc.*")
     distinct = docs.where(~repeated).unionByName(firsts)
-    return distinct.withColumn("row", row).join(others, "row", "left_anti").select(docs.columns)
+    return distinct.withColumn("_row", row).join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
