@@ -4,9 +4,11 @@ The n-grams of a set stand in one order for all sets, rare ones first. Two sets
 as similar as asked share an n-gram among the first few of both, so only those
 are indexed. Each entry carries its position, and pairs of entries whose
 positions leave room for too few common n-grams, or whose parity sketches show
-too many different ones, are skipped without a look at the sets. Within an index list, one set's answers are computed first. Sets
-highly similar to it are answered by that and are compared further only with
-those that it could not link.
+too many different ones, are skipped without a look at the sets. Long texts have
+more different n-grams than a short sketch can show, so a wide one is looked at
+before any text is moved. Within an index list, one set's answers are computed
+first. Sets highly similar to it are answered by that and are compared further
+only with those that it could not link.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.bloom import subquery_filter
 from lendlake.llm.frames import read
 from lendlake.llm.linking import linked_groups
 from lendlake.llm.wordhash import SPACED, mix, sequences, windows, word_slices
@@ -25,8 +28,11 @@ from lendlake.sinks.paths import discard, materialize
 
 #: n-grams are counted in a fixed number of cells, sent in pieces; the counts only set the order of n-grams.
 CELLS, PIECES = 1 << 18, 64
-#: Bits of a set's parity sketch. Two sketches differ in no more bits than the sets differ in n-grams.
-SKETCH = 256
+#: Bits of a set's parity sketches: the short one goes with every index entry, the wide one with the set. Two sketches
+#: differ in no more bits than the sets differ in n-grams.
+SKETCH, WIDE = 256, 2048
+#: Size of the filter that picks the texts to move between machines. It bounds the work, not the result.
+FILTER_BITS = 1 << 22
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +52,18 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
+def sketches(owner: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Short and wide sketch of n sets, a row each: bit i says if the number of the set's n-grams that fall to cell i is odd."""
+    cells, short, wide = (mix(hashes + np.uint64(1)) % np.uint64(WIDE)).astype(np.int64), [], []
+    for at in range(0, n, 500):
+        sets = min(500, n - at)
+        a, b = np.searchsorted(owner, (at, at + sets))
+        odd = (np.bincount((owner[a:b] - at) * WIDE + cells[a:b], minlength=sets * WIDE) & 1).astype(np.uint8)
+        wide.append(np.packbits(odd).view(np.int64).reshape(sets, -1))
+        short.append(np.bitwise_xor.reduce(wide[-1].reshape(sets, WIDE // SKETCH, -1), axis=1))
+    return np.concatenate(short), np.concatenate(wide)
+
+
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """Order of magnitude of the number of sets that hold the n-grams of each cell."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +84,7 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Size, identity (equal for equal sets, null for empty ones) and first n-grams of every set."""
+    """Size, identity (equal for equal sets, null for empty ones), sketches and first n-grams of every set."""
     rarity = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,20 +94,19 @@ def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
             first = np.concatenate([[0], np.cumsum(size)])
             total = np.concatenate([[0], np.cumsum(mix(hashes), dtype=np.uint64)]).astype(np.uint64)
             identity = mix(total[first[1:]] - total[first[:-1]] + size.astype(np.uint64)).view(np.int64)
-            odd = np.bincount(owner * SKETCH + (mix(hashes + np.uint64(1)) % np.uint64(SKETCH)).astype(np.int64), minlength=len(batch) * SKETCH) % 2
-            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
-            sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketch), SKETCH // 64).cast(pa.list_(pa.int64()))
+            sketch, wide = (pa.FixedSizeListArray.from_arrays(pa.array(s.ravel()), s.shape[1]).cast(pa.list_(pa.int64()))
+                            for s in sketches(owner, hashes, len(batch)))
             hashes = hashes[np.lexsort((hashes, rarity.value[(hashes % np.uint64(CELLS)).astype(np.int64)], owner))]
             # a partner has percent % of the n-grams at least, so the rest and one more must hold a common one
             indexed = size - -(-size * percent // 100) + 1
             starts = np.concatenate([[0], np.cumsum(np.where(size > 0, indexed, 0))])
             chosen = np.arange(len(hashes)) - first[owner] < indexed[owner]
             prefixes = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(hashes[chosen].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(identity, mask=size == 0), pa.array(size, pa.int64()), sketch, prefixes],
-                                             names=["id", "row", "node", "size", "sketch", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(identity, mask=size == 0), pa.array(size, pa.int64()), sketch, wide, prefixes],
+                                             names=["id", "row", "node", "size", "sketch", "wide", "prefix"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {id_type}, row long, node long, size long, sketch array<long>, prefix array<long>")
+    return texts.mapInArrow(describe, f"id {id_type}, row long, node long, size long, sketch array<long>, wide array<long>, prefix array<long>")
 
 
 def _links(percent: int, width: int):
@@ -124,19 +141,32 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id: st
     index = distinct.select("node", F.posexplode("set.prefix").alias("at", "bucket"))
     infos = distinct.select("node", "set.size", *[F.col("set.sketch")[i].alias(f"sketch{i}") for i in range(SKETCH // 64)])
 
+    def few_differ(different: Column, both: Column) -> Column:
+        return different * (100 + percent) <= (100 - percent) * both
+
     def may_link(a: Column, b: Column) -> Column:
         both = a["size"] + b["size"]
         common = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
         different = sum(F.bit_count(a[f"sketch{i}"].bitwiseXOR(b[f"sketch{i}"])) for i in range(SKETCH // 64))
-        return (common * (100 + percent) >= percent * both) & (different * (100 + percent) <= (100 - percent) * both)
+        return (common * (100 + percent) >= percent * both) & few_differ(different, both)
 
     written: list[tuple[DataFrame, str]] = []
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         if not written:
-            rows = distinct.select("node", "row").join(nodes, "node")
-            written.append(materialize(texts.select("row", "text").join(rows, "row").select("node", "text"), "texts"))
-        both = pairs.join(written[0][0].toDF("a", "text_a"), "a").join(written[0][0].toDF("b", "text_b"), "b")
+            rows = sets.where("node is not null").groupBy("node").agg(F.min(F.struct("row", "size", "wide")).alias("set"))
+            rows = rows.join(nodes, "node").select("node", "set.*")
+            written.append(materialize(texts.select("row", "text").join(rows, "row").select("node", "size", "wide", "text"), "texts"))
+        known = written[0][0]
+        sketched = known.select("node", F.struct("size", "wide").alias("set"))
+        both = pairs.join(sketched.toDF("a", "set_a"), "a").join(sketched.toDF("b", "set_b"), "b")
+        bits = F.zip_with("set_a.wide", "set_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        different = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+        written.append(materialize(both.where(few_differ(different, F.col("set_a.size") + F.col("set_b.size"))).select("a", "b"), "close-pairs"))
+        close = written[-1][0]
+        wanted = subquery_filter(close.select(F.explode(F.array("a", "b")).alias("node")), FILTER_BITS)
+        moved = known.where(wanted(F.col("node"))).select("node", "text")
+        both = close.join(moved.toDF("a", "text_a"), "a").join(moved.toDF("b", "text_b"), "b")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_links(percent, width), "a long, b long")
 
     groups = linked_groups(index, may_link, similar, infos, centre="at")

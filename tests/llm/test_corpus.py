@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lendlake.llm import line_dedup, set_join, substring_dedup, url_filter, vector_search
@@ -65,6 +66,19 @@ def test_groups_of_similar_sets(docs, width, percent):
         assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), group[row.doc_id])
 
 
+def test_wide_sketches_tell_long_texts_apart():
+    rng = np.random.default_rng(5)
+    common, own, more = (np.unique(rng.integers(0, 1 << 63, 3000).astype(np.uint64)) for _ in range(3))
+    sets = [np.sort(np.append(common, own[:100])), np.sort(np.append(common, more[:100])), own]
+    owner, hashes = np.repeat(range(3), list(map(len, sets))), np.concatenate(sets)
+    for sketch, bits in zip(set_join.sketches(owner, hashes, 3), (set_join.SKETCH, set_join.WIDE)):
+        sketch = sketch.view(np.uint64)
+        assert sketch.shape == (3, bits // 64)
+        assert np.bitwise_count(sketch[0] ^ sketch[1]).sum() <= 200
+    # two sets of 3000 are 85 % alike only if they differ in 486 n-grams at most
+    assert np.bitwise_count(sketch[0] ^ sketch[2]).sum() > 486
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(200 + i, 200 + (i + 1) % 7) for i in range(7)] + [(5, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
