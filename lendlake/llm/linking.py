@@ -41,7 +41,7 @@ def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column]
     nodes = members.select("node").distinct()
     rank = F.lit(0) if centre is None else F.col("info")[centre]
     own = members.withColumns({"component": F.col("node"), "main": F.lit(None).cast(members.schema["node"].dataType)})
-    known, compared, paths = None, None, [members_path]
+    known, compared, paths, last_path = None, None, [members_path], None
     for _ in range(TURNS):
         leads = own.where(~F.col("component").eqNullSafe(F.col("main"))).groupBy("bucket").agg(
             F.min(F.struct(rank.alias("rank"), "node", "info", "component")).alias("lead"))
@@ -56,7 +56,10 @@ def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column]
         own = own.drop("component", "main").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
         main = own.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
         own, own_path = materialize(own.join(main.drop("last"), "bucket"), "members")
-        paths += [led_path, links_path, own_path]
+        if last_path:
+            discard(index.sparkSession, last_path)
+        last_path = own_path
+        paths += [led_path, links_path]
     apart = own.where("component != main").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "info", "component")])
     rest = (apart.join(own, "bucket")
             .where((F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("node_a") < F.col("node"))))
@@ -65,5 +68,5 @@ def linked_groups(index: DataFrame, may_link: Callable[[Column, Column], Column]
     rest, rest_path = materialize(rest, "pairs")
     more, more_path = materialize(similar(rest, nodes), "links")
     groups = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
-    discard(index.sparkSession, *paths, rest_path, more_path)
+    discard(index.sparkSession, *paths, last_path, rest_path, more_path)
     return groups

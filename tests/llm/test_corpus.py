@@ -1,6 +1,8 @@
 """Operators that compare documents, lines, URLs and vectors with each other: against plain loops on small made-up rows."""
 
+import glob
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 
 from lendlake.llm import line_dedup, set_join, substring_dedup, url_filter, vector_search
 from lendlake.operators.components import components
+from lendlake.sinks import paths
 
 DOCS = "doc_id long, text string, node string"
 
@@ -79,6 +82,22 @@ def test_wide_sketches_tell_long_texts_apart():
     assert np.bitwise_count(sketch[0] ^ sketch[2]).sum() > 486
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def files():
+        folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before, setting = files(), spark.conf.get(paths.CLEANUP_KEY)
+    table, path = paths.materialize(spark.range(1000).repartition(3, "id"), "shuffled")
+    for _ in range(50):  # files go in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000 and spark.conf.get(paths.CLEANUP_KEY) == setting
+    paths.discard(spark, path)
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(200 + i, 200 + (i + 1) % 7) for i in range(7)] + [(5, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
