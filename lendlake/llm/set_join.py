@@ -27,7 +27,7 @@ from lendlake.llm.wordhash import SPACED, mix, sequences, windows, word_slices
 from lendlake.sinks.paths import discard, materialize
 
 #: n-grams are counted in a fixed number of cells, sent in pieces; the counts only set the order of n-grams.
-CELLS, PIECES = 1 << 18, 64
+CELLS, PIECES = 1 << 20, 64
 #: Bits of a set's parity sketches: the short one goes with every index entry, the wide one with the set. Two sketches
 #: differ in no more bits than the sets differ in n-grams.
 SKETCH, WIDE = 256, 2048
@@ -65,7 +65,11 @@ def sketches(owner: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """Order of magnitude of the number of sets that hold the n-grams of each cell."""
+    """Rank of each cell by the number of sets that hold its n-grams, in steps of 9 %.
+
+    In a large corpus all cells are full. Steps this small still tell n-grams
+    that many sets hold from the rest.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
@@ -75,12 +79,13 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-        return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        ranks = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+        return pa.table({"piece": table["piece"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
 
-    schema = "piece int, counts binary"
-    total = docs.mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).collect()  # PIECES rows, 2 MB in all
-    cells = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(total)]) if total else np.zeros(CELLS, np.int64)
-    return np.log2(cells + 1).astype(np.uint8)
+    ranked, path = materialize(docs.mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, ranks binary"), "ranks")
+    ranks = sorted(ranked.collect())  # PIECES rows, 1 MB in all
+    discard(docs.sparkSession, path)
+    return np.concatenate([np.frombuffer(r.ranks, np.uint8) for r in ranks]) if ranks else np.zeros(CELLS, np.uint8)
 
 
 def _sets(texts: DataFrame, width: int, percent: int) -> DataFrame:

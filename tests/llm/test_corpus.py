@@ -6,9 +6,12 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.llm import line_dedup, set_join, substring_dedup, url_filter, vector_search
+from lendlake.llm.linking import linked_groups
 from lendlake.operators.components import components
 from lendlake.sinks import paths
 
@@ -82,6 +85,33 @@ def test_wide_sketches_tell_long_texts_apart():
     assert np.bitwise_count(sketch[0] ^ sketch[2]).sum() > 486
 
 
+def test_ngrams_of_more_sets_rank_higher(spark):
+    texts = ["one two three"] * 40 + ["four five six"] * 33
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    ranks = set_join._frequencies(docs, 3)
+    often, less = (ranks[int(set_join.shingles(pa.array([t]), 3)[1][0] % np.uint64(set_join.CELLS))] for t in (texts[0], texts[-1]))
+    assert often > less > 0 and np.count_nonzero(ranks) == 2
+
+
+def test_two_rows_that_met_by_chance_are_passed_over_but_no_link_is_lost(spark):
+    rows = [(1, 1, 0), (1, 2, 255),  # alone in a bucket, with marks far apart
+            (2, 3, 0), (2, 4, 1),  # near ones
+            (3, 5, 0), (3, 6, 255), (3, 7, 255),  # more than two
+            (4, 8, None), (4, 9, 255), (5, 10, None), (5, 11, None)]
+    index = spark.createDataFrame(rows, "bucket long, node long, mark long")
+    infos = spark.createDataFrame([(n, 50) for _, n, _ in rows], "node long, length long")
+    calls = []
+
+    def similar(pairs, nodes):
+        calls.append({(r.a, r.b) for r in pairs.collect()})
+        return pairs.where("a != 10")
+
+    groups = linked_groups(index, lambda a, b: F.lit(True), similar, infos, most_bits=3)
+    found = {r.node: r.component for r in groups.collect()}
+    assert found == {3: 3, 4: 3, 5: 5, 6: 5, 7: 5, 8: 8, 9: 8}
+    assert calls == [{(3, 4), (5, 6), (5, 7), (8, 9), (10, 11)}]
+
+
 def test_written_tables_leave_no_shuffle_files(spark):
     def files():
         folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
