@@ -54,6 +54,8 @@ _PLAIN_PIECE = re.compile(r" \S+")
 _BORDER, _LONG = re.compile(r"\S(?=[ \n])"), 1 << 20
 #: Pieces that are encoded as one text.
 _JOINED = 1000
+#: Texts whose pieces are held at once. The pieces take many times the room of the texts.
+PART = 100
 
 
 class TextEncoder:
@@ -121,26 +123,32 @@ def checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
 
+def compressed(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
+    """Encode and compress the texts of batches (id, text), PART of them at a time."""
+    press = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        for at in range(0, len(batch), PART):
+            part = batch.slice(at, PART)
+            ids = encoder.encode([text or "" for text in part["text"].to_pylist()])
+            contents = [np.append(i, END).astype("<u4").tobytes() for i in ids]
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], pa.array([len(c) for c in contents], pa.int64()), pa.array(map(checksum, contents), pa.int64()),
+                 pa.array(map(press.compress, contents), pa.binary())], names=["id", "size", "checksum", "frame"])
+
+
 def encode_frames(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One compressed frame for each document: id, size (decompressed, in bytes), checksum and frame."""
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, whatever the corpus
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        encoder, press = _encoder(shared.value), zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = encoder.encode([text or "" for text in part["text"].to_pylist()])
-                contents = [np.append(i, END).astype("<u4").tobytes() for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array([len(c) for c in contents], pa.int64()), pa.array(map(checksum, contents), pa.int64()),
-                     pa.array(map(press.compress, contents), pa.binary())], names=["id", "size", "checksum", "frame"])
+        encoder = _encoder(shared.value)
+        yield from compressed(batches, encoder)
         encoder.table.clear()
 
     given = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return given.mapInArrow(frames, "id long, size long, checksum long, frame binary")
+    return given.mapInArrow(encoded, "id long, size long, checksum long, frame binary")
 
 
 def build_file(ids: Sequence[int | None], sizes: Sequence[int], checksums: Sequence[int], frames: Sequence[bytes]) -> bytes:

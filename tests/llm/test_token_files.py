@@ -6,6 +6,7 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -80,3 +81,17 @@ def test_no_documents(spark, scratch_dir):
     none = spark.createDataFrame([], "doc_id long, text string")
     folder = token_files.write_token_files(none, f"{scratch_dir}/out", TOKENIZER)
     assert token_files.read_token_files(spark, folder).collect() == []
+
+
+def test_a_large_batch_is_encoded_in_small_parts():
+    class Encoder:
+        sizes = []
+
+        def encode(self, texts):
+            self.sizes.append(len(texts))
+            return [np.array([len(text)]) for text in texts]
+
+    batch = pa.RecordBatch.from_pydict({"id": list(range(450)), "text": ["a b"] * 449 + [None]})
+    found = pa.Table.from_batches(token_files.compressed(iter([batch]), Encoder()))
+    assert found["id"].to_pylist() == list(range(450)) and found["size"].to_pylist() == [8] * 450
+    assert Encoder.sizes == [100, 100, 100, 100, 50]
