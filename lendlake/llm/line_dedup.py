@@ -120,8 +120,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
     hashed = _hashed(_worded(_lines(docs, row, id, text)).where(F.col("n_words").between(least_words, most)), COUNTERS[0]).unionByName(
         _hashed(_worded(_lines(long_texts, row, id, text)).where(F.col("n_words") > max(most, least_words - 1)), COUNTERS[1]))
     hashed, hashed_path = materialize(hashed.distinct(), "simhashes")
-    index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node", F.lit(False).alias("in_place")).unionByName(
-        hashed.select(F.explode(F.array_distinct("parts")).alias("bucket"), "node", F.lit(True).alias("in_place")))
+    # half as long as the SimHash, and two lines' marks differ in no more bits than their SimHashes
+    mark = F.col("simhash").bitwiseXOR(F.shiftrightunsigned("simhash", 32)).bitwiseAND(F.lit((1 << 32) - 1))
+    index = hashed.select(F.explode(_buckets(F.col("simhash"))).alias("bucket"), "node", F.lit(False).alias("in_place"), mark.alias("mark")).unionByName(
+        hashed.select(F.explode(F.array_distinct("parts")).alias("bucket"), "node", F.lit(True).alias("in_place"), F.lit(None).cast("long").alias("mark")))
     written: list[tuple[DataFrame, str]] = []
 
     def most_edits(a: Column, b: Column) -> Column:
@@ -140,7 +142,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.9, least_words:
         both = pairs.join(texts.toDF("a", "norm_a"), "a").join(texts.toDF("b", "norm_b"), "b")
         return both.withColumn("most", most_edits(F.length("norm_a"), F.length("norm_b"))).where("levenshtein(norm_a, norm_b, most) >= 0").select("a", "b")
 
-    groups = linked_groups(index, may_link, similar, hashed.select("node", "length", "simhash"))
+    groups = linked_groups(index, may_link, similar, hashed.select("node", "length", "simhash"), most_bits=MOST_BITS)
     discard(docs.sparkSession, hashed_path, *(path for _, path in written))
     placed = lines.select("row", "id", "at", "node").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component", "node")
     placed, placed_path = materialize(placed, "placed-lines")
